@@ -1,0 +1,65 @@
+"""Upserts into a stored table that cost as much as the change, not as the table."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import having_key, lacking_key
+from tallyhouse.operators.versions import latest_per_key
+from tallyhouse.sources.tables import StoredTable
+
+FOLD_AFTER = 16
+
+_VERSION = "_version"
+_REMOVED = "_removed"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per non-null ``key``.
+
+    An upsert appends only the changed rows, and a read lets them override the older ones. After
+    ``fold_after`` upserts the table is rewritten once, which keeps reads cheap.
+    """
+
+    stored: StoredTable
+    key: tuple[str, ...]
+    fold_after: int = FOLD_AFTER
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        removed: DataFrame | None = None,
+        progress: dict | None = None,
+    ) -> None:
+        """Drop the keys in ``removed`` and store ``rows``, one per key, in a single step."""
+        if batch is not None and self.stored.has(batch):
+            return
+        version = self.stored.version()
+        if version == 0:
+            self.stored.replace(rows, batch, progress)
+            return
+        change = rows.withColumn(_REMOVED, F.lit(False))
+        if removed is not None:
+            gone = lacking_key(removed.select(*self.key), rows, *self.key)
+            change = change.unionByName(
+                gone.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True
+            )
+        self.stored.append(change.withColumn(_VERSION, F.lit(version)), batch, progress)
+        if len(self.stored.live_writes()) > self.fold_after:
+            self.stored.replace(self.read(), progress=progress)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The present rows: all of them, or those whose key occurs in ``keys``."""
+        writes = self.stored.live_writes()
+        base = self._among(self.stored.read(writes[:1]), keys)
+        if len(writes) <= 1:
+            return base
+        changes = self._among(self.stored.read(writes[1:]), keys)
+        newest = latest_per_key(changes, self.key, [_VERSION]).where(~F.col(_REMOVED))
+        return lacking_key(base, changes, *self.key).unionByName(newest.drop(_VERSION, _REMOVED))
+
+    def _among(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        return rows if keys is None else having_key(rows, keys, *self.key)
