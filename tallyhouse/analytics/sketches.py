@@ -95,14 +95,14 @@ def heavy_keys(
             F.count("*").alias("total_rows"),
         )
     )
-    merged = partial.agg(
+    merged = partial.groupBy(F.lit(column).alias("column_name")).agg(
         F.call_function("approx_top_k_combine", F.col("seen"), F.lit(tracked)).alias("seen"),
         F.sum("total_rows").alias("total_rows"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("seen"), F.lit(most))
-    found = merged.where(F.col("total_rows") > 0).select(F.inline(leaders), "total_rows")
+    found = merged.select("column_name", F.inline(leaders), "total_rows")
     return found.where(F.col("count") >= F.col("total_rows") * cut).select(
-        F.lit(column).alias("column_name"),
+        "column_name",
         F.col("item").alias("key_value"),
         F.col("count").alias("estimated_rows"),
         "total_rows",

@@ -23,10 +23,15 @@ WITH layouts(table_name, names, kinds) AS (
 SELECT *,
     CASE WHEN CASE kind
         WHEN 'text' THEN cell <> ''
-        WHEN 'id' THEN cell ~ '-?\d+' AND try_cast(cell AS BIGINT) IS NOT NULL
-        WHEN 'count' THEN cell ~ '-?\d+' AND try_cast(cell AS INT) IS NOT NULL
-        WHEN 'fee' THEN cell ~ '-?[\d.]+' AND try_cast(cell AS DECIMAL(10, 2)) IS NOT NULL
-        WHEN 'price' THEN cell ~ '-?[\d.]+' AND try_cast(cell AS DECIMAL(12, 2)) IS NOT NULL
-        ELSE cell ~ '[\d-]{10} [\d:]{8}' AND try_cast(cell AS TIMESTAMP) IS NOT NULL
+        WHEN 'id' THEN cell SIMILAR TO '-?\d+'
+            AND try_cast(cell AS BIGINT) IS NOT NULL
+        WHEN 'count' THEN cell SIMILAR TO '-?\d+'
+            AND try_cast(cell AS INT) IS NOT NULL
+        WHEN 'fee' THEN cell SIMILAR TO '-?[\d.]+'
+            AND try_cast(cell AS DECIMAL(10, 2)) IS NOT NULL
+        WHEN 'price' THEN cell SIMILAR TO '-?[\d.]+'
+            AND try_cast(cell AS DECIMAL(12, 2)) IS NOT NULL
+        ELSE cell SIMILAR TO '[\d-]{10} [\d:]{8}'
+            AND try_cast(cell AS TIMESTAMP) IS NOT NULL
     END THEN cell END AS valid_cell
 FROM cells

@@ -71,13 +71,13 @@ def quarantine_history_rows(spark: SparkSession, folder: str) -> DataFrame:
 def insert_users_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The shop's users plus those historical users whose id and email are both still free."""
     data, target = Dataset(spark, folder), Warehouse.scratch(spark).table("users")
-    target.replace(data.shop("users"))
+    target.replace(data.shop("users"), "shop")
     candidates = data.records("users").drop("line").dropna(subset=["user_id", "name", "email"])
     new = admissible_rows(candidates, target.read(), ["user_id", "email"], ["file_name", "line_no"])
-    target.append(new.select(*SOURCE_SCHEMAS["users"].names))
+    target.append(new.select(*SOURCE_SCHEMAS["users"].names), "history")
     return union_all(
-        target.read([write]).withColumn("inserted", F.lit(not write.replaces))
-        for write in target.live_writes()
+        target.read_batch(batch).withColumn("inserted", F.lit(batch == "history"))
+        for batch in ("shop", "history")
     )
 
 

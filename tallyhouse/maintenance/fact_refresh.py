@@ -14,8 +14,8 @@ from tallyhouse.operators.joins import having_key
 from tallyhouse.operators.versions import compare
 from tallyhouse.schemas import LOADED_AT
 from tallyhouse.session import for_each
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.sources.tables import StoredTable
 from tallyhouse.warehouse.marts import FACT_COLUMNS, logged_lines, order_fact, order_lines
 from tallyhouse.warehouse.staging import current_items, current_orders
 
@@ -49,7 +49,7 @@ def _loaded_after(log: DataFrame, mark: str | None) -> DataFrame:
 
 
 def refresh_fact(
-    fact: KeyedTable, order_log: DataFrame, item_log: DataFrame, products: DataFrame
+    fact: StoredTable, order_log: DataFrame, item_log: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Apply the loads that are newer than those already applied; at first, build the table.
 
@@ -59,10 +59,10 @@ def refresh_fact(
     """
     logs = {"orders": order_log, "order_items": item_log}
     reached = for_each(order_log.sparkSession, logs, lambda name: _last_load(logs[name]))
-    applied = fact.stored.progress()
+    applied = fact.progress()
     if applied is None:
         whole = order_fact(logged_lines(order_log, item_log), products)
-        fact.stored.replace(whole, progress=reached)
+        fact.replace(whole, progress=reached)
         return fact.read().select(FACT_KEY, F.lit("inserted").alias("change_type"))
 
     new = {name: _loaded_after(log, applied[name]) for name, log in logs.items()}
@@ -73,5 +73,5 @@ def refresh_fact(
         compared = compare(fact.read(keys_of(items)), lines, FACT_KEY, FACT_COLUMNS)
         changes = materialize(compared.where(change != "unchanged").select(FACT_KEY, "new", change))
     kept = changes.where(change != "deleted").select("new.*")
-    fact.upsert(kept, removed=changes.where(change == "deleted"), progress=reached)
+    fact.upsert(kept, [FACT_KEY], removed=changes.where(change == "deleted"), progress=reached)
     return changes.select(FACT_KEY, change.alias("change_type"))

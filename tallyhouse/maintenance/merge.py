@@ -11,11 +11,11 @@ from tallyhouse.ingest.validation import require_columns, validate_batch
 from tallyhouse.operators.versions import compare
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import SOURCE_SCHEMAS
-from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.tables import StoredTable
 
 
 def merge_orders(
-    run: Run, target: KeyedTable, source: Source, cutoff: date, loaded_at: datetime
+    run: Run, target: StoredTable, source: Source, cutoff: date, loaded_at: datetime
 ) -> DataFrame:
     """Let each valid changed order replace its stored row, or be added. Nothing is deleted.
 
@@ -35,10 +35,10 @@ def merge_orders(
     def classify() -> int:
         rows = stamped()
         change = F.when(F.col("change") == "unchanged", "reloaded").otherwise(F.col("change"))
-        compared = compare(target.read(keys=rows), rows, key, columns)
+        compared = compare(target.read(rows.select(key)), rows, key, columns)
         return changes.replace(compared.select(key, change.alias("change_type")))
 
     run.stage("validate", validate)
     run.stage("compare", classify)
-    run.stage("merge", lambda: target.upsert(stamped(), f"merge-{run.name}"))
+    run.stage("merge", lambda: target.upsert(stamped(), [key], f"merge-{run.name}"))
     return changes.read()

@@ -14,7 +14,6 @@ from tallyhouse.maintenance.user_history import first_versions, with_snapshot
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import LOADED_AT
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.warehouse.staging import current_items, current_orders
 
@@ -24,8 +23,8 @@ def merge_current_orders(
 ) -> DataFrame:
     """The current orders after merging the next extract, with what the merge did to each."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    target = KeyedTable(warehouse.table("current_orders"), ("order_id",))
-    target.stored.replace(current_orders(data.raw("orders")))
+    target = warehouse.table("current_orders")
+    target.replace(current_orders(data.raw("orders")))
     changes = merge_orders(Run(warehouse), target, data, cutoff, loaded_at)
     return target.read().join(changes, "order_id", "left").fillna({"change_type": "untouched"})
 
@@ -36,7 +35,7 @@ def incremental_fact_refresh(
     """The fact as built on one day and then refreshed, with what the refresh did to each line."""
     data = Dataset(spark, folder)
     orders, items, products = data.raw("orders"), data.raw("order_items"), data.shop("products")
-    fact = KeyedTable(Warehouse.scratch(spark).table("fact_orders"), (FACT_KEY,))
+    fact = Warehouse.scratch(spark).table("fact_orders")
     by_then = F.col(LOADED_AT) < moment(first_built_on)
     refresh_fact(fact, orders.where(by_then), items.where(by_then), products)
     changes = refresh_fact(fact, orders, items, products)

@@ -1,7 +1,12 @@
-"""Insert-if-absent under several unique columns, as if the rows were tried one at a time."""
+"""Insert-if-absent under several unique columns, as if the rows were tried one at a time.
 
-from collections.abc import Sequence
+A skipped row blocks nothing, so keeping the first row per value would lose rows. Instead, passes
+admit the rows whose fate no longer depends on an earlier one, and drop what those rule out.
+"""
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +22,51 @@ def _clear_of(rows: DataFrame, taken: DataFrame, unique: Sequence[str]) -> DataF
     return rows
 
 
-def _unopposed(waiting: DataFrame, unique: Sequence[str]) -> DataFrame:
-    """The rows that come first among those waiting in every one of their unique values."""
-    leaders = waiting
+def _with_claims(waiting: DataFrame, unique: Sequence[str]) -> DataFrame:
+    """Add ``claims``: each non-null unique value, and whether no earlier row waits for it."""
+    rows, claims = waiting, []
     for column in unique:
-        firsts = waiting.groupBy(column).agg(F.min(_PLACE).alias("_first"))
-        leads = F.col("_first").isNull() | (F.col("_first") == F.col(_PLACE))
-        leaders = lookup(leaders, firsts, column, how="left").where(leads).drop("_first")
-    return leaders
+        first = f"_first_{column}"
+        firsts = waiting.groupBy(column).agg(F.min(_PLACE).alias(first))
+        rows = lookup(rows, firsts, column, how="left")
+        claim = F.struct(
+            F.concat(F.lit(f"{column}="), F.col(column).cast("string")).alias("value"),
+            (F.col(first) == F.col(_PLACE)).alias("leads"),
+        )
+        claims.append(F.when(F.isnotnull(column), claim))
+    return rows.select(*waiting.columns, F.array_compact(F.array(*claims)).alias("claims"))
+
+
+def _unopposed(claiming: DataFrame) -> DataFrame:
+    """The rows that are first for all their values. On most data these are nearly all."""
+    return claiming.where(~F.array_contains("claims.leads", False))
+
+
+def _settled_in_order(claiming: DataFrame) -> DataFrame:
+    """The rows that are sure to go in, found by walking through ranges of them in parallel.
+
+    A task settles all that depends only on its own range, so even one long chain of collisions
+    takes no more passes than there are ranges.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free, taken = set(), set()
+
+        def goes_in(claims: list[dict]) -> bool:
+            values = {claim["value"] for claim in claims}
+            free.update(claim["value"] for claim in claims if claim["leads"])
+            if values & taken:
+                return False
+            is_sure = values <= free
+            free.difference_update(values)
+            taken.update(values if is_sure else ())
+            return is_sure
+
+        for batch in batches:
+            yield batch.filter([goes_in(claims) for claims in batch["claims"].to_pylist()])
+
+    ranges = claiming.repartitionByRange(_PLACE).sortWithinPartitions(_PLACE)
+    return ranges.mapInArrow(walk, claiming.schema)
 
 
 def admissible_rows(
@@ -33,16 +75,14 @@ def admissible_rows(
     """The candidates that would go in if they were tried in the order of ``position``.
 
     A candidate is skipped if a value of one of its ``unique`` columns is in ``existing`` or in a
-    candidate admitted before it; nulls never collide. A skipped candidate blocks nothing, so
-    keeping the first row per value would lose rows. Instead each pass admits everything that no
-    earlier waiting row competes with and drops what that rules out. The passes needed are the
-    length of the longest chain of collisions, however many rows there are.
+    candidate admitted before it; nulls never collide.
     """
     free = materialize(_clear_of(candidates, existing, unique))
     waiting = free.select(F.struct(*position).alias(_PLACE), *unique)
     admitted = []
     while True:
-        admitted.append(materialize(_unopposed(waiting, unique)))
+        settle = _settled_in_order if admitted else _unopposed
+        admitted.append(materialize(settle(_with_claims(waiting, unique)).drop("claims")))
         waiting, count = materialize_counted(_clear_of(waiting, admitted[-1], [_PLACE, *unique]))
         if count == 0:
             places = union_all(admitted).select(f"{_PLACE}.*")

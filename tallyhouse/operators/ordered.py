@@ -44,13 +44,10 @@ class SlicedOrder:
         return self._add(rows, name, so_far + or_zero("_before"))
 
     def rank(self, name: str, tied_on: str) -> "SlicedOrder":
-        """1 plus the group's rows that are ahead in ``tied_on``, the first ordering column."""
+        """1 plus the group's rows with a greater ``tied_on``, by which the order must descend."""
         rows = self._carry(self._extended, "_before", F.sum, F.lit(1))
         rows = self._carry(rows, "_tied_before", F.sum, F.lit(1), tied_on)
-        differs = ~F.lag(tied_on).over(self._window).eqNullSafe(F.col(tied_on))
-        rows = rows.withColumn("_opens", F.when(differs, F.row_number().over(self._window)))
-        so_far = self._window.rowsBetween(Window.unboundedPreceding, 0)
-        in_slice = F.coalesce(F.max("_opens").over(so_far), F.lit(1))
+        in_slice = F.rank().over(self._window.orderBy(F.desc(tied_on)))
         return self._add(rows, name, in_slice + or_zero("_before") - or_zero("_tied_before"))
 
     def previous(self, name: str, value: Column | str) -> "SlicedOrder":
@@ -75,16 +72,18 @@ class SlicedOrder:
         *within: str,
     ) -> DataFrame:
         """Attach ``value`` as combined over the same group's rows in all earlier slices."""
-        key = [_SLICE, _GROUP, *within]
-        earlier = Window.partitionBy(*key[1:]).orderBy(_SLICE)
+        # Wrapped in a struct, a null joins like any other value.
+        run = F.struct(_GROUP, *within).alias("_run")
+        earlier = Window.partitionBy("_run").orderBy(_SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self._slices.groupBy(*key)
+            self._slices.groupBy(_SLICE, run)
             .agg(combine(value).alias(name))
             .withColumn(name, combine(name).over(earlier))
             .where(F.col(name).isNotNull())
         )
-        return rows.join(F.broadcast(carried), key, "left")
+        joined = rows.select("*", run).join(F.broadcast(carried), [_SLICE, "_run"], "left")
+        return joined.drop("_run")
 
     def _add(self, rows: DataFrame, name: str, value: Column) -> "SlicedOrder":
         return replace(self, _extended=rows.select(*self._extended.columns, value.alias(name)))

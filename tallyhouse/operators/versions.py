@@ -1,4 +1,4 @@
-"""Choosing one whole row per key, and comparing two versions of a table.
+"""Choosing one whole row per key, comparing two versions of a table, and applying changes.
 
 The choice is an aggregate rather than a window: every task reduces its own rows to one per key
 before the shuffle, so a key that holds a large share of the table costs no more than any other.
@@ -9,6 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lacking_key
+
+_VERSION = "_version"
+_REMOVED = "_removed"
+
 
 def _one_per_key(
     choose: Callable[[Column], Column],
@@ -63,3 +68,20 @@ def compare(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) ->
     )
     differing = F.array_compact(F.array(*names))
     return paired.withColumn("differing", differing).withColumn("change", change)
+
+
+def change_set(
+    rows: DataFrame, removed: DataFrame | None, key: Sequence[str], version: int
+) -> DataFrame:
+    """New rows and removed keys as one frame for ``apply_changes``. A new row beats a removal."""
+    changes = rows.withColumn(_REMOVED, F.lit(False))
+    if removed is not None:
+        gone = lacking_key(removed.select(*key), rows, *key).withColumn(_REMOVED, F.lit(True))
+        changes = changes.unionByName(gone, allowMissingColumns=True)
+    return changes.withColumn(_VERSION, F.lit(version))
+
+
+def apply_changes(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A table after any number of change sets, of which the highest version decides each key."""
+    newest = latest_per_key(changes, key, [_VERSION]).where(~F.col(_REMOVED))
+    return lacking_key(base, changes, *key).unionByName(newest.drop(_VERSION, _REMOVED))

@@ -59,18 +59,23 @@ def revenue_anomaly_check(
     spark: SparkSession,
     folder: str,
     as_of: date = CUTOFF,
-    monitor: RevenueMonitor = DEFAULT_MONITOR,
+    lookback_days: int = DEFAULT_MONITOR.lookback_days,
+    threshold: float = DEFAULT_MONITOR.threshold,
 ) -> DataFrame:
     """The latest day's delivered revenue against the recent mean."""
-    return monitor.check(fact_lines(Dataset(spark, folder)), as_of)
+    return RevenueMonitor(lookback_days, threshold).check(fact_lines(Dataset(spark, folder)), as_of)
 
 
 def revenue_anomaly_backtest(
-    spark: SparkSession, folder: str, monitor: RevenueMonitor = DEFAULT_MONITOR
+    spark: SparkSession,
+    folder: str,
+    lookback_days: int = DEFAULT_MONITOR.lookback_days,
+    threshold: float = DEFAULT_MONITOR.threshold,
 ) -> DataFrame:
     """Where the revenue monitor would have fired in the past, overall and per seller."""
     data = Dataset(spark, folder)
-    return monitor.backtest(marts.order_fact(fact_lines(data), data.shop("products")))
+    fact = marts.order_fact(fact_lines(data), data.shop("products"))
+    return RevenueMonitor(lookback_days, threshold).backtest(fact)
 
 
 def source_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+        self.folder = folder
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,13 +25,13 @@ class Journal:
 
     def add(self, label: str, note: dict) -> None:
         """Write the note aside, then move it into place."""
-        draft = self._path(f"{self._folder}/{uuid4().hex}.draft")
+        draft = self._path(f"{self.folder}/{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(note).encode())
         finally:
             stream.close()
-        final = f"{self._folder}/{len(self) + 1:010d}@{quote(label, safe='')}.json"
+        final = f"{self.folder}/{len(self) + 1:010d}@{quote(label, safe='')}.json"
         if not self._files.rename(draft, self._path(final)):
             raise OSError(f"Could not add {final}")
 
@@ -52,5 +52,5 @@ class Journal:
 
     def _list(self, label_pattern: str):
         """The notes' files, which Hadoop returns sorted by name."""
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._folder)
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
         return self._files.globStatus(self._path(f"{folder}/*@{label_pattern}.json")) or []

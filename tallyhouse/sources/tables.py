@@ -13,24 +13,33 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import having_key
+from tallyhouse.operators.versions import apply_changes, change_set
 from tallyhouse.schemas import STAGING_SCHEMAS
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.scratch import work_folder, write_counted
 
+# A table that takes many small changes is rewritten after this many, to keep its reads cheap.
+FOLD_AFTER = 16
 
-@dataclass(frozen=True)
-class Write:
-    """One finished write. ``progress`` is whatever the writer wanted stored along with it."""
 
+@dataclass(frozen=True)
+class _Write:
+    mode: str
     folder: str
-    replaces: bool
     rows: int
     schema: dict
+    key: Sequence[str]
     progress: dict | None
 
 
 class StoredTable:
-    """A table in a folder. With a declared ``schema`` it reads as empty until it is written."""
+    """A table in a folder, with one writer at a time.
+
+    Writes return their number of rows and may carry a ``batch`` name and any ``progress`` that
+    should be stored in the same step. With a declared ``schema`` the table reads as empty until it
+    is first written.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
         self.spark = spark
@@ -41,18 +50,51 @@ class StoredTable:
     def replace(
         self, rows: DataFrame, batch: str | None = None, progress: dict | None = None
     ) -> int:
-        """Make ``rows`` the whole table and return their number."""
-        return self._write(rows, True, batch, progress)
-
-    def append(
-        self, rows: DataFrame, batch: str | None = None, progress: dict | None = None
+        """Make ``rows`` the whole table."""
+        return self._write("replace", rows, batch, progress)
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> int:
+        """Add ``rows`` to a table that takes no upserts."""
+        return self._write("append", rows, batch, None)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        batch: str | None = None,
+        removed: DataFrame | None = None,
+        progress: dict | None = None,
     ) -> int:
-        """Add ``rows`` to the table and return their number."""
-        return self._write(rows, False, batch, progress)
+        """Drop the keys in ``removed`` and store ``rows``, one per non-null key, in a single step.
+
+        Only the change is written, and reads let it override the older rows.
+        """
+        version = self.version()
+        if version == 0:
+            return self.replace(rows, batch, progress)
+        count = self._write("upsert", change_set(rows, removed, key, version), batch, progress, key)
+        if self.is_fragmented():
+            self.replace(self.read(), progress=self.progress())
+        return count
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only its rows that match a row of ``keys``.
 
-    def has(self, batch: str) -> bool:
-        """Whether the batch of this name was written to its end."""
-        return self._journal.newest(batch) is not None
+        Later writes don't change the returned frame.
+        """
+
+        def scan(writes: list[_Write]) -> DataFrame:
+            rows = self._scan(writes)
+            return rows if keys is None else having_key(rows, keys, *keys.columns)
+
+        live = self._live_writes()
+        base = scan([write for write in live if write.mode != "upsert"])
+        upserts = [write for write in live if write.mode == "upsert"]
+        return apply_changes(base, scan(upserts), upserts[-1].key) if upserts else base
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that were appended, or made the whole table, under a batch name."""
+        return self._scan([_Write(**self._journal.newest(batch))])
 
     def version(self) -> int:
         """The number of finished writes."""
@@ -62,46 +104,52 @@ class StoredTable:
         """What the last write stored along with its rows."""
         return (self._journal.newest() or {}).get("progress")
 
-    def live_writes(self) -> list[Write]:
-        """The last replacement and the appends since, oldest first."""
+    def row_count(self) -> int:
+        """The stored rows. Without upserts, the counts taken while writing spare a scan."""
+        live = self._live_writes()
+        if any(write.mode == "upsert" for write in live):
+            return self.read().count()
+        return sum(write.rows for write in live)
+
+    def is_fragmented(self) -> bool:
+        """Whether so many writes have piled up that the table is worth rewriting."""
+        return len(self._live_writes()) > FOLD_AFTER
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced content, which a retention job may remove."""
+        folders = [note["folder"] for note in self._journal.newest_first()]
+        live = {write.folder for write in self._live_writes()}
+        return [f"{self.root}/{folder}" for folder in folders if folder not in live]
+
+    def _live_writes(self) -> list[_Write]:
+        """The last replacement and the writes since, oldest first."""
         writes = []
         for note in self._journal.newest_first():
-            writes.append(Write(**note))
-            if note["replaces"]:
+            writes.append(_Write(**note))
+            if note["mode"] == "replace":
                 break
         return writes[::-1]
 
-    def row_count(self) -> int:
-        """The stored rows, as counted while they were written."""
-        return sum(write.rows for write in self.live_writes())
-
-    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
-        """The table, or some of its writes. Later writes don't change the returned frame."""
-        writes = self.live_writes() if writes is None else writes
+    def _scan(self, writes: list[_Write]) -> DataFrame:
         schema = StructType.fromJson(writes[-1].schema) if writes else self._schema
         if schema is None:
             raise FileNotFoundError(f"No table has been written at {self.root}")
         folders = [f"{self.root}/{write.folder}" for write in writes]
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were written under a batch name."""
-        return self.read([Write(**self._journal.newest(batch))])
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of replaced content, which a retention job may remove."""
-        folders = [note["folder"] for note in self._journal.newest_first()]
-        live = {write.folder for write in self.live_writes()}
-        return [f"{self.root}/{folder}" for folder in folders if folder not in live]
-
     def _write(
-        self, rows: DataFrame, replaces: bool, batch: str | None, progress: dict | None
+        self,
+        mode: str,
+        rows: DataFrame,
+        batch: str | None,
+        progress: dict | None,
+        key: Sequence[str] = (),
     ) -> int:
         if batch is not None and (earlier := self._journal.newest(batch)):
             return earlier["rows"]
         folder = f"rows-{uuid4().hex}"
         count = write_counted(rows, f"{self.root}/{folder}")
-        write = Write(folder, replaces, count, rows.schema.jsonValue(), progress)
+        write = _Write(mode, folder, count, rows.schema.jsonValue(), key, progress)
         self._journal.add(batch or folder, asdict(write))
         return count
 

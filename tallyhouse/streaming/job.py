@@ -1,6 +1,6 @@
 """What all streaming jobs share: a checkpoint, named batches and state that lives on disk."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -57,7 +57,7 @@ class StreamJob:
         return self.warehouse.table(f"_streams/{self.name}/{name}")
 
     def start(
-        self, stream: DataFrame, apply: Callable[[Batch], None], mode: str = "append"
+        self, stream: DataFrame, apply: Callable[[Batch], object], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``apply`` for each micro-batch of ``stream``.
 
@@ -78,3 +78,9 @@ class StreamJob:
         )
         with _state_settings(self.warehouse.spark):
             return writer.start()
+
+    def start_upserts(
+        self, aggregate: DataFrame, target: StoredTable, key: Sequence[str]
+    ) -> StreamingQuery:
+        """Keep ``target`` equal to a streaming aggregate, writing only the rows that change."""
+        return self.start(aggregate, lambda b: target.upsert(b.rows, key, b.name), "update")

@@ -14,7 +14,6 @@ from tallyhouse.functions.amounts import money_sum
 from tallyhouse.maintenance.fact_refresh import FACT_KEY, affected_items, keys_of, lines_of
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import for_each
-from tallyhouse.sources.keyed import FOLD_AFTER, KeyedTable
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.streaming.job import Batch, StreamJob
 from tallyhouse.warehouse.calendar import DEFAULT_CALENDAR, Calendar
@@ -39,7 +38,7 @@ def _follow_lines(
         def remember(table: str) -> DataFrame:
             versions, current = seen[table], CURRENT[table]
             versions.append(current(batch.rows.select(f"{table}.*")), batch.name)
-            if len(versions.live_writes()) > FOLD_AFTER:
+            if versions.is_fragmented():
                 versions.replace(current(versions.read()))
             return versions.read_batch(batch.name)
 
@@ -52,13 +51,17 @@ def _follow_lines(
 
 
 def keep_fact(
-    job: StreamJob, order_log: DataFrame, item_log: DataFrame, products: DataFrame, fact: KeyedTable
+    job: StreamJob,
+    order_log: DataFrame,
+    item_log: DataFrame,
+    products: DataFrame,
+    fact: StoredTable,
 ) -> StreamingQuery:
     """Keep ``fact`` equal to a rebuild from all rows so far, in whatever order they came."""
 
     def apply(batch: Batch, touched: DataFrame, lines: DataFrame) -> None:
         rows = batch.scratch.materialize(order_fact(lines, products))
-        fact.upsert(rows, batch.name, removed=touched)
+        fact.upsert(rows, [FACT_KEY], batch.name, removed=touched)
 
     return _follow_lines(job, order_log, item_log, apply)
 
@@ -88,7 +91,7 @@ def keep_daily_revenue(
     What each line has contributed is remembered and taken back when the line or its order changes.
     A group that loses all its lines disappears.
     """
-    counted = KeyedTable(job.own_table("counted"), (FACT_KEY,))
+    counted = job.own_table("counted")
 
     def apply(batch: Batch, touched: DataFrame, lines: DataFrame) -> None:
         sales = category_sales(lines, clean_products, calendar).select(
@@ -96,7 +99,7 @@ def keep_daily_revenue(
         )
         sales = batch.scratch.materialize(sales)
         parts = [_contribution(sales, +1)]
-        if counted.stored.version():
+        if counted.version():
             parts += [totals.read(), _contribution(counted.read(touched), -1)]
         sums = union_all(parts).groupBy("full_date", "category_name")
         sums = sums.agg(
@@ -107,6 +110,6 @@ def keep_daily_revenue(
         )
         # The totals go first: a retry needs the earlier contributions only until they are written.
         totals.replace(sums.where(F.col("line_count") > 0), batch.name)
-        counted.upsert(sales, batch.name, removed=touched)
+        counted.upsert(sales, [FACT_KEY], batch.name, removed=touched)
 
     return _follow_lines(job, order_log, item_log, apply)

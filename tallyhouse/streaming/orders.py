@@ -16,7 +16,6 @@ from tallyhouse.operators.joins import lacking_key
 from tallyhouse.operators.rules import blame
 from tallyhouse.operators.versions import first_per_key
 from tallyhouse.schemas import LOADED_AT, STATUSES
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.streaming.job import Batch, StreamJob
 from tallyhouse.warehouse.staging import current_orders
@@ -25,13 +24,13 @@ from tallyhouse.warehouse.staging import current_orders
 SETTLED_STATUSES = ("shipped", "delivered", "returned", "cancelled")
 
 
-def keep_current_orders(job: StreamJob, log: DataFrame, target: KeyedTable) -> StreamingQuery:
+def keep_current_orders(job: StreamJob, log: DataFrame, target: StoredTable) -> StreamingQuery:
     """Keep each order's current version, and its ``rows_seen``, in ``target``.
 
     Rows may come in any order and none is too late, so the state keeps one row for every order.
     """
     current = current_orders(log, count_as="rows_seen")
-    return job.start(current, lambda batch: target.upsert(batch.rows, batch.name), "update")
+    return job.start_upserts(current, target, ["order_id"])
 
 
 def validate_orders(
@@ -66,7 +65,7 @@ def validate_orders(
 def count_status_changes(
     job: StreamJob,
     log: DataFrame,
-    target: KeyedTable,
+    target: StoredTable,
     window_hours: int = 24,
     slide_hours: int = 6,
     late_after_hours: int = 72,
@@ -92,11 +91,11 @@ def count_status_changes(
             "event_count",
         )
     )
-    return job.start(counts, lambda batch: target.upsert(batch.rows, batch.name), "update")
+    return job.start_upserts(counts, target, ["window_start", "status"])
 
 
 def alert_overdue_orders(
-    job: StreamJob, log: DataFrame, alerts: KeyedTable, allowed_hours: int = 72
+    job: StreamJob, log: DataFrame, alerts: StoredTable, allowed_hours: int = 72
 ) -> StreamingQuery:
     """Keep an alert for each order not seen settled within ``allowed_hours`` of its first load.
 
@@ -124,7 +123,7 @@ def alert_overdue_orders(
             orders = orders.unionByName(lacking_key(waiting.read(), orders, "order_id"))
         at_risk = orders.where(F.isnull("settled_at") | (F.col("settled_at") > F.col("deadline")))
         expired = F.col("deadline") < moment(clock or datetime.min)
-        alerts.upsert(at_risk.where(expired), batch.name)
+        alerts.upsert(at_risk.where(expired), ["order_id"], batch.name)
         waiting.replace(at_risk.where(~expired), batch.name)
 
     return job.start(progress, apply, "update")

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import LOAD_TIME
-from tallyhouse.maintenance.fact_refresh import FACT_KEY
 from tallyhouse.schemas import LOADED_AT, SOURCE_SCHEMAS
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming import history_files, lines, orders
 from tallyhouse.streaming.job import StreamJob
@@ -20,7 +18,7 @@ from tallyhouse.warehouse.queries import named_products
 def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The current orders as a stream leaves them, with the number of rows seen for each."""
     job = StreamJob(Warehouse.scratch(spark), "current_orders")
-    target = KeyedTable(job.warehouse.table("current_orders"), ("order_id",))
+    target = job.warehouse.table("current_orders")
     logs = [Dataset(spark, folder).raw("orders")]
     replay_logs(logs, lambda log: orders.keep_current_orders(job, log, target))
     return target.read()
@@ -40,7 +38,7 @@ def stream_validate_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Status changes per 24-hour window, with a window starting every six hours."""
     job = StreamJob(Warehouse.scratch(spark), "order_rate")
-    target = KeyedTable(job.warehouse.table("order_rate"), ("window_start", "status"))
+    target = job.warehouse.table("order_rate")
     logs = [Dataset(spark, folder).raw("orders")]
     replay_logs(logs, lambda log: orders.count_status_changes(job, log, target))
     return target.read()
@@ -49,7 +47,7 @@ def stream_order_rate(spark: SparkSession, folder: str) -> DataFrame:
 def stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts on orders that weren't shipped or closed within 72 hours of their first load."""
     job = StreamJob(Warehouse.scratch(spark), "overdue_orders")
-    alerts = KeyedTable(job.warehouse.table("overdue_orders"), ("order_id",))
+    alerts = job.warehouse.table("overdue_orders")
     logs = [Dataset(spark, folder).raw("orders")]
     replay_logs(logs, lambda log: orders.alert_overdue_orders(job, log, alerts))
     return alerts.read()
@@ -58,7 +56,7 @@ def stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table as two streams, of orders and of their lines, leave it."""
     data, job = Dataset(spark, folder), StreamJob(Warehouse.scratch(spark), "fact_orders")
-    fact = KeyedTable(job.warehouse.table("fact_orders"), (FACT_KEY,))
+    fact = job.warehouse.table("fact_orders")
     logs = [data.raw("orders"), data.raw("order_items")]
     replay_logs(logs, lambda *both: lines.keep_fact(job, *both, data.shop("products"), fact))
     return fact.read()
