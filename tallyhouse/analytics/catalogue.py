@@ -10,7 +10,6 @@ from tallyhouse.functions.dates import moment
 from tallyhouse.operators.hierarchy import ancestry
 from tallyhouse.operators.joins import lacking_key, lookup
 from tallyhouse.operators.ordered import SlicedOrder
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.sales import sold_items
 
 
@@ -138,4 +137,5 @@ def subtree_totals(categories: DataFrame, products: DataFrame, sold: DataFrame)
     tree = categories.select("category_id", "name")
     for part in (roots, stocked, earned):
         tree = tree.join(part, "category_id", "left")
-    return tree.withColumns({name: or_zero(name) for name in ["product_count", *earned.columns[1:]]})
+    totals = ("product_count", "own_revenue", "subtree_revenue", "subtree_orders")
+    return tree.withColumns({name: or_zero(name) for name in totals})

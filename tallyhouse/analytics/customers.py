@@ -54,8 +54,8 @@ def rfm_scores(profiles: DataFrame, levels: int = 5) -> DataFrame:
     )
 
     def scored(measure: str) -> Column:
-        earned = [F.when(merits[measure] >= s.merit, s.score) for s in steps if s.measure == measure]
-        return F.coalesce(*earned, F.lit(1))
+        own = [step for step in steps if step.measure == measure]
+        return F.coalesce(*(F.when(merits[measure] >= s.merit, s.score) for s in own), F.lit(1))
 
     return profiles.withColumns({measure: scored(measure) for measure in merits})
 

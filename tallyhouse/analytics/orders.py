@@ -68,7 +68,7 @@ def status_periods(order_log: DataFrame) -> DataFrame:
 
 
 def status_moves(order_log: DataFrame) -> DataFrame:
-    """Every change of status, by the shop's own times: ``from_status``, ``to_status``, ``seconds``."""
+    """Each change of status by the shop's clock: ``from_status``, ``to_status``, ``seconds``."""
     states = (
         order_log.where(F.col("status").isin(*STATUSES))
         .select("order_id", "updated_at", "status")

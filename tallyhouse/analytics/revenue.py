@@ -7,26 +7,14 @@ from tallyhouse.functions.amounts import MONEY, money_sum, ratio
 from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import SlicedOrder
+from tallyhouse.operators.series import fill_days
 
 
 def rolling_by_category(sales: DataFrame) -> DataFrame:
-    """A gapless daily series per category, with a true seven-day mean and the month so far.
-
-    Each category's window holds at most one row per day of the calendar.
-    """
-    sold = sales.groupBy("category_name", F.col("full_date").alias("sold_on")).agg(
-        money_sum("total_amount").alias("amount")
-    )
-    category = Window.partitionBy("category_name")
-    until = F.coalesce(F.date_sub(F.lead("sold_on").over(category.orderBy("sold_on")), 1), "sold_on")
-    revenue = F.when(F.col("full_date") == F.col("sold_on"), F.col("amount")).otherwise(0)
-    days = (
-        sold.withColumn("until", until)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("until", "sold_on"))))
-        .withColumn("full_date", F.date_add("sold_on", "offset"))
-        .select("category_name", "full_date", revenue.alias("revenue"))
-    )
-    by_day = category.orderBy("full_date")
+    """A gapless daily series per category, with a true seven-day mean and the month so far."""
+    revenue = money_sum("total_amount").alias("revenue")
+    days = fill_days(sales.groupBy("category_name", "full_date").agg(revenue), "category_name")
+    by_day = Window.partitionBy("category_name").orderBy("full_date")
     month = Window.partitionBy("category_name", month_start("full_date")).orderBy("full_date")
     return days.withColumns(
         {
@@ -84,7 +72,7 @@ def seller_rank_moves(sales: DataFrame) -> DataFrame:
     )
     standings = SlicedOrder.of(monthly, ["month_start"], [F.desc("revenue"), "seller_id"])
     markets = standings.source().groupBy("month_start").agg(F.sum("revenue").alias("market"))
-    ranked = lookup(standings.rank("rank", tied_on="revenue").rows(), markets, "month_start")
+    ranked = lookup(standings.rank("rank", by="revenue").rows(), markets, "month_start")
     rank = F.col("rank").cast("int")
     history = Window.partitionBy("seller_id").orderBy("month_start")
     follows = F.lag("month_start").over(history) == F.add_months("month_start", -1)

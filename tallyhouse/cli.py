@@ -20,8 +20,16 @@ from tallyhouse.plans.ingest import ingest
 from tallyhouse.plans.monitor import monitor, require_sound
 from tallyhouse.plans.nightly import refresh
 from tallyhouse.plans.run import Run
-from tallyhouse.plans.transform import LAYERS, QualityError, layer_counts, transform
+from tallyhouse.plans.transform import (
+    LAYERS,
+    QualityError,
+    layer_counts,
+    publish_verdicts,
+    require_passed,
+    transform,
+)
 from tallyhouse.quality.anomalies import DEFAULT_MONITOR, RevenueMonitor
+from tallyhouse.quality.suite import ASSERTIONS
 from tallyhouse.queries import all_queries
 from tallyhouse.schemas import STAGING_SCHEMAS
 from tallyhouse.session import build_session
@@ -31,14 +39,14 @@ from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.launch import STREAMS
 from tallyhouse.warehouse.calendar import DEFAULT_CALENDAR, Calendar
-from tallyhouse.warehouse.staging import CURRENT
+from tallyhouse.warehouse.staging import CURRENT, clean_views
 
 log = logging.getLogger(__name__)
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # How the text of a --set option becomes a query's parameter.
-_PARAMETER_TYPES = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
 
 
 def _database(spark: SparkSession, url: str, role: str) -> Database:
@@ -93,6 +101,14 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
     transform(run, warehouse.staged(), args.layer or LAYERS, Calendar(*args.calendar))
 
 
+def _assert(spark: SparkSession, args: Namespace) -> None:
+    """Run all assertions on the published models and show their verdicts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    verdicts = publish_verdicts(warehouse, clean_views(warehouse.staged()))
+    verdicts.orderBy("model", "column_name").show(len(ASSERTIONS), truncate=False)
+    require_passed(verdicts)
+
+
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check the star schema for empty tables, null keys and unusual revenue."""
     revenue = RevenueMonitor(args.lookback_days, args.threshold, Calendar(*args.calendar))
@@ -120,6 +136,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         print(f"{table}: {left} rows left")
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that tables no longer use, for a retention job to remove."""
+    for name in args.table:
+        print(*Warehouse(spark, args.warehouse).table(name).superseded_folders(), sep="\n")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
     job = StreamJob(Warehouse(spark, args.warehouse), args.name, args.every)
@@ -130,9 +152,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
     query = all_queries()[args.name]
     settable = {
-        name: _PARAMETER_TYPES[parameter.annotation]
+        name: _PARSERS[parameter.annotation]
         for name, parameter in signature(query).parameters.items()
-        if parameter.annotation in _PARAMETER_TYPES
+        if parameter.annotation in _PARSERS
     }
     try:
         given = {name: settable[name](text) for name, text in (s.split("=", 1) for s in args.set)}
@@ -147,11 +169,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    stored, resumable, dated, extracting, staging = (ArgumentParser(add_help=False) for _ in range(5))
+    shared_options = (ArgumentParser(add_help=False) for _ in range(5))
+    stored, resumable, dated, extracting, staging = shared_options
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
     resumable.add_argument("--run", help="a run to resume, or a new name to start afresh")
-    default_days = (DEFAULT_CALENDAR.first, DEFAULT_CALENDAR.last)
-    dated.add_argument("--calendar", nargs=2, default=default_days, help="first and last day", **_DAY)
+    days = (DEFAULT_CALENDAR.first, DEFAULT_CALENDAR.last)
+    dated.add_argument("--calendar", nargs=2, default=days, help="first and last day", **_DAY)
     extracting.add_argument("--source", required=True, help="a JDBC URL or a dataset folder")
     extracting.add_argument("--full-load", action="store_true", help="extract all orders")
     extracting.add_argument("--since", help="the cut-off; by default the run date", **_DAY)
@@ -173,6 +196,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--input", required=True, help="holds users, orders and order_items.csv")
     options = command("transform", _transform, stored, resumable, dated)
     options.add_argument("--layer", action="append", choices=LAYERS, help="by default all")
+    command("assert", _assert, stored)
     options = command("monitor", _monitor, stored, dated)
     options.add_argument("--as-of", default=utc_now().date(), help="by default today", **_DAY)
     options.add_argument("--lookback-days", type=int, default=DEFAULT_MONITOR.lookback_days)
@@ -181,6 +205,7 @@ def _parser() -> ArgumentParser:
     command("refresh-fact", _refresh_fact, stored)
     options = command("compact", _compact, stored)
     options.add_argument("--horizon", required=True, help="versions from here on stay", **_DAY)
+    command("superseded", _superseded, stored).add_argument("table", nargs="+")
     options = command("stream", _stream, stored)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--inbox", required=True, help="the folder to watch")
@@ -189,7 +214,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     options.add_argument("--data", required=True, help="a dataset folder")
     options.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    options.add_argument("--output", help="a new Parquet folder; by default the first rows are shown")
+    options.add_argument("--output", help="a new Parquet folder; else the first rows are shown")
     return parser
 
 

@@ -18,7 +18,7 @@ def definition_files(*more_folders: Path) -> dict[str, Path]:
 
 
 def definition(name: str, more_folders: Iterable[Path] = ()) -> str:
-    """One statement over the dataset's tables, with all that it uses as common table expressions."""
+    """One statement over a dataset's tables, with the definitions it uses in its WITH clause."""
     files = definition_files(*more_folders)
     parts: dict[str, str] = {}
 

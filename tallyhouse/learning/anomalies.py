@@ -1,4 +1,4 @@
-"""Unusual revenue days, judged against what the history says such a day should bring.
+"""Unusual revenue days, measured against what the history says such a day should bring.
 
 A fixed threshold fires on every weekend and on the last few days, whose orders are still on their
 way. Here growth, the weekly pattern and the delivery lag are all part of the expectation.
@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import money_sum, or_zero, ratio
+from tallyhouse.functions.amounts import money_sum, ratio
 from tallyhouse.learning.trend import with_expected_revenue
+from tallyhouse.operators.series import fill_days
 from tallyhouse.warehouse.sales import delivered
 
 # Orders older than this many days are taken to have been delivered if they ever will be.
@@ -32,31 +33,6 @@ def _delivered_share(orders: DataFrame, as_of: date, age: Column) -> Column:
     return F.coalesce(F.get(curve, age), F.lit(1.0))
 
 
-def _daily_series(sales: DataFrame, as_of: date) -> DataFrame:
-    """Each category's delivered revenue on every day since its first, and its ``lumpiness``."""
-    amount = F.col("total_amount").cast("double")
-    sold = (
-        delivered(sales)
-        .where(F.col("full_date") <= as_of)
-        .groupBy("category_name", F.col("full_date").alias("sold_on"))
-        .agg(money_sum("total_amount").alias("amount"), F.sum(amount**2).alias("squares"))
-    )
-    category = Window.partitionBy("category_name")
-    next_sale = F.lead("sold_on").over(category.orderBy("sold_on"))
-    quiet_days = F.datediff(F.coalesce(F.date_sub(next_sale, 1), F.lit(as_of)), "sold_on")
-    lumpiness = ratio(F.sum("squares").over(category), F.sum("amount").over(category))
-    return (
-        sold.withColumns({"quiet_days": quiet_days, "lumpiness": lumpiness})
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_days")))
-        .select(
-            "category_name",
-            F.date_add("sold_on", "offset").alias("full_date"),
-            F.when(F.col("offset") == 0, F.col("amount")).otherwise(0).alias("revenue"),
-            "lumpiness",
-        )
-    )
-
-
 def unusual_days(
     sales: DataFrame, orders: DataFrame, as_of: date, threshold: float = 3.0
 ) -> DataFrame:
@@ -66,11 +42,16 @@ def unusual_days(
     sales is about the same at every level. A category's noise is its usual miss, but no less than
     chance alone gives for sales of its size, so one dear sale in a quiet category isn't flagged.
     """
+    sold = delivered(sales).where(F.col("full_date") <= as_of)
+    days = sold.groupBy("category_name", "full_date").agg(
+        money_sum("total_amount").alias("revenue"), F.sum(F.pow("total_amount", 2)).alias("squares")
+    )
     share = _delivered_share(orders, as_of, F.datediff(F.lit(as_of), "full_date"))
-    series = _daily_series(sales, as_of).withColumn("completeness", share)
+    series = fill_days(days, "category_name", until=as_of).withColumn("completeness", share)
+    category = Window.partitionBy("category_name")
     miss = F.sqrt("revenue") - F.sqrt("expected")
-    usual_miss = F.median(F.abs("miss")).over(Window.partitionBy("category_name"))
-    noise = F.greatest(usual_miss * _MAD_TO_SIGMA, F.sqrt("lumpiness") / 2)
+    by_chance = F.sqrt(ratio(F.sum("squares").over(category), F.sum("revenue").over(category))) / 2
+    noise = F.greatest(F.median(F.abs("miss")).over(category) * _MAD_TO_SIGMA, by_chance)
     scored = (
         with_expected_revenue(series, "category_name")
         .withColumn("miss", miss)

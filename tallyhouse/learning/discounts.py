@@ -12,8 +12,8 @@ _LEAST_RANGE = 0.000001
 
 def discount_fits(sold: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the least-squares line of quantity on discount, from one aggregate."""
-    listed = products.where(F.col("base_price") > 0).select("product_id", "category_id", "base_price")
-    lines = lookup(sold.where(F.col("unit_price") > 0), listed, "product_id")
+    listed = products.select("product_id", "category_id", "base_price").where("base_price > 0")
+    lines = lookup(sold.where("unit_price > 0"), listed, "product_id")
     lines = lines.withColumn("discount", 1 - ratio("unit_price", "base_price"))
     covariance = F.covar_pop("discount", "quantity")
     varies = F.max("discount") - F.min("discount") >= _LEAST_RANGE

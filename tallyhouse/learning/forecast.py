@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import line_amount, money_sum, or_zero
 from tallyhouse.learning.trend import with_expected_revenue
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.series import fill_days
 
 _SERIES_DAY = ["category_id", "full_date"]
 
@@ -35,17 +36,11 @@ def forecast(daily: DataFrame, start: date, days: int = 28, memory_days: int = 3
 
     Only the ``memory_days`` before ``start`` are learned from.
     """
-    history = daily.where(F.col("full_date") < start)
-    first = F.greatest(F.datediff(F.min("full_date"), F.lit(start)), F.lit(-memory_days))
-    grid = (
-        history.groupBy("category_id")
-        .agg(first.alias("first"))
-        .withColumn("offset", F.explode(F.sequence("first", F.lit(days - 1))))
-        .select("category_id", F.date_add(F.lit(start), "offset").alias("full_date"))
-    )
     is_past = F.col("full_date") < start
-    series = grid.join(history, _SERIES_DAY, "left").withColumns(
-        {"revenue": F.when(is_past, or_zero("revenue")), "completeness": F.lit(1.0)}
+    series = (
+        fill_days(daily.where(is_past), "category_id", until=start + timedelta(days - 1))
+        .where(F.col("full_date") >= start - timedelta(memory_days))
+        .withColumns({"revenue": F.when(is_past, F.col("revenue")), "completeness": F.lit(1.0)})
     )
     future = with_expected_revenue(series, "category_id").where(~is_past)
     return future.select(*_SERIES_DAY, F.col("expected").alias("forecast_revenue"))

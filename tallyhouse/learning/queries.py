@@ -30,7 +30,8 @@ def return_risk_model(
         orders, data.shop("order_items"), data.shop("products"), data.shop("sellers"), split
     )
     scores = Warehouse.scratch(spark).publish("return_risk", scores)
-    log.info("Return risk on the later, finished orders: %s", returns.return_quality(scores, orders))
+    quality = returns.return_quality(scores, orders)
+    log.info("Return risk on the later, finished orders: %s", quality)
     return scores
 
 

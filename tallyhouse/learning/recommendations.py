@@ -83,7 +83,8 @@ def recommend(owned: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """For every buyer, the best products that only others have bought, from a stored ``owned``."""
     shelf = F.explode(F.array(F.col("category_id").cast("string"), F.lit("all")))
     shelved = owned.select("user_id", "product_id", "weight", shelf.alias("shelf"))
-    demand = materialize(shelved.groupBy("shelf", "product_id").agg(F.sum("weight").alias("weight")))
+    demand = shelved.groupBy("shelf", "product_id").agg(F.sum("weight").alias("weight"))
+    demand = materialize(demand)
     totals = demand.groupBy("shelf").agg(F.sum("weight").alias("shelf_weight"))
     everything = demand.where(F.col("shelf") == "all").agg(F.sum("weight")).scalar()
 

@@ -44,10 +44,12 @@ def with_expected_revenue(series: DataFrame, key: str) -> DataFrame:
     spread = total(exposure * offset**2)
     scatter = ratio(total(ratio((revenue - level * exposure) ** 2, exposure)), total(F.lit(1)))
     day = F.unix_date("full_date")
+    weekday_factor = F.coalesce("factor", F.avg("factor").over(own))
+    # There are at most seven weekday factors.
     fitted = materialize(
         series.withColumn("weekday", F.weekday("full_date"))
         .join(F.broadcast(_weekday_factors(series)), "weekday", "left")
-        .withColumn("exposure", F.coalesce("factor", F.avg("factor").over(own)) * series.completeness)
+        .withColumn("exposure", weekday_factor * F.col("completeness"))
         .withColumn("level", ratio(total(revenue), total(exposure)))
         .withColumn("offset", day - ratio(total(exposure * day), total(exposure)))
         .withColumn("growth", ratio(total(revenue * offset), spread * level))
@@ -56,5 +58,5 @@ def with_expected_revenue(series: DataFrame, key: str) -> DataFrame:
     trust = ratio(F.lit(_GROWTH_SPREAD**2), F.col("doubt") + _GROWTH_SPREAD**2)
     common = or_zero(fitted.agg(ratio(F.sum(trust * F.col("growth")), F.sum(trust))).scalar())
     growth = common + or_zero(trust * (F.col("growth") - common))
-    expected = F.greatest(exposure * level, F.lit(0.0)) * F.greatest(1 + growth * offset, F.lit(0.0))
+    expected = F.greatest(exposure * level, F.lit(0)) * F.greatest(1 + growth * offset, F.lit(0))
     return fitted.select(*series.columns, expected.alias("expected"))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
-from tallyhouse.operators.joins import having_key
+from tallyhouse.operators.joins import key_filter
 from tallyhouse.operators.versions import compare
-from tallyhouse.schemas import LOADED_AT
+from tallyhouse.schemas import KEYS, LOADED_AT
 from tallyhouse.session import for_each
 from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.tables import StoredTable
@@ -22,16 +22,21 @@ from tallyhouse.warehouse.staging import current_items, current_orders
 FACT_KEY = "order_item_key"
 
 
-def affected_items(item_log: DataFrame, new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
-    """The current version of every item that has a new row or ever named an order that has one."""
-    of_new_orders = having_key(item_log, new_orders, "order_id")
-    touched = new_items.select("item_id").unionByName(of_new_orders.select("item_id"))
-    return current_items(having_key(item_log, touched, "item_id"))
+def affected_items(
+    item_log: DataFrame, new_orders: DataFrame, new_items: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The current version of every item that has a new row or ever named an order that has one.
+
+    The new rows should be stored, and so is the result.
+    """
+    of_new_orders = key_filter(new_orders.select("order_id"))(item_log)
+    touched = new_items.select("item_id").unionByName(of_new_orders.select("item_id")).distinct()
+    return scratch.materialize(current_items(key_filter(scratch.materialize(touched))(item_log)))
 
 
 def lines_of(items: DataFrame, order_log: DataFrame) -> DataFrame:
-    """The order lines of some current items. An item without a current order has none."""
-    return order_lines(current_orders(having_key(order_log, items, "order_id")), items)
+    """The order lines of some stored current items. An item without a current order has none."""
+    return order_lines(current_orders(key_filter(items.select("order_id"))(order_log)), items)
 
 
 def keys_of(items: DataFrame) -> DataFrame:
@@ -58,17 +63,22 @@ def refresh_fact(
     deleted) of the lines that changed. A change of a product's seller needs a full rebuild.
     """
     logs = {"orders": order_log, "order_items": item_log}
-    reached = for_each(order_log.sparkSession, logs, lambda name: _last_load(logs[name]))
+    reached = for_each(fact.spark, logs, lambda name: _last_load(logs[name]))
     applied = fact.progress()
     if applied is None:
         whole = order_fact(logged_lines(order_log, item_log), products)
         fact.replace(whole, progress=reached)
         return fact.read().select(FACT_KEY, F.lit("inserted").alias("change_type"))
 
-    new = {name: _loaded_after(log, applied[name]) for name, log in logs.items()}
     change = F.col("change")
-    with Scratch(order_log.sparkSession) as scratch:
-        items = scratch.materialize(affected_items(item_log, new["orders"], new["order_items"]))
+    with Scratch(fact.spark) as scratch:
+
+        def new_keys(table: str) -> DataFrame:
+            new_rows = _loaded_after(logs[table], applied[table])
+            return scratch.materialize(new_rows.select(KEYS[table]))
+
+        new = for_each(fact.spark, logs, new_keys)
+        items = affected_items(item_log, new["orders"], new["order_items"], scratch)
         lines = order_fact(lines_of(items, order_log), products)
         compared = compare(fact.read(keys_of(items)), lines, FACT_KEY, FACT_COLUMNS)
         changes = materialize(compared.where(change != "unchanged").select(FACT_KEY, "new", change))

@@ -103,7 +103,7 @@ def _extensions(sets: DataFrame, steps: DataFrame) -> DataFrame:
     open_ended = sets.select("members", F.element_at("members", -1).alias("last"))
     grown = open_ended.join(steps, "last").select(F.array_append("members", F.col("next")))
     subsets = grown.toDF("members").withColumn("subset", _subsets())
-    known = lookup(subsets, sets.select(F.col("members").alias("subset")), "subset", how="left_semi")
+    known = lookup(subsets, sets.select("members").toDF("subset"), "subset", how="left_semi")
     return known.groupBy("members").count().where(F.col("count") == F.size("members")).drop("count")
 
 

@@ -1,20 +1,23 @@
 """Many-to-one joins that stay parallel when one key holds a large share of the rows.
 
-No side is broadcast by hint: Spark broadcasts the one side when its size allows, and otherwise
-shuffles both and splits the partition of a hot key over several tasks. It can split only if both
-inputs come straight from the join's own shuffles and nothing downstream counts on their layout.
-A plain equi-join next to an aggregate on the same key shares that aggregate's shuffle and
-silently loses the split. A null-safe comparison is partitioned on expressions of its own, so
-these joins always keep it.
+Spark broadcasts the one side when its size allows. Otherwise it shuffles both and splits the
+partition of a hot key over several tasks, but only if both inputs come straight from the join's
+own shuffles and nothing downstream counts on their layout. A plain equi-join next to an aggregate
+on the same key shares that aggregate's shuffle and silently loses the split. A null-safe
+comparison is partitioned on expressions of its own, so these joins keep it. Two of them in a row
+on the same key would share a shuffle again; fetch all columns in one.
 """
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At most about 2**20 keys, 8 MB of them, are ever broadcast to filter a table.
+_FILTER_BITS = 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match nothing."""
@@ -34,6 +37,29 @@ def lacking_key(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return lookup(rows, others.select(*key).distinct(), *key, how="left_anti")
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``having_key`` for picking a few rows out of huge tables without shuffling the rest.
+
+    ``keys`` is one stored integer column, and is measured at once. Its range reaches the scan.
+    Few keys are broadcast; of many, only the blocks of that range which hold any, and just the
+    rows in those blocks go on to the exact join.
+    """
+    (key,) = keys.columns
+    count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    is_exact = count <= 2**_FILTER_BITS
+    shift = 0 if is_exact else max((high - low).bit_length() - _FILTER_BITS, 0)
+    block = F.shiftright(key, shift)
+    blocks = keys.dropna().select(block.alias("_block"))
+    blocks = F.broadcast(blocks if is_exact else blocks.distinct())
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(F.col(key).between(low, high))
+        near = in_range.join(blocks, block == F.col("_block"), "left_semi")
+        return having_key(near, keys, key) if shift else near
+
+    return narrow
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of several frames that have the same columns."""
     return reduce(lambda rows, more: rows.unionByName(more), frames)

@@ -2,14 +2,13 @@
 
 A window puts each group, or without groups the whole table, into a single task. Here the sorted
 rows are cut into slices of even size, each slice gets its own window, and a group that continues
-from earlier slices is corrected by what those slices hold. At most one group continues into any
-slice, so the corrections number fewer than the slices and are safe to broadcast.
+from earlier slices is corrected by what those slices hold.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
@@ -23,6 +22,8 @@ _GROUP = "_group"
 class SlicedOrder:
     """Rows in order within their groups. Each method adds a column; ``rows`` gives the result."""
 
+    row_count: int
+    _is_cut: bool
     _slices: DataFrame
     _extended: DataFrame
     _window: WindowSpec
@@ -32,10 +33,12 @@ class SlicedOrder:
         cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
     ) -> "SlicedOrder":
         """Sort and slice. ``order_by`` must tell the rows of a group apart; null is a group."""
-        grouped = rows.withColumn(_GROUP, F.struct(*group_by) if group_by else F.lit(0))
-        ranges = grouped.repartitionByRange(*group_by, *order_by)
-        slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(slices, slices, Window.partitionBy(_SLICE, _GROUP).orderBy(*order_by))
+        marks = {_SLICE: F.spark_partition_id(), _GROUP: F.struct(*group_by or [F.lit(0)])}
+        ranges = rows.repartitionByRange(*group_by, *order_by).withColumns(marks)
+        is_cut, seen = F.min(_SLICE) < F.max(_SLICE), Observation()
+        slices = materialize(ranges.observe(seen, F.count("*").alias("rows"), is_cut.alias("cut")))
+        window = Window.partitionBy(_SLICE, _GROUP).orderBy(*order_by)
+        return cls(seen.get["rows"], bool(seen.get["cut"]), slices, slices, window)
 
     def running_sum(self, name: str, value: Column | str) -> "SlicedOrder":
         """The sum of a non-null ``value`` over the group's rows up to and including this one."""
@@ -43,12 +46,16 @@ class SlicedOrder:
         rows = self._carry(self._extended, "_before", F.sum, value)
         return self._add(rows, name, so_far + or_zero("_before"))
 
-    def rank(self, name: str, tied_on: str) -> "SlicedOrder":
-        """1 plus the group's rows with a greater ``tied_on``, by which the order must descend."""
-        rows = self._carry(self._extended, "_before", F.sum, F.lit(1))
-        rows = self._carry(rows, "_tied_before", F.sum, F.lit(1), tied_on)
-        in_slice = F.rank().over(self._window.orderBy(F.desc(tied_on)))
-        return self._add(rows, name, in_slice + or_zero("_before") - or_zero("_tied_before"))
+    def rank(self, name: str, by: str, within: Sequence[str] = ()) -> "SlicedOrder":
+        """1 plus the rows with a greater ``by`` in the group, or in its part set by ``within``.
+
+        The rows must have been ordered by that column first, descending.
+        """
+        rows = self._carry(self._extended, "_before", F.sum, F.lit(1), within)
+        rows = self._carry(rows, "_tied_before", F.sum, F.lit(1), within, [by])
+        in_slice = F.rank().over(Window.partitionBy(_SLICE, _GROUP, *within).orderBy(F.desc(by)))
+        ahead_earlier = or_zero("_before") - or_zero("_tied_before")
+        return self._add(rows, name, in_slice.cast("long") + ahead_earlier)
 
     def previous(self, name: str, value: Column | str) -> "SlicedOrder":
         """The preceding row's ``value``, which must be non-null and ascend with the order."""
@@ -69,11 +76,14 @@ class SlicedOrder:
         name: str,
         combine: Callable[[Column | str], Column],
         value: Column | str,
-        *within: str,
+        within: Sequence[str] = (),
+        tied_on: Sequence[str] = (),
     ) -> DataFrame:
-        """Attach ``value`` as combined over the same group's rows in all earlier slices."""
+        """Attach ``value`` as combined over the like rows of all earlier slices, or null."""
+        if not self._is_cut:
+            return rows.withColumn(name, F.lit(None))
         # Wrapped in a struct, a null joins like any other value.
-        run = F.struct(_GROUP, *within).alias("_run")
+        run = F.struct(_GROUP, *within, *tied_on).alias("_run")
         earlier = Window.partitionBy("_run").orderBy(_SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
@@ -82,8 +92,10 @@ class SlicedOrder:
             .withColumn(name, combine(name).over(earlier))
             .where(F.col(name).isNotNull())
         )
-        joined = rows.select("*", run).join(F.broadcast(carried), [_SLICE, "_run"], "left")
-        return joined.drop("_run")
+        if not within:
+            # Only one run of sorted rows can continue into a slice: fewer rows than slices.
+            carried = F.broadcast(carried)
+        return rows.select("*", run).join(carried, [_SLICE, "_run"], "left").drop("_run")
 
     def _add(self, rows: DataFrame, name: str, value: Column) -> "SlicedOrder":
         return replace(self, _extended=rows.select(*self._extended.columns, value.alias(name)))

@@ -13,9 +13,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import having_key
+from tallyhouse.operators.joins import key_filter
 from tallyhouse.operators.versions import apply_changes, change_set
 from tallyhouse.schemas import STAGING_SCHEMAS
+from tallyhouse.session import for_each
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.scratch import work_folder, write_counted
 
@@ -78,19 +79,16 @@ class StoredTable:
         return count
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or only its rows that match a row of ``keys``.
+        """The table as it is now, or only the rows whose id is in the one column of ``keys``.
 
         Later writes don't change the returned frame.
         """
-
-        def scan(writes: list[_Write]) -> DataFrame:
-            rows = self._scan(writes)
-            return rows if keys is None else having_key(rows, keys, *keys.columns)
-
+        narrow = (lambda rows: rows) if keys is None else key_filter(keys)
         live = self._live_writes()
-        base = scan([write for write in live if write.mode != "upsert"])
-        upserts = [write for write in live if write.mode == "upsert"]
-        return apply_changes(base, scan(upserts), upserts[-1].key) if upserts else base
+        base = narrow(self._scan([write for write in live if write.mode != "upsert"]))
+        if upserts := [write for write in live if write.mode == "upsert"]:
+            return apply_changes(base, narrow(self._scan(upserts)), upserts[-1].key)
+        return base
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended, or made the whole table, under a batch name."""
@@ -173,6 +171,11 @@ class Warehouse:
         """Where the loads of a shop table land: ``raw_orders`` for ``orders``, and so on."""
         return self.table(f"raw_{table}", STAGING_SCHEMAS[table])
 
+    def create_staging(self) -> None:
+        """Write those staging tables that don't exist yet, empty and with their schemas."""
+        missing = [table for table in STAGING_SCHEMAS if not self.staging(table).version()]
+        for_each(self.spark, missing, lambda t: self.staging(t).replace(self.staging(t).read()))
+
     def staged(self) -> dict[str, DataFrame]:
         """The six staging tables, by the name of their shop table."""
         return {table: self.staging(table).read() for table in STAGING_SCHEMAS}

@@ -43,7 +43,8 @@ def load_item_files(
 
     def apply(batch: Batch) -> None:
         firsts = first_per_key(batch.rows.where(valid), ["item_id"], ["file_name"])
-        new = batch.scratch.materialize(lacking_key(firsts, staging.read(), "item_id"))
+        known = staging.read(batch.rows.select("item_id"))
+        new = batch.scratch.materialize(lacking_key(firsts, known, "item_id"))
         read = batch.rows.groupBy("file_name").agg(
             F.count("*").alias("records_read"), F.count_if(~valid).alias("invalid_rows")
         )

@@ -43,8 +43,8 @@ def _follow_lines(
             return versions.read_batch(batch.name)
 
         new = for_each(job.warehouse.spark, seen, remember)
-        items = affected_items(seen["order_items"].read(), new["orders"], new["order_items"])
-        items = batch.scratch.materialize(items)
+        all_items = seen["order_items"].read()
+        items = affected_items(all_items, new["orders"], new["order_items"], batch.scratch)
         apply(batch, keys_of(items), lines_of(items, seen["orders"].read()))
 
     return job.start(both, absorb)

@@ -44,13 +44,14 @@ def validate_orders(
     key = ("order_id", LOADED_AT)
     row_rules = [rule for rule in RULES["orders"] if rule.name != "unique"]
     fault = F.when(F.col("rule_name") == "not_null", "null_").otherwise("bad_")
-    judged = blame(log, row_rules).select(
+    labelled = blame(log, row_rules).select(
         *log.columns, F.concat(fault, "column_name").alias("outcome")
     )
 
     def apply(batch: Batch) -> None:
         # Its place in the batch's files tells a row from its exact copies.
-        rows = batch.rows.withColumn("_place", F.struct("_metadata.file_name", "_metadata.row_index"))
+        place = F.struct("_metadata.file_name", "_metadata.row_index")
+        rows = batch.rows.withColumn("_place", place)
         passed = rows.where(F.isnull("outcome"))
         earliest = passed.agg(F.min(LOADED_AT)).scalar()
         rivals = staging.read().where(F.col(LOADED_AT) >= earliest)
@@ -59,7 +60,7 @@ def validate_orders(
         quarantine.append(refused.drop("_place"), batch.name)
         staging.append(accepted.select(*log.columns), batch.name)
 
-    return job.start(judged, apply)
+    return job.start(labelled, apply)
 
 
 def count_status_changes(
@@ -72,7 +73,7 @@ def count_status_changes(
 ) -> StreamingQuery:
     """Count distinct status changes per status and sliding window of ``updated_at``.
 
-    The log must arrive in load order. Lateness is judged against each row's own load time, so the
+    The log must arrive in load order. Lateness is measured against each row's own load time, so the
     counts don't depend on batching; the watermark trails that limit and only frees old state.
     """
     loaded_at = F.col(LOADED_AT)

@@ -66,8 +66,8 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per day and category as the streams leave it, with all revisions taken back."""
     data, job = Dataset(spark, folder), StreamJob(Warehouse.scratch(spark), "daily_revenue")
     totals = job.warehouse.table("live_daily_revenue")
-    logs = [data.raw("orders"), data.raw("order_items")]
-    replay_logs(logs, lambda *both: lines.keep_daily_revenue(job, *both, named_products(data), totals))
+    logs, products = [data.raw("orders"), data.raw("order_items")], named_products(data)
+    replay_logs(logs, lambda *both: lines.keep_daily_revenue(job, *both, products, totals))
     return totals.read()
 
 

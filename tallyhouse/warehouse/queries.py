@@ -86,7 +86,8 @@ def rpt_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def rpt_product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, discounts and returns per product, best-selling first."""
     data = Dataset(spark, folder)
-    report = reports.product_performance(fact_lines(data), marts.product_dimension(named_products(data)))
+    products = marts.product_dimension(named_products(data))
+    report = reports.product_performance(fact_lines(data), products)
     return _as_table("rpt_product_performance", report).orderBy(F.desc("total_revenue"))
 
 
@@ -94,7 +95,7 @@ def rpt_seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's sales and standing in each category."""
     data = Dataset(spark, folder)
     report = reports.seller_ranking(
-        marts.order_fact(fact_lines(data), data.shop("products")),
+        fact_lines(data),
         marts.seller_dimension(data.shop("sellers")),
         marts.product_dimension(named_products(data)),
     )

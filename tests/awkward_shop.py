@@ -84,8 +84,9 @@ class _Shop:
 
     def product(self, product_id):
         stock = self.pick([None, -4, 0, 9, 2**31 - 1])
-        details = (self.pick(PRICES), stock, self.pick(TIMES), self.pick([None, False, *[True] * 4]))
-        return (product_id, self.id(8), self.random.randrange(1, 14), "Thing", *details)
+        details = (self.pick(PRICES), stock, self.pick(TIMES))
+        is_active = self.pick([None, False, *[True] * 4])
+        return (product_id, self.id(8), self.random.randrange(1, 14), "Thing", *details, is_active)
 
     def order(self, order_id):
         return (

@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.session import build_session
 from tallyhouse.sources.tables import Warehouse
 from tests import awkward_shop
-from tests.support import settings, write_dataset
+from tests.support import AS_IF_LARGE, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -28,12 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_out(spark):
-    """Plan as for large data: nothing is broadcast unasked, and partitions aren't merged."""
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -24,6 +24,12 @@ DATASET_SCHEMAS = {
     **{f"{table}_csv": LINES for table in HISTORY_TABLES},
 }
 
+# Plan as for large data: nothing is broadcast unasked, and partitions aren't merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stop(Exception):
     """Stands for a crash."""
@@ -104,13 +110,17 @@ def rows_of(result, *columns):
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=_sort_key)
 
 
-def assert_rows(result, expected):
+def assert_same_rows(rows, expected):
     """The same rows in any order; only floating-point values may differ, and only slightly."""
     tolerant = [
         tuple(pytest.approx(v, rel=1e-9, abs=1e-7) if isinstance(v, float) else v for v in row)
         for row in sorted(map(tuple, expected), key=_sort_key)
     ]
-    assert rows_of(result) == tolerant
+    assert sorted(rows, key=_sort_key) == tolerant
+
+
+def assert_rows(result, expected):
+    assert_same_rows(rows_of(result), expected)
 
 
 def assert_matches_sql(result, folder, statement):

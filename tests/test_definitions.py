@@ -1,10 +1,16 @@
-"""Every ready-made query against its plain-SQL definition."""
+"""Every ready-made query against its plain-SQL definition.
+
+On data this small a query mostly waits for its stages to be scheduled, so the selected queries of
+each class are run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.definitions import definition, definition_files
 from tallyhouse.queries import all_queries
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings, sql
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
@@ -25,17 +31,49 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_ordinary_data(spark, small, name):
-    assert_matches_sql(QUERIES[name](spark, small), small, definition(name))
+@pytest.fixture(scope="class")
+def folder(request):
+    return request.getfixturevalue(request.cls.dataset)
+
+
+@pytest.fixture(scope="class")
+def running(request, spark, folder):
+    """By name, the future columns and rows of each query that the class is about to test."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.columns, rows_of(result)
+
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    with settings(spark, request.cls.planning):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOrdinaryData:
+    dataset = "small"
+    planning = {}
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches_its_definition(self, running, folder, name):
+        columns, rows = running[name].result()
+        expected_columns, expected_rows = sql(folder, definition(name))
+        assert columns == expected_columns
+        assert_same_rows(rows, expected_rows)
+
 
+class TestAwkwardData(TestOrdinaryData):
+    dataset = "awkward"
+    planning = AS_IF_LARGE
 
-@pytest.mark.usefixtures("spread_out")
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_data(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, definition(name))
 
+class TestNoData:
+    dataset = "empty"
+    planning = {}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_data(spark, empty, name):
-    assert len(QUERIES[name](spark, empty).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_still_runs(self, running, name):
+        _, rows = running[name].result()
+        assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -119,6 +119,8 @@ def test_a_full_load_and_an_increment_equal_the_final_state(cli, warehouse, shop
     assert statuses == [(1, "returned"), (2, "delivered"), (3, "delivered")]
     assert cli("counts") == 0
     assert "rpt_daily_revenue" in capsys.readouterr().out
+    assert cli("superseded", "fact_orders", "dim_users") == 0
+    assert capsys.readouterr().out.split() == warehouse.table("fact_orders").superseded_folders()
 
 
 def test_a_lost_column_stops_the_whole_load(cli, warehouse, shop, caplog):
@@ -137,6 +139,7 @@ def test_failed_assertions_stop_the_monitors_but_not_the_publishing(cli, warehou
     assert warehouse.read("rpt_daily_revenue").count() == 3
     assert warehouse.read("assertion_verdicts").count() == 32
     assert cli("transform", "--layer", "assertions") == 1
+    assert cli("assert") == 1
     assert cli("monitor") == 1
     assert monitor(warehouse, date(2024, 1, 4))[-1].outcome == "blocked"
 
@@ -157,8 +160,9 @@ def test_ingest_from_one_database_into_another(spark, cli, shop):
     source, staging = Database.embedded(spark), Database.embedded(spark)
     for table in SOURCE_SCHEMAS:
         source.append(table, shop.shop(table))
+    places = ["--source", source.url, "--staging", staging.url]
     for since in ("2024-01-02", "2024-01-03"):
-        assert cli("ingest", "--source", source.url, "--staging", staging.url, "--since", since) == 0
+        assert cli("ingest", *places, "--since", since) == 0
     assert rows_of(staging.read("raw_order_items"), "item_id") == [(2,), (3,), (3,)]
     assert staging.read("raw_users").count() == 1
 

@@ -43,9 +43,11 @@ def sizable(request):
 
 def test_return_risk(spark, sizable):
     scores = dict(rows_of(queries.return_risk_model(spark, sizable)))
-    _, later = sql(sizable, "SELECT order_id, status FROM shop_orders WHERE created_at >= '2024-10-01'")
+    _, later = sql(
+        sizable, "SELECT order_id, status FROM shop_orders WHERE created_at >= '2024-10-01'"
+    )
     assert scores.keys() == dict(later).keys()
-    ended = {key: status == "returned" for key, status in later if status in ("returned", "delivered")}
+    ended = {key: end == "returned" for key, end in later if end in ("returned", "delivered")}
     assert_predicts(scores, ended, least_area=0.68, tolerance=0.05)
 
 
@@ -123,11 +125,15 @@ def test_recommendations(spark, request, size):
         assert position == len(lists[user]) and product_id in buyers
     assert lists.keys() <= owned.keys()
     for user, products in owned.items():
-        assert len(lists[user]) == len({*lists[user]} - {*products}) == min(10, len(buyers) - len(products))
+        unbought = set(lists[user]) - set(products)
+        assert len(lists[user]) == len(unbought) == min(10, len(buyers) - len(products))
         assert scores[user] == sorted(scores[user], reverse=True)
 
     popular = sorted(buyers, key=lambda product_id: (-buyers[product_id], product_id))
-    baseline = {u: [p for p in popular[: 10 + len(own)] if p not in own][:10] for u, own in owned.items()}
+    baseline = {
+        user: [p for p in popular[: 10 + len(own)] if p not in own][:10]
+        for user, own in owned.items()
+    }
     wanted = {u: {p for p in later[u] if p in buyers and p not in own} for u, own in owned.items()}
     expected = recommendations.HitReport(
         sum(map(bool, wanted.values())),

@@ -88,9 +88,11 @@ def test_user_history_over_changes_a_closure_and_a_return(spark, warehouse):
 
     history = warehouse.table("history")
     history.replace(first_versions(users(None)))
-    for when, cities in ((2, [None]), (3, ["Vale"]), (3, ["Vale"]), (4, []), (5, []), (6, ["Vale"])):
+    snapshots = [(2, [None]), (3, ["Vale"]), (3, ["Vale"]), (4, []), (5, []), (6, ["Vale"])]
+    for when, cities in snapshots:
         history.replace(with_snapshot(history.read(), users(*cities), day(when)))
-    assert rows_of(history.read(), "version_no", "city", "valid_from", "valid_to", "is_current") == [
+    versions = rows_of(history.read(), "version_no", "city", "valid_from", "valid_to", "is_current")
+    assert versions == [
         (1, None, day(1), day(3), False),
         (2, "Vale", day(3), day(4), False),
         (3, "Vale", day(6), None, True),

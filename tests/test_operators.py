@@ -21,24 +21,30 @@ from tests.support import assert_rows, frame, rows_of
 @pytest.mark.parametrize("groups", [[], ["shelf"]])
 def test_sliced_order_equals_a_plain_window(spark, groups):
     pick = Random(1).choice
-    values = [(n, pick([None, "a", "b", "b", "b"]), pick([None, 0, 0, 0, 5, n])) for n in range(400)]
-    rows = frame(spark, "id long, shelf string, value long", values)
+    shelves = [None, "a", "b", "b", "b"]
+    values = [(n, pick(shelves), pick([None, 0, 0, 0, 5, n]), n % 3 or None) for n in range(400)]
+    rows = frame(spark, "id long, shelf string, value long, part int", values)
     order = [F.desc("value"), "id"]
     window = Window.partitionBy(*groups).orderBy(*order)
     expected = rows.select(
-        "*", F.rank().over(window.orderBy(order[0])), F.sum("id").over(window), F.count("*").over(window)
+        "*",
+        F.rank().over(window.orderBy(order[0])),
+        F.rank().over(Window.partitionBy(*groups, "part").orderBy(order[0])),
+        F.sum("id").over(window),
+        F.row_number().over(window),
     )
     sliced = (
         SlicedOrder.of(rows, groups, order)
-        .rank("rank", tied_on="value")
+        .rank("rank", by="value")
+        .rank("rank_in_part", by="value", within=["part"])
         .running_sum("so_far", "id")
         .running_sum("position", F.lit(1))
     )
-    assert len(sliced.source().inputFiles()) == 8
-    assert rows_of(sliced.rows()) == sorted(map(tuple, expected.collect()))
+    assert (sliced.row_count, len(sliced.source().inputFiles())) == (400, 8)
+    assert_rows(sliced.rows(), expected.collect())
 
-    lagged = rows.withColumn("before", F.lag("id").over(window.orderBy("id")))
-    assert rows_of(SlicedOrder.of(rows, groups, ["id"]).previous("before", "id").rows()) == rows_of(lagged)
+    lagged = SlicedOrder.of(rows, groups, ["id"]).previous("before", "id")
+    assert_rows(lagged.rows(), rows.select("*", F.lag("id").over(window.orderBy("id"))).collect())
 
 
 def admitted_one_by_one(candidates, existing):

@@ -81,17 +81,21 @@ def assert_percentiles(pairs):
         assert 0 <= percentile <= 1
         assert percentile == pytest.approx(exact, abs=0.005)
     for (value, percentile), (next_value, next_percentile) in pairwise(pairs):
-        assert next_percentile == percentile if next_value == value else next_percentile <= percentile
+        assert next_percentile <= percentile
+        assert next_value > value or next_percentile == percentile
 
 
 def test_seller_percentile(spark, folder):
     found = rows_of(queries.approx_seller_percentile(spark, folder))
-    exact = f"SELECT seller_key, category_name, total_revenue FROM ({definition('rpt_seller_ranking')})"
+    ranking = definition("rpt_seller_ranking")
+    exact = f"SELECT seller_key, category_name, total_revenue FROM ({ranking})"
     assert Counter(row[:3] for row in found) == Counter(sql(folder, exact)[1])
     assert_percentiles(row[2:] for row in found)
 
 
-@pytest.mark.parametrize("values", [[5], [5, 5], [1, 2], [n % 7 * (n % 3) * n for n in range(9000)]])
+@pytest.mark.parametrize(
+    "values", [[5], [5, 5], [1, 2], [n % 7 * (n % 3) * n for n in range(9000)]]
+)
 def test_percentiles_of_tiny_and_heavily_tied_inputs(spark, values):
     rows = frame(spark, "value long", [(value,) for value in values])
     assert_percentiles(rows_of(with_percentile(rows, "value", "percentile")))

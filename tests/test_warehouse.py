@@ -68,7 +68,8 @@ def test_unknown_products_and_categories(build, fill, seller, name):
 def test_daily_revenue_counts_fees_and_means_per_line(build):
     star = build([order(1, LOAD)], [item(1, 1, LOAD, price=100), item(2, 1, LOAD, price=50)])
     report = REPORTS["rpt_daily_revenue"](star)
-    assert rows_of(report, "total_orders", "total_shipping_fees", "avg_order_value") == [(1, 30, 75)]
+    measures = rows_of(report, "total_orders", "total_shipping_fees", "avg_order_value")
+    assert measures == [(1, 30, 75)]
 
 
 def test_the_rolling_mean_spans_rows_and_week_one_comes_twice_a_year(build):
@@ -101,7 +102,8 @@ def test_only_the_seller_report_counts_cancelled_lines(build):
 
 
 def test_the_product_report_comes_best_first(spark, small):
-    revenues = [row.total_revenue for row in queries.rpt_product_performance(spark, small).collect()]
+    report = queries.rpt_product_performance(spark, small)
+    revenues = [row.total_revenue for row in report.collect()]
     assert revenues == sorted(revenues, reverse=True)
 
 
