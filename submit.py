@@ -1,0 +1,8 @@
+"""The file to hand to spark-submit; it takes the same arguments as ``python -m tallyhouse``."""
+
+import sys
+
+from tallyhouse.cli import main
+
+if __name__ == "__main__":
+    sys.exit(main())

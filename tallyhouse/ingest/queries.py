@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import CUTOFF, LOAD_TIME
 from tallyhouse.ingest import history, validation
-from tallyhouse.ingest.extract import extract_table
+from tallyhouse.ingest.extract import changed_orders, items_of
 from tallyhouse.ingest.load import DatabaseTable, stamp
 from tallyhouse.operators.admission import admissible_rows
 from tallyhouse.operators.joins import union_all
@@ -20,21 +20,22 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Warehouse
 
 
-def _handed_off(spark: SparkSession, folder: str, table: str, cutoff: date) -> DataFrame:
-    extract = extract_table(Dataset(spark, folder), table, cutoff)
-    return Warehouse.scratch(spark).publish(table, extract)
+def _extracted_orders(data: Dataset, cutoff: date) -> DataFrame:
+    return Warehouse.scratch(data.spark).publish("orders", changed_orders(data, cutoff))
 
 
 def extract_changed_orders(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """The orders created or updated since the cut-off, oldest first."""
-    return _handed_off(spark, folder, "orders", cutoff).orderBy("created_at", "order_id")
+    return _extracted_orders(Dataset(spark, folder), cutoff).orderBy("created_at", "order_id")
 
 
 def extract_changed_order_items(
     spark: SparkSession, folder: str, cutoff: date = CUTOFF
 ) -> DataFrame:
     """All lines of the orders created or updated since the cut-off."""
-    return _handed_off(spark, folder, "order_items", cutoff)
+    data = Dataset(spark, folder)
+    items = items_of(data, _extracted_orders(data, cutoff))
+    return Warehouse.scratch(spark).publish("order_items", items)
 
 
 def read_history_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.extract import Source, extract_table
+from tallyhouse.ingest.extract import Source, changed_orders
 from tallyhouse.ingest.load import stamp
 from tallyhouse.ingest.validation import require_columns, validate_batch
 from tallyhouse.operators.versions import compare
@@ -26,7 +26,7 @@ def merge_orders(
     key, *columns = SOURCE_SCHEMAS["orders"].names
 
     def validate() -> None:
-        extract = {"orders": extract_table(source, "orders", cutoff)}
+        extract = {"orders": changed_orders(source, cutoff)}
         require_columns(validate_batch(run.spark, extract, lambda _: batch))
 
     def stamped() -> DataFrame:

@@ -112,6 +112,11 @@ def revenue_restatement(
     return reconciliation.restatement(data.raw("orders"), data.raw("order_items"), close)
 
 
+def report_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the three reports show different totals: what each leaves out, and for what reason."""
+    return reconciliation.revenue_bridge(_models(Dataset(spark, folder)))
+
+
 def stale_version_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The orders in which a later load of old data hides a newer state."""
     return log_audits.stale_versions(Dataset(spark, folder).raw("orders"))

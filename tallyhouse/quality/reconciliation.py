@@ -1,12 +1,13 @@
 """Holding the warehouse against the shop, against the CSV history and against its own past."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import money_sum, or_zero
-from tallyhouse.functions.dates import moment
+from tallyhouse.functions.dates import date_key, moment
 from tallyhouse.ingest.extract import changed_since
 from tallyhouse.ingest.history import valid_records
 from tallyhouse.operators.joins import having_key, lookup
@@ -15,6 +16,14 @@ from tallyhouse.schemas import LOADED_AT, SOURCE_SCHEMAS
 from tallyhouse.warehouse.sales import delivered, with_goods
 from tallyhouse.warehouse.staging import CURRENT, clean_users, current_items, current_orders
 
+# Why each report may leave a current item out, in the order the reasons are tried.
+_UNSOLD = ("no_order", "no_status", "cancelled", "unknown_product")
+_LEFT_OUT = {
+    "rpt_daily_revenue": (*_UNSOLD, "outside_calendar"),
+    "rpt_product_performance": _UNSOLD,
+    "rpt_seller_ranking": ("no_order", "unknown_product", "unknown_seller"),
+}
+
 
 def disagreements(
     table: str, shop_rows: DataFrame, log: DataFrame, shop_orders: DataFrame, cutoff: date
@@ -85,3 +94,42 @@ def restatement(order_log: DataFrame, item_log: DataFrame, close: date) -> DataF
         F.count_if(F.isnull("then")).alias("orders_added"),
         F.count_if(F.isnull("now")).alias("orders_removed"),
     )
+
+
+def revenue_bridge(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Per report, the current items it counts and those it leaves out, by the first reason why.
+
+    The reports filter and join differently, so their totals differ. Over one report's rows the
+    amounts add up to all current items, and the ``reported`` row is the report's own total.
+    """
+    orders = models["stg_orders"].select(
+        "order_id", "user_id", "status", date_key(F.to_date("created_at")).alias("date_key")
+    )
+    lines = lookup(models["stg_order_items"], orders, "order_id", how="left")
+    for model, key, witness in (
+        ("dim_products", "product_id", "seller_id"),
+        ("dim_sellers", "seller_id", "seller_key"),
+        ("dim_date", "date_key", "full_date"),
+    ):
+        lines = lookup(lines, models[model].select(key, witness), key, how="left")
+    faults = {
+        "no_order": F.isnull("user_id"),
+        "no_status": F.isnull("status"),
+        "cancelled": F.col("status") == "cancelled",
+        "unknown_product": F.isnull("seller_id"),
+        "unknown_seller": F.isnull("seller_key"),
+        "outside_calendar": F.isnull("full_date"),
+    }
+    kinds = lines.groupBy(*(fault.alias(name) for name, fault in faults.items())).agg(
+        F.count("*").alias("line_count"), money_sum("line_total").alias("amount")
+    )
+
+    def fate(report: str) -> Column:
+        reasons = [F.when(F.col(name), name) for name in _LEFT_OUT[report]]
+        outcome = F.coalesce(*reasons, F.lit("reported"))
+        return F.struct(F.lit(report).alias("report"), outcome.alias("outcome"))
+
+    fates = kinds.select(F.inline(F.array(*map(fate, _LEFT_OUT))), "line_count", "amount")
+    return fates.groupBy("report", "outcome").agg(
+        F.sum("line_count").alias("line_count"), money_sum("amount").alias("amount")
+    )

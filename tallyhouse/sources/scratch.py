@@ -1,5 +1,6 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
+import atexit
 from collections.abc import Iterable, Sequence
 from functools import cache
 from tempfile import TemporaryDirectory
@@ -15,9 +16,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @cache
-def _local_folder() -> TemporaryDirectory:
+def _local_folder() -> str:
     """A folder of this process's own, removed when the process ends."""
-    return TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+    folder = TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,12 +29,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = f"file://{_local_folder().name}"
-    return f"{root.rstrip('/')}/tallyhouse-{context.applicationId}/{purpose}-{uuid4().hex}"
+        shared = f"file://{_local_folder()}"
+    return f"{shared.rstrip('/')}/tallyhouse-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
 def write_counted(rows: DataFrame, folder: str) -> int:

@@ -18,7 +18,7 @@ from tallyhouse.operators.versions import apply_changes, change_set
 from tallyhouse.schemas import STAGING_SCHEMAS
 from tallyhouse.session import for_each
 from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.scratch import work_folder, write_counted
+from tallyhouse.sources.scratch import summary_frame, work_folder, write_counted
 
 # A table that takes many small changes is rewritten after this many, to keep its reads cheap.
 FOLD_AFTER = 16
@@ -129,11 +129,12 @@ class StoredTable:
         return writes[::-1]
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        schema = StructType.fromJson(writes[-1].schema) if writes else self._schema
-        if schema is None:
+        if writes:
+            folders = [f"{self.root}/{write.folder}" for write in writes]
+            return self.spark.read.schema(StructType.fromJson(writes[-1].schema)).parquet(*folders)
+        if self._schema is None:
             raise FileNotFoundError(f"No table has been written at {self.root}")
-        folders = [f"{self.root}/{write.folder}" for write in writes]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return summary_frame(self.spark, [], self._schema.toDDL())
 
     def _write(
         self,

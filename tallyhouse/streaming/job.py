@@ -18,21 +18,36 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_STORE = 5_000_000
+
 _starting = Lock()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the settings when it starts, so the session need not keep them."""
     with _starting:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+        wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+        wanted |= {_PARTITIONS: str(partitions)} if partitions else {}
+        before = {key: spark.conf.get(key, None) for key in wanted}
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def state_partitions_for(log: DataFrame) -> int:
+    """Enough state stores for a log and for the cores, since each one costs time in every batch."""
+    spark = log.sparkSession
+    needed = max(log.count() // _ROWS_PER_STORE, spark.sparkContext.defaultParallelism)
+    return min(needed, int(spark.conf.get(_PARTITIONS)))
 
 
 @dataclass(frozen=True)
@@ -49,11 +64,13 @@ class StreamJob:
     """A named stream into a warehouse. Starting it again continues where it stopped.
 
     It processes what has arrived and ends, unless ``every`` gives an interval such as "1 minute".
+    ``state_partitions`` is fixed by the first start; by default the session's shuffle partitions.
     """
 
     warehouse: Warehouse
     name: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def own_table(self, name: str) -> StoredTable:
         """A table that only this job uses, kept beside its checkpoint."""
@@ -79,7 +96,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(handle)
         )
-        with _state_settings(self.warehouse.spark):
+        with _state_settings(self.warehouse.spark, self.state_partitions):
             return writer.start()
 
     def start_upserts(

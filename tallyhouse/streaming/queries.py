@@ -1,27 +1,45 @@
 """Each streaming job fed with a dataset folder's rows, returning the tables it leaves behind."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.defaults import LOAD_TIME
 from tallyhouse.schemas import LOADED_AT, SOURCE_SCHEMAS
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import StoredTable, Warehouse
 from tallyhouse.streaming import history_files, lines, orders
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, state_partitions_for
 from tallyhouse.streaming.replay import replay_files, replay_logs
 from tallyhouse.warehouse.queries import named_products
 
 
+def _kept_by(
+    keep: Callable[[StreamJob, DataFrame, StoredTable], StreamingQuery], data: Dataset, name: str
+) -> DataFrame:
+    """The table that a stateful job makes of the whole order log."""
+    log, warehouse = data.raw("orders"), Warehouse.scratch(data.spark)
+    job = StreamJob(warehouse, name, state_partitions=state_partitions_for(log))
+    replay_logs([log], lambda stream: keep(job, stream, warehouse.table(name)))
+    return warehouse.read(name)
+
+
 def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The current orders as a stream leaves them, with the number of rows seen for each."""
-    job = StreamJob(Warehouse.scratch(spark), "current_orders")
-    target = job.warehouse.table("current_orders")
-    logs = [Dataset(spark, folder).raw("orders")]
-    replay_logs(logs, lambda log: orders.keep_current_orders(job, log, target))
-    return target.read()
+    return _kept_by(orders.keep_current_orders, Dataset(spark, folder), "current_orders")
+
+
+def stream_order_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes per 24-hour window, with a window starting every six hours."""
+    return _kept_by(orders.count_status_changes, Dataset(spark, folder), "order_rate")
+
+
+def stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts on orders that weren't shipped or closed within 72 hours of their first load."""
+    return _kept_by(orders.alert_overdue_orders, Dataset(spark, folder), "overdue_orders")
 
 
 def stream_validate_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,24 +53,6 @@ def stream_validate_orders(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.agg(F.count("*").alias("row_count"))
 
 
-def stream_order_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Status changes per 24-hour window, with a window starting every six hours."""
-    job = StreamJob(Warehouse.scratch(spark), "order_rate")
-    target = job.warehouse.table("order_rate")
-    logs = [Dataset(spark, folder).raw("orders")]
-    replay_logs(logs, lambda log: orders.count_status_changes(job, log, target))
-    return target.read()
-
-
-def stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts on orders that weren't shipped or closed within 72 hours of their first load."""
-    job = StreamJob(Warehouse.scratch(spark), "overdue_orders")
-    alerts = job.warehouse.table("overdue_orders")
-    logs = [Dataset(spark, folder).raw("orders")]
-    replay_logs(logs, lambda log: orders.alert_overdue_orders(job, log, alerts))
-    return alerts.read()
-
-
 def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table as two streams, of orders and of their lines, leave it."""
     data, job = Dataset(spark, folder), StreamJob(Warehouse.scratch(spark), "fact_orders")

@@ -9,24 +9,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key
 
 
-def describe_days(days: DataFrame) -> DataFrame:
-    """The columns of the date dimension for each ``full_date``; other columns follow them."""
-    day = F.col("full_date")
-    return days.select(
-        date_key(day).alias("date_key"),
-        day,
-        F.dayofmonth(day).alias("day"),
-        F.month(day).alias("month"),
-        F.quarter(day).alias("quarter"),
-        F.year(day).alias("year"),
-        F.weekofyear(day).alias("week_of_year"),
-        F.date_format(day, "EEEE").alias("day_name"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        (F.weekday(day) >= 5).alias("is_weekend"),
-        *(name for name in days.columns if name != "full_date"),
-    )
-
-
 @dataclass(frozen=True)
 class Calendar:
     """Every day from ``first`` to ``last``, both included."""
@@ -34,6 +16,15 @@ class Calendar:
     first: date = date(2023, 1, 1)
     last: date = date(2027, 12, 31)
 
+    def widened_to(self, days: DataFrame) -> "Calendar":
+        """This calendar, extended by whole years to hold every date of a one-column frame."""
+        (day,) = days.columns
+        earliest, latest = days.agg(F.min(day), F.max(day)).first()
+        if earliest is None:
+            return self
+        first, last = date(earliest.year, 1, 1), date(latest.year, 12, 31)
+        return Calendar(min(self.first, first), max(self.last, last))
+
     def contains(self, day: Column) -> Column:
         return day.between(self.first, self.last)
 
@@ -45,7 +36,19 @@ class Calendar:
 
     def dimension(self, spark: SparkSession) -> DataFrame:
         """The date dimension. Weeks are ISO weeks, while years are calendar years."""
-        return describe_days(self.days(spark))
+        day = F.col("full_date")
+        return self.days(spark).select(
+            date_key(day).alias("date_key"),
+            day,
+            F.dayofmonth(day).alias("day"),
+            F.month(day).alias("month"),
+            F.quarter(day).alias("quarter"),
+            F.year(day).alias("year"),
+            F.weekofyear(day).alias("week_of_year"),
+            F.date_format(day, "EEEE").alias("day_name"),
+            F.date_format(day, "MMMM").alias("month_name"),
+            (F.weekday(day) >= 5).alias("is_weekend"),
+        )
 
 
 DEFAULT_CALENDAR = Calendar()

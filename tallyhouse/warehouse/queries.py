@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.warehouse import marts, reports, sales, staging
 from tallyhouse.warehouse.calendar import DEFAULT_CALENDAR
@@ -69,6 +70,16 @@ def dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
     return _as_table("dim_sellers", marts.seller_dimension(Dataset(spark, folder).shop("sellers")))
 
 
+def order_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The date dimension, widened until no current order falls outside, with each day's orders."""
+    orders = staging.current_orders(Dataset(spark, folder).raw("orders"))
+    days = orders.groupBy(F.to_date("created_at").alias("full_date"))
+    placed = materialize(days.agg(F.count("*").alias("order_count")))
+    dates = DEFAULT_CALENDAR.widened_to(placed.select("full_date")).dimension(spark)
+    counted = dates.join(placed, "full_date", "left").fillna({"order_count": 0})
+    return _as_table("order_calendar", counted.select(*dates.columns, "order_count"))
+
+
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The fact: one row per current order line that has a current order."""
     data = Dataset(spark, folder)

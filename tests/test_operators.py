@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.queries import product_copurchase_rank
+from tallyhouse.definitions import definition
+from tallyhouse.ingest.queries import insert_users_if_absent
 from tallyhouse.operators.admission import admissible_rows
-from tallyhouse.operators.basket_graph import neighbour_counts, page_rank
+from tallyhouse.operators.basket_graph import neighbour_counts
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.cooccurrence import frequent_pairs, frequent_sets, with_basket_size
 from tallyhouse.operators.hierarchy import ancestry
 from tallyhouse.operators.ordered import SlicedOrder
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, item, order, rows_of, sql, write_dataset
 
 
 @pytest.mark.usefixtures("spread_out")
@@ -78,6 +81,17 @@ def test_admission_equals_inserting_one_by_one(spark, claims):
     assert_rows(admitted, admitted_one_by_one(candidates, existing))
 
 
+@pytest.mark.parametrize("dataset", ["awkward", "medium"])
+def test_history_users_go_in_as_if_one_by_one(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    _, users = sql(folder, "FROM shop_users")
+    records = [row[3:] for row in sorted(sql(folder, definition("user_records"))[1])]
+    candidates = [(user, user[0], user[2]) for user in records if None not in user[:3]]
+    admitted = admitted_one_by_one(candidates, [(user[0], user[2]) for user in users])
+    expected = [(*user, False) for user in users] + [(*user, True) for user, *_ in admitted]
+    assert_rows(insert_users_if_absent(spark, folder), expected)
+
+
 def test_components_of_long_chains_stars_and_cycles(spark):
     shuffled = Random(2).sample(range(1000, 1200), 200)
     edges = [
@@ -144,8 +158,9 @@ def test_neighbour_counts_equal_the_listed_edges(baskets, memberships, tile):
     assert_rows(neighbour_counts(with_basket_size(memberships), tile), expected)
 
 
-def test_page_rank_equals_iterating_over_the_listed_edges(baskets, memberships):
+def test_page_rank_equals_iterating_over_the_listed_edges(spark, baskets, tmp_path):
     edges = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    neighbours = Counter(member for member, _ in edges)
     weights = Counter(member for member, _ in edges.elements())
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(20):
@@ -153,5 +168,14 @@ def test_page_rank_equals_iterating_over_the_listed_edges(baskets, memberships):
         for (giver, taker), weight in edges.items():
             received[taker] += scores[giver] * weight / weights[giver]
         scores = {member: 0.15 / len(weights) + 0.85 * received[member] for member in weights}
-    expected = [(member, weights[member], score) for member, score in scores.items()]
-    assert_rows(page_rank(with_basket_size(memberships)), expected)
+
+    # Neither repeated lines nor a cancelled order may count.
+    contents = [(n, p) for n, basket in [*enumerate(baskets), (-1, {0, 999})] for p in basket]
+    statuses = {n: "cancelled" if n < 0 else "pending" for n, _ in contents}
+    folder = write_dataset(
+        tmp_path,
+        shop_orders=[order(n, None, status)[:-1] for n, status in statuses.items()],
+        shop_order_items=[item(i, n, None, p)[:-1] for i, (n, p) in enumerate(contents * 2)],
+    )
+    expected = [(member, neighbours[member], weights[member], s) for member, s in scores.items()]
+    assert_rows(product_copurchase_rank(spark, folder), expected)

@@ -5,12 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.ingest.extract import extract_table
+from tallyhouse.ingest.extract import changed_orders, items_of
 from tallyhouse.ingest.history import cell_profile
 from tallyhouse.schemas import SOURCE_SCHEMAS
 from tallyhouse.sources.csv_export import parse_lines, read_files, write_files
 from tallyhouse.sources.database import Database
-from tests.support import LINES, assert_rows, day, final_plan, frame, numbered, order, rows_of
+from tests.support import LINES, assert_rows, day, final_plan, frame, item, numbered, order, rows_of
 
 ORDERS = SOURCE_SCHEMAS["orders"]
 NOTHING = (None,) * 7
@@ -78,14 +78,20 @@ def test_a_database_returns_every_row_and_type_however_the_read_is_divided(spark
     assert_rows(database.read("products"), rows[-1:])
 
 
-def test_the_cutoff_is_sent_to_the_database(spark):
+def test_the_cutoff_and_the_range_of_changed_ids_are_sent_to_the_database(spark):
     rows = [order(1, None, updated_at=day(9))[:-1], order(2, None)[:-1]]
     database = Database.embedded(spark)
     database.append("orders", frame(spark, ORDERS, rows))
-    changed = extract_table(database, "orders", date(2024, 1, 9))
+    changed = changed_orders(database, date(2024, 1, 9))
     assert rows_of(changed) == rows[:1]
     assert "*Or(GreaterThanOrEqual(created_at" in final_plan(changed)
 
+    items = [item(n, n, None)[:-1] for n in (1, 2)]
+    database.append("order_items", frame(spark, SOURCE_SCHEMAS["order_items"], items))
+    lines = items_of(database, changed)
+    assert rows_of(lines) == items[:1]
+    assert "*LessThanOrEqual(order_id,1)" in final_plan(lines)
+
 
 def test_a_connection_does_not_show_its_secrets(spark):
     database = Database(spark, "jdbc:x://host?password=hunter2", {"password": "hunter2"})

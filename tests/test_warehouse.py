@@ -8,13 +8,14 @@ import pytest
 from tallyhouse.definitions import definition
 from tallyhouse.quality import suite
 from tallyhouse.quality.anomalies import RevenueMonitor
+from tallyhouse.quality.queries import report_revenue_bridge
 from tallyhouse.schemas import SOURCE_SCHEMAS
 from tallyhouse.warehouse import queries
 from tallyhouse.warehouse.calendar import Calendar
 from tallyhouse.warehouse.marts import star_schema
 from tallyhouse.warehouse.reports import REPORTS
 from tallyhouse.warehouse.staging import clean_views
-from tests.support import assert_matches_sql, day, frame, item, order, product, rows_of, staged
+from tests.support import assert_matches_sql, day, frame, item, order, product, rows_of, sql, staged
 
 LOAD = day(400)
 
@@ -107,6 +108,13 @@ def test_the_product_report_comes_best_first(spark, small):
     assert revenues == sorted(revenues, reverse=True)
 
 
+def test_the_bridge_ends_at_the_total_of_each_report(spark, awkward):
+    _, totals = sql(awkward, definition("warehouse_transform"))
+    reported = report_revenue_bridge(spark, awkward).where("outcome = 'reported'")
+    expected = [(model, amount) for model, layer, _, amount in totals if layer == "reports"]
+    assert rows_of(reported, "report", "amount") == sorted(expected)
+
+
 def test_clean_data_passes_all_assertions(build):
     assert rows_of(suite.verdicts(build(*sales_on({1: 5}))), "failures") == [(0,)] * 32
 
