@@ -3,7 +3,7 @@
 import logging
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from inspect import getdoc, signature
 
@@ -23,6 +23,7 @@ from tallyhouse.plans.run import Run
 from tallyhouse.plans.transform import (
     LAYERS,
     QualityError,
+    all_tables,
     layer_counts,
     publish_verdicts,
     require_passed,
@@ -43,8 +44,6 @@ from tallyhouse.warehouse.staging import CURRENT, clean_views
 
 log = logging.getLogger(__name__)
 
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-
 # How the text of a --set option becomes a query's parameter.
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
 
@@ -68,7 +67,7 @@ def _staging(spark: SparkSession, args: Namespace) -> DatabaseStaging | None:
 def _night(spark: SparkSession, args: Namespace) -> tuple[Run, date]:
     """The same command on the same day resumes the same run."""
     cutoff = choose_cutoff(args.full_load, args.since, args.run_date)
-    inputs = (cutoff, args.source, vars(args).get("staging"))
+    inputs = (cutoff, args.source, args.staging)
     name = args.run or Run.name_for(f"night-{args.run_date or utc_now().date()}", *inputs)
     return Run(Warehouse(spark, args.warehouse), name), cutoff
 
@@ -82,7 +81,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Ingest, transform, assert and monitor."""
     run, cutoff = _night(spark, args)
-    refresh(run, _source(spark, args), cutoff, calendar=Calendar(*args.calendar))
+    refresh(run, _source(spark, args), cutoff, calendar=Calendar(args.first_day, args.last_day))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -96,9 +95,10 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the views, the star schema and the reports, and run the assertions."""
     warehouse = Warehouse(spark, args.warehouse)
     state = [warehouse.staging(table).version() for table in STAGING_SCHEMAS]
-    resumable = None if args.layer else Run.name_for("transform", state, args.calendar)
+    calendar = Calendar(args.first_day, args.last_day)
+    resumable = None if args.layer else Run.name_for("transform", state, calendar)
     run = Run(warehouse, args.run or resumable)
-    transform(run, warehouse.staged(), args.layer or LAYERS, Calendar(*args.calendar))
+    transform(run, warehouse.staged(), args.layer or LAYERS, calendar)
 
 
 def _assert(spark: SparkSession, args: Namespace) -> None:
@@ -111,7 +111,7 @@ def _assert(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check the star schema for empty tables, null keys and unusual revenue."""
-    revenue = RevenueMonitor(args.lookback_days, args.threshold, Calendar(*args.calendar))
+    revenue = RevenueMonitor(args.lookback_days, args.threshold)
     findings = monitor(Warehouse(spark, args.warehouse), args.as_of, revenue)
     print(*findings, sep="\n")
     require_sound(findings)
@@ -144,13 +144,27 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
-    job = StreamJob(Warehouse(spark, args.warehouse), args.name, args.every)
-    STREAMS[args.name](job, args.inbox).awaitTermination()
+    job = StreamJob(Warehouse(spark, args.warehouse), args.stream, args.every)
+    STREAMS[args.stream](job, args.inbox).awaitTermination()
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query over the staging tables and models."""
+    for name, rows in all_tables(Warehouse(spark, args.warehouse)).items():
+        rows.createOrReplaceTempView(name)
+    _deliver(spark.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
-    query = all_queries()[args.name]
+    query = all_queries()[args.query]
     settable = {
         name: _PARSERS[parameter.annotation]
         for name, parameter in signature(query).parameters.items()
@@ -160,61 +174,61 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         given = {name: settable[name](text) for name, text in (s.split("=", 1) for s in args.set)}
     except (KeyError, ValueError) as error:
         known = ", ".join(settable) or "nothing"
-        raise SystemExit(f"Bad --set ({error}); {args.name} takes {known}") from error
-    result: DataFrame = query(spark, args.data, **given)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+        raise SystemExit(f"Bad --set ({error}); {args.query} takes {known}") from error
+    _deliver(query(spark, args.data, **given), args)
 
 
 def _parser() -> ArgumentParser:
-    shared_options = (ArgumentParser(add_help=False) for _ in range(5))
-    stored, resumable, dated, extracting, staging = shared_options
-    stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    resumable.add_argument("--run", help="a run to resume, or a new name to start afresh")
-    days = (DEFAULT_CALENDAR.first, DEFAULT_CALENDAR.last)
-    dated.add_argument("--calendar", nargs=2, default=days, help="first and last day", **_DAY)
-    extracting.add_argument("--source", required=True, help="a JDBC URL or a dataset folder")
-    extracting.add_argument("--full-load", action="store_true", help="extract all orders")
-    extracting.add_argument("--since", help="the cut-off; by default the run date", **_DAY)
-    extracting.add_argument("--run-date", help="by default yesterday", **_DAY)
-    staging.add_argument("--staging", help="a JDBC URL to stage in, instead of the warehouse")
-
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    options = {
+        "--warehouse": {"required": True, "help": "the warehouse's folder"},
+        "--run": {"help": "a run to resume, or a new name to start afresh"},
+        "--source": {"required": True, "help": "a JDBC URL or a dataset folder"},
+        "--full-load": {"action": "store_true", "help": "extract all orders"},
+        "--since": day | {"help": "the cut-off; by default the run date"},
+        "--run-date": day | {"help": "the day that the run is for; by default yesterday"},
+        "--staging": {"help": "a JDBC URL to stage in, instead of the warehouse"},
+        "--input": {"required": True, "help": "holds users.csv, orders.csv and order_items.csv"},
+        "--layer": {"action": "append", "choices": LAYERS, "help": "by default all"},
+        "--first-day": day | {"default": DEFAULT_CALENDAR.first, "help": "of the calendar"},
+        "--last-day": day | {"default": DEFAULT_CALENDAR.last, "help": "of the calendar"},
+        "--as-of": day | {"default": utc_now().date(), "help": "by default today"},
+        "--lookback-days": {"type": int, "default": DEFAULT_MONITOR.lookback_days},
+        "--threshold": {"type": float, "default": DEFAULT_MONITOR.threshold},
+        "--horizon": day | {"required": True, "help": "versions loaded from here on stay"},
+        "--inbox": {"required": True, "help": "the folder to watch"},
+        "--every": {"help": 'keep running at an interval such as "1 minute"'},
+        "--data": {"required": True, "help": "a dataset folder"},
+        "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE"},
+        "--output": {"help": "a new Parquet folder; without it the first rows are shown"},
+        "table": {"nargs": "+"},
+        "stream": {"choices": STREAMS},
+        "statement": {},
+        "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of %(choices)s"},
+    }
+    extracting = "--warehouse --run --source --full-load --since --run-date"
+    commands = {
+        "nightly": (_nightly, f"{extracting} --first-day --last-day"),
+        "ingest": (_ingest, f"{extracting} --staging"),
+        "backfill": (_backfill, "--warehouse --run --input --staging"),
+        "transform": (_transform, "--warehouse --run --layer --first-day --last-day"),
+        "assert": (_assert, "--warehouse"),
+        "monitor": (_monitor, "--warehouse --as-of --lookback-days --threshold"),
+        "counts": (_counts, "--warehouse"),
+        "refresh-fact": (_refresh_fact, "--warehouse"),
+        "compact": (_compact, "--warehouse --horizon"),
+        "superseded": (_superseded, "table --warehouse"),
+        "stream": (_stream, "stream --warehouse --inbox --every"),
+        "sql": (_sql, "statement --warehouse --output"),
+        "query": (_query, "query --data --set --output"),
+    }
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, handler: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        about = getdoc(handler)
-        added = commands.add_parser(name, help=about, description=about, parents=parents)
-        added.set_defaults(handler=handler)
-        return added
-
-    command("nightly", _nightly, extracting, stored, resumable, dated)
-    command("ingest", _ingest, extracting, stored, resumable, staging)
-    options = command("backfill", _backfill, stored, resumable, staging)
-    options.add_argument("--input", required=True, help="holds users, orders and order_items.csv")
-    options = command("transform", _transform, stored, resumable, dated)
-    options.add_argument("--layer", action="append", choices=LAYERS, help="by default all")
-    command("assert", _assert, stored)
-    options = command("monitor", _monitor, stored, dated)
-    options.add_argument("--as-of", default=utc_now().date(), help="by default today", **_DAY)
-    options.add_argument("--lookback-days", type=int, default=DEFAULT_MONITOR.lookback_days)
-    options.add_argument("--threshold", type=float, default=DEFAULT_MONITOR.threshold)
-    command("counts", _counts, stored)
-    command("refresh-fact", _refresh_fact, stored)
-    options = command("compact", _compact, stored)
-    options.add_argument("--horizon", required=True, help="versions from here on stay", **_DAY)
-    command("superseded", _superseded, stored).add_argument("table", nargs="+")
-    options = command("stream", _stream, stored)
-    options.add_argument("name", choices=STREAMS)
-    options.add_argument("--inbox", required=True, help="the folder to watch")
-    options.add_argument("--every", help='keep running at an interval such as "1 minute"')
-    options = command("query", _query)
-    options.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
-    options.add_argument("--data", required=True, help="a dataset folder")
-    options.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    options.add_argument("--output", help="a new Parquet folder; else the first rows are shown")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, taken) in commands.items():
+        command = choices.add_parser(name, help=getdoc(handler), description=getdoc(handler))
+        command.set_defaults(handler=handler, staging=None)
+        for option in taken.split():
+            command.add_argument(option, **options[option])
     return parser
 
 

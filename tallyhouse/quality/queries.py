@@ -9,10 +9,11 @@ from tallyhouse.defaults import CUTOFF
 from tallyhouse.operators.assertions import repeated_values, unaccepted_values
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality import log_audits, reconciliation, suite
-from tallyhouse.quality.anomalies import DEFAULT_MONITOR, RevenueMonitor
+from tallyhouse.quality.anomalies import DEFAULT_MONITOR, RevenueMonitor, announce
 from tallyhouse.quality.constraints import audit_constraints
 from tallyhouse.schemas import HISTORY_TABLES, LOG_TABLES, PAYMENT_METHODS, STATUSES
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse import marts, staging
 from tallyhouse.warehouse.queries import fact_lines
 
@@ -63,7 +64,10 @@ def revenue_anomaly_check(
     threshold: float = DEFAULT_MONITOR.threshold,
 ) -> DataFrame:
     """The latest day's delivered revenue against the recent mean."""
-    return RevenueMonitor(lookback_days, threshold).check(fact_lines(Dataset(spark, folder)), as_of)
+    monitor = RevenueMonitor(lookback_days, threshold)
+    checked = materialize(monitor.check(fact_lines(Dataset(spark, folder)), as_of))
+    announce(checked)
+    return checked
 
 
 def revenue_anomaly_backtest(

@@ -20,8 +20,11 @@ from tallyhouse.session import for_each
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.scratch import summary_frame, work_folder, write_counted
 
-# A table that takes many small changes is rewritten after this many, to keep its reads cheap.
+# Small writes make reads slow, while a rewrite costs as much as the table. So it waits for
+# FOLD_AFTER writes that together reach _FOLD_SHARE of the table, or at most for _MOST_WRITES.
 FOLD_AFTER = 16
+_FOLD_SHARE = 0.25
+_MOST_WRITES = 512
 
 
 @dataclass(frozen=True)
@@ -111,7 +114,10 @@ class StoredTable:
 
     def is_fragmented(self) -> bool:
         """Whether so many writes have piled up that the table is worth rewriting."""
-        return len(self._live_writes()) > FOLD_AFTER
+        sizes = [write.rows for write in self._live_writes()]
+        if len(sizes) <= FOLD_AFTER:
+            return False
+        return sum(sizes[1:]) >= _FOLD_SHARE * sizes[0] or len(sizes) > _MOST_WRITES
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced content, which a retention job may remove."""

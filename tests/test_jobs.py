@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -117,19 +118,24 @@ def test_a_full_load_and_an_increment_equal_the_final_state(cli, warehouse, shop
     assert cli("refresh-fact") == 0
     statuses = rows_of(warehouse.read("fact_orders"), "order_id", "status")
     assert statuses == [(1, "returned"), (2, "delivered"), (3, "delivered")]
+    assert cli("sql", "SELECT sum(total_amount) FROM fact_orders WHERE status = 'delivered'") == 0
+    assert "1100.00" in capsys.readouterr().out
     assert cli("counts") == 0
     assert "rpt_daily_revenue" in capsys.readouterr().out
     assert cli("superseded", "fact_orders", "dim_users") == 0
     assert capsys.readouterr().out.split() == warehouse.table("fact_orders").superseded_folders()
 
 
-def test_a_lost_column_stops_the_whole_load(cli, warehouse, shop, caplog):
+def test_a_lost_column_stops_the_whole_load_until_it_is_back(cli, warehouse, shop, caplog):
     for table, column in (("users", "email"), ("products", "base_price")):
         path = f"{shop.folder}/shop_{table}.parquet"
         pq.write_table(pq.read_table(path).drop_columns(column), path)
     assert cli("ingest", "--source", shop.folder, "--full-load") == 1
     assert "users lacks email; products lacks base_price" in caplog.text
     assert not any(warehouse.staging(table).version() for table in SOURCE_SCHEMAS)
+    write_dataset(Path(shop.folder), **SHOP)
+    assert cli("ingest", "--source", shop.folder, "--full-load") == 0
+    assert warehouse.staging("users").row_count() == 1
 
 
 def test_failed_assertions_stop_the_monitors_but_not_the_publishing(cli, warehouse, tmp_path):

@@ -82,7 +82,8 @@ def test_validation_puts_every_row_in_exactly_one_place(feed, warehouse, awkward
         ("daily_revenue", ["counted", "live_daily_revenue", "counted"]),
     ],
 )
-def test_streams_of_lines(spark, feed, warehouse, awkward, name, crashes):
+def test_streams_of_lines(spark, feed, warehouse, awkward, monkeypatch, name, crashes):
+    monkeypatch.setattr("tallyhouse.sources.tables.FOLD_AFTER", 2)
     for table in ("products", "categories"):
         load_table(warehouse, table, Dataset(spark, awkward).shop(table), day(1))
     feed(name).play_shuffled(awkward, LOG_TABLES, crashes)

@@ -75,6 +75,15 @@ def test_upserts_act_like_a_dictionary(table, pairs, monkeypatch, fold_after):
     table.upsert(pairs((1, "late retry")), ["id"], "step-1")
     assert rows_of(table.read(pairs((1, ""), (1, ""), (3, "")).select("id"))) == [(1, "e")]
     assert table.row_count() == 3
+    assert bool(table.superseded_folders()) == (fold_after == 2)
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_small_changes(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AFTER", 2)
+    table.replace(spark.range(1000))
+    for _ in range(3):
+        table.upsert(spark.range(10), ["id"])
+    assert table.superseded_folders() == []
 
 
 def test_working_files_go_to_the_shared_folder(spark, pairs):
