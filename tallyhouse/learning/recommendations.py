@@ -48,16 +48,22 @@ def purchases(sold: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def owned_before(bought: DataFrame, split: date) -> DataFrame:
-    """Each buyer's distinct earlier products, with a ``weight`` that fades with time."""
+    """Each buyer's distinct earlier products, with a ``weight`` that fades with time.
+
+    Weights are whole numbers, so that their sums, and with them ties, are the same in every run.
+    """
     age = F.datediff(F.lit(split), F.to_date(F.max("created_at")))
     earlier = bought.where(F.col("created_at") < moment(split))
     return earlier.groupBy("user_id", "product_id", "category_id").agg(
-        F.ceil(1000 * F.pow(0.5, age / _HALF_LIFE_DAYS)).alias("weight")
+        (F.floor(1000 * F.pow(0.5, age / _HALF_LIFE_DAYS)) + 1).alias("weight")
     )
 
 
 def _browse(readers: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Each reader with the ``depth`` products of highest ``appeal`` on its ``shelf``."""
+    """Each reader with the ``depth`` products of highest ``appeal`` on its ``shelf``.
+
+    A shelf is one ranking of products: a category's, or that of all products.
+    """
     ranked = SlicedOrder.of(shelves, ["shelf"], [F.desc("appeal"), "product_id"])
     pages = (
         ranked.running_sum("place", F.lit(1))

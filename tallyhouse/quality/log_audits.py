@@ -1,5 +1,7 @@
 """Audits of the staging logs themselves. All are aggregates, so no key can crowd one task."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def column_profile(name: str, rows: DataFrame) -> DataFrame:
     One scan counts the values of all columns, each as a grouping set in its own type.
     """
 
-    def of_grouped_column(describe) -> Column:
+    def of_grouped_column(describe: Callable[[str], Column]) -> Column:
         return F.coalesce(*(F.when(F.grouping(c) == 0, describe(c)) for c in rows.columns))
 
     values = rows.groupingSets([[column] for column in rows.columns], *rows.columns).agg(

@@ -1,7 +1,8 @@
 """Building a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,13 +30,29 @@ SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, changes: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with ``SETTINGS``, overridden by ``settings``; sizing is left to the cluster."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS | dict(settings or {}))
+    """A session with ``SETTINGS``, overridden by ``changes``; sizing is left to the cluster."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS | dict(changes or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def for_each(
     spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
 ) -> dict[str, Result]:

@@ -80,6 +80,7 @@ def write_files(
         .sortWithinPartitions(_PIECE, F.asc_nulls_first("line_no"))
         .select(_PIECE, "line")
         .write.mode("append")
+        .option("maxRecordsPerFile", 0)
         .partitionBy(_PIECE)
         .text(folder)
     )

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -50,7 +50,7 @@ class Journal:
         """The last note, or the last with one label."""
         return next(self.newest_first(label), None)
 
-    def _list(self, label_pattern: str):
+    def _list(self, label_pattern: str) -> Sequence:
         """The notes' files, which Hadoop returns sorted by name."""
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
         return self._files.globStatus(self._path(f"{folder}/*@{label_pattern}.json")) or []

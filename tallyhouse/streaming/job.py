@@ -1,13 +1,13 @@
 """What all streaming jobs share: a checkpoint, named batches and state that lives on disk."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import settings
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import StoredTable, Warehouse
 
@@ -24,25 +24,6 @@ _ROWS_PER_STORE = 5_000_000
 _starting = Lock()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A query copies the settings when it starts, so the session need not keep them."""
-    with _starting:
-        wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
-        wanted |= {_PARTITIONS: str(partitions)} if partitions else {}
-        before = {key: spark.conf.get(key, None) for key in wanted}
-        for key, value in wanted.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 def state_partitions_for(log: DataFrame) -> int:
     """Enough state stores for a log and for the cores, since each one costs time in every batch."""
     spark = log.sparkSession
@@ -96,7 +77,12 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(handle)
         )
-        with _state_settings(self.warehouse.spark, self.state_partitions):
+        spark = self.warehouse.spark
+        wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            wanted[_PARTITIONS] = str(self.state_partitions)
+        # A query copies the settings when it starts, so the session need not keep them.
+        with _starting, settings(spark, wanted):
             return writer.start()
 
     def start_upserts(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import from_instant, hours, moment, to_instant
 from tallyhouse.ingest.validation import RULES
-from tallyhouse.operators.joins import lacking_key
+from tallyhouse.operators.joins import lacking_key, lookup
 from tallyhouse.operators.rules import blame
 from tallyhouse.operators.versions import first_per_key
 from tallyhouse.schemas import LOADED_AT, STATUSES
@@ -33,6 +33,23 @@ def keep_current_orders(job: StreamJob, log: DataFrame, target: StoredTable) ->
     return job.start_upserts(current, target, ["order_id"])
 
 
+def _firsts_and_repeats(batch: Batch, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide a batch's faultless rows: one per order and load that isn't staged, and the rest."""
+    key = ["order_id", LOADED_AT]
+    # Its place in the batch's files tells a row from its exact copies.
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    passed = batch.rows.withColumn("place", place).where(F.isnull("outcome"))
+    rivals = staged.where(F.col(LOADED_AT) >= passed.agg(F.min(LOADED_AT)).scalar())
+    rivals = rivals.select(*key, F.lit(True).alias("is_staged")).distinct()
+    firsts = first_per_key(passed, key, count_as="copies").join(rivals, key, "left")
+    firsts = batch.scratch.materialize(firsts.fillna({"is_staged": False}))
+    contested = firsts.where("is_staged OR copies > 1").select(
+        *key, "is_staged", F.col("place").alias("first_place")
+    )
+    contenders = lookup(passed, batch.scratch.materialize(contested), *key)
+    return firsts.where("NOT is_staged"), contenders.where("is_staged OR place <> first_place")
+
+
 def validate_orders(
     job: StreamJob, log: DataFrame, staging: StoredTable, quarantine: StoredTable
 ) -> StreamingQuery:
@@ -41,7 +58,6 @@ def validate_orders(
     One row is accepted per order and load time, across batches. Quarantined rows carry an
     ``outcome``: ``null_<column>``, ``bad_<column>`` or ``duplicate``.
     """
-    key = ("order_id", LOADED_AT)
     row_rules = [rule for rule in RULES["orders"] if rule.name != "unique"]
     fault = F.when(F.col("rule_name") == "not_null", "null_").otherwise("bad_")
     labelled = blame(log, row_rules).select(
@@ -49,16 +65,10 @@ def validate_orders(
     )
 
     def apply(batch: Batch) -> None:
-        # Its place in the batch's files tells a row from its exact copies.
-        place = F.struct("_metadata.file_name", "_metadata.row_index")
-        rows = batch.rows.withColumn("_place", place)
-        passed = rows.where(F.isnull("outcome"))
-        earliest = passed.agg(F.min(LOADED_AT)).scalar()
-        rivals = staging.read().where(F.col(LOADED_AT) >= earliest)
-        accepted = batch.scratch.materialize(lacking_key(first_per_key(passed, key), rivals, *key))
-        refused = rows.join(accepted, "_place", "left_anti").fillna({"outcome": "duplicate"})
-        quarantine.append(refused.drop("_place"), batch.name)
-        staging.append(accepted.select(*log.columns), batch.name)
+        firsts, repeats = _firsts_and_repeats(batch, staging.read())
+        repeats = repeats.select(*log.columns, F.lit("duplicate").alias("outcome"))
+        quarantine.append(batch.rows.where(F.isnotnull("outcome")).unionByName(repeats), batch.name)
+        staging.append(firsts.select(*log.columns), batch.name)
 
     return job.start(labelled, apply)
 

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import moment
 from tallyhouse.schemas import LOADED_AT
-from tallyhouse.session import for_each
 from tallyhouse.sources.csv_export import write_files
 from tallyhouse.sources.scratch import work_folder
 
@@ -36,9 +35,10 @@ def replay_logs(
     (times,) = logs[0].agg(F.percentile_approx(LOADED_AT, shares, 100)).first()
     inboxes = {work_folder(spark, "inbox"): log for log in logs}
     for wave in _ranges(F.col(LOADED_AT), [moment(time) for time in sorted(set(times or []))]):
-        due = {inbox: log.where(wave).write.mode("append") for inbox, log in inboxes.items()}
-        for_each(spark, due, lambda inbox, due=due: due[inbox].parquet(inbox))
-        streams = [spark.readStream.schema(log.schema).parquet(to) for to, log in inboxes.items()]
+        streams = []
+        for inbox, log in inboxes.items():
+            log.where(wave).write.mode("append").parquet(inbox)
+            streams.append(spark.readStream.schema(log.schema).parquet(inbox))
         start(*streams).awaitTermination()
 
 

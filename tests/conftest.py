@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, settings
 from tallyhouse.sources.tables import Warehouse
 from tests import awkward_shop
-from tests.support import AS_IF_LARGE, settings, write_dataset
+from tests.support import AS_IF_LARGE, write_dataset
 
 
 @pytest.fixture(scope="session")

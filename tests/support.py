@@ -1,4 +1,4 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs, all of them made up for the tests, and comparing results."""
 
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -135,21 +135,6 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def crash_before_commit(place):
     """Fail where a write under ``place`` has all its files out but isn't yet recorded."""

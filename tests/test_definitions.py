@@ -5,12 +5,14 @@ each class are run side by side.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.definitions import definition, definition_files
 from tallyhouse.queries import all_queries
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings, sql
+from tallyhouse.session import settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, sql
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
@@ -53,6 +55,11 @@ def running(request, spark, folder):
         pool.shutdown(cancel_futures=True)
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 class TestOrdinaryData:
     dataset = "small"
     planning = {}

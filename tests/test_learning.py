@@ -17,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     day,
+    frame,
     item,
     order,
     product,
@@ -150,6 +151,32 @@ def test_recommendations(spark, request, size):
         assert expected.products_offered >= 2 * expected.baseline_products_offered
 
 
+def test_the_lists_equal_scoring_every_product_for_everyone(spark):
+    random = Random(6)
+    sizes = [119, 115, 60, *(random.randint(1, 9) for _ in range(30))]
+    owned = [
+        (user, product_id, product_id % 4, random.randint(1, 10**6))
+        for user, size in enumerate(sizes)
+        for product_id in random.sample(range(120), size)
+    ]
+    demand, category_demand = Counter(), Counter()
+    for _, product_id, category, weight in owned:
+        demand[product_id] += weight
+        category_demand[category] += weight
+    expected = []
+    for user, size in enumerate(sizes):
+        own = {product_id for owner, product_id, *_ in owned if owner == user}
+        taste = {
+            c: (sum(p % 4 == c for p in own) + 4 * weight / demand.total()) / (size + 4)
+            for c, weight in category_demand.items()
+        }
+        scores = {p: taste[p % 4] * demand[p] / category_demand[p % 4] for p in demand.keys() - own}
+        best = Counter(scores).most_common(10)
+        expected += [(user, position, *entry) for position, entry in enumerate(best, start=1)]
+    rows = frame(spark, "user_id long, product_id long, category_id long, weight long", owned)
+    assert_rows(recommendations.recommend(rows), expected)
+
+
 @pytest.mark.parametrize(
     ("model", "altered_orders"),
     [

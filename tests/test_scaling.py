@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import joins
 from tallyhouse.operators.joins import key_filter, lookup
 from tallyhouse.queries import all_queries
+from tallyhouse.session import settings
 from tallyhouse.warehouse.marts import logged_lines
 from tallyhouse.warehouse.staging import current_items, current_orders
-from tests.support import day, final_plan, frame, item, order, rows_of, settings, staged
+from tests.support import day, final_plan, frame, item, order, rows_of, staged
 
 # Scaled down so that a few hundred kilobytes count as a hot partition.
 SMALL_SKEW = {

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.ingest.extract import changed_orders, items_of
 from tallyhouse.ingest.history import cell_profile
 from tallyhouse.schemas import SOURCE_SCHEMAS
+from tallyhouse.session import settings
 from tallyhouse.sources.csv_export import parse_lines, read_files, write_files
 from tallyhouse.sources.database import Database
 from tests.support import LINES, assert_rows, day, final_plan, frame, item, numbered, order, rows_of
@@ -46,7 +47,8 @@ def test_a_plain_file_reads_like_its_lines(spark, tmp_path):
 @pytest.mark.parametrize("lines_per_piece", [2, 100])
 def test_lines_survive_being_laid_out_as_files(spark, tmp_path, lines_per_piece):
     lines = frame(spark, LINES, numbered("x=1:2.csv", FILE)[::-1])
-    write_files(lines, str(tmp_path), ORDERS, lines_per_piece)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        write_files(lines, str(tmp_path), ORDERS, lines_per_piece)
     expected = [("x=1:2.csv", *record) for record in RECORDS.values()]
     assert_rows(read_files(spark.read, str(tmp_path), ORDERS), expected)
     pieces = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*/part-*"))]

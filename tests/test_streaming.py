@@ -64,6 +64,22 @@ def test_current_orders(feed, warehouse, awkward):
     assert_matches_sql(warehouse.read("live_orders"), awkward, definition("stream_current_orders"))
 
 
+def test_a_stream_can_keep_running_and_leaves_the_session_as_it_was(spark, feed, warehouse):
+    stream, before = feed("current_orders"), spark.conf.getAll
+    stream.deliver("orders", [order(1, day(2), "shipped")])
+    job = StreamJob(warehouse, "current_orders", every="100 milliseconds", state_partitions=2)
+    query = STREAMS[job.name](job, str(stream.inbox))
+    try:
+        query.processAllAvailable()
+        stream.deliver("orders", [order(1, day(1), "pending")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse.read("live_orders"), "status", "rows_seen") == [("shipped", 2)]
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.getAll == before
+
+
 def test_validation_puts_every_row_in_exactly_one_place(feed, warehouse, awkward):
     crashes = [None, "quarantine/orders", "raw_orders"]
     feed("validate_orders").play_shuffled(awkward, ["orders"], crashes)
