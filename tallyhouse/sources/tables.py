@@ -152,8 +152,10 @@ class StoredTable:
     ) -> int:
         if batch is not None and (earlier := self._journal.newest(batch)):
             return earlier["rows"]
-        folder = f"rows-{uuid4().hex}"
+        version, folder = self.version(), f"rows-{uuid4().hex}"
         count = write_counted(rows, f"{self.root}/{folder}")
+        if mode != "append" and self.version() != version:
+            raise RuntimeError(f"Another write to {self.root} came in between; run this one again")
         write = _Write(mode, folder, count, rows.schema.jsonValue(), key, progress)
         self._journal.add(batch or folder, asdict(write))
         return count

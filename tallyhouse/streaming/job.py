@@ -65,10 +65,13 @@ class StreamJob:
         The batch is stored first. That computes it exactly once, however often ``apply`` reads it,
         and moves its joins to the main session, since stateful streams run without adaptive plans.
         """
+        spark = self.warehouse.spark
 
         def handle(rows: DataFrame, number: int) -> None:
-            with Scratch(self.warehouse.spark) as scratch:
-                apply(Batch(f"{self.name}-{number}", scratch.materialize(rows), scratch))
+            # A new checkpoint counts from 0 again, so its own id keeps its batches apart.
+            checkpoint_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with Scratch(spark) as scratch:
+                apply(Batch(f"{checkpoint_id}-{number}", scratch.materialize(rows), scratch))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
@@ -77,7 +80,6 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(handle)
         )
-        spark = self.warehouse.spark
         wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
         if self.state_partitions:
             wanted[_PARTITIONS] = str(self.state_partitions)

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order of arrival, the batching and the crashes."""
 
+from functools import partial
 from random import Random
 
 import pytest
@@ -11,15 +12,20 @@ from tallyhouse.definitions import definition
 from tallyhouse.ingest.load import load_table
 from tallyhouse.schemas import LOG_TABLES, STAGING_SCHEMAS
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.launch import STREAMS
+from tallyhouse.streaming.orders import keep_current_orders
+from tallyhouse.streaming.replay import replay_logs
 from tests.support import (
+    Stop,
     assert_matches_sql,
     crash_before_commit,
     day,
     order,
     rows_of,
     sql,
+    staged,
     write_parquet,
 )
 
@@ -80,6 +86,30 @@ def test_a_stream_can_keep_running_and_leaves_the_session_as_it_was(spark, feed,
     assert spark.conf.getAll == before
 
 
+def test_a_new_checkpoint_is_not_mistaken_for_a_retry(spark, warehouse):
+    target = warehouse.table("live_orders")
+    for order_id in (1, 2):
+        job = StreamJob(Warehouse.scratch(spark), "current_orders")
+        log = staged(spark, "orders", [order(order_id, day(1))])
+        replay_logs([log], partial(keep_current_orders, job, target=target), waves=1)
+    assert rows_of(target.read(), "order_id") == [(1,), (2,)]
+
+
+def test_a_batch_that_was_written_but_not_checkpointed_is_not_doubled(spark, feed, warehouse):
+    stream, target = feed("copy"), warehouse.table("copy")
+    stream.deliver("orders", [order(1, day(1))])
+    log = spark.readStream.schema(STAGING_SCHEMAS["orders"]).parquet(str(stream.inbox / "orders"))
+
+    def write_then_crash(batch):
+        target.append(batch.rows, batch.name)
+        raise Stop
+
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            stream.job.start(log, write_then_crash).awaitTermination()
+    assert target.read().count() == 1
+
+
 def test_validation_puts_every_row_in_exactly_one_place(feed, warehouse, awkward):
     crashes = [None, "quarantine/orders", "raw_orders"]
     feed("validate_orders").play_shuffled(awkward, ["orders"], crashes)

@@ -52,6 +52,19 @@ def test_a_failed_or_stopped_write_leaves_the_old_table(table, pairs):
     assert rows_of(table.read()) == [(1, "new")]
 
 
+def test_a_rebuild_does_not_swallow_a_load_that_came_in_between(table, pairs, monkeypatch):
+    def overtaken(rows, folder):
+        monkeypatch.undo()
+        table.append(pairs((2, "meanwhile")))
+        return tables.write_counted(rows, folder)
+
+    table.append(pairs((1, "a")))
+    monkeypatch.setattr(tables, "write_counted", overtaken)
+    with pytest.raises(RuntimeError, match="in between"):
+        table.replace(table.read())
+    assert rows_of(table.read()) == [(1, "a"), (2, "meanwhile")]
+
+
 def test_a_table_can_be_rebuilt_from_itself_under_a_reader(table, pairs):
     table.replace(pairs((1, "a")))
     before = table.read()
