@@ -72,7 +72,7 @@ def _browse(readers: DataFrame, shelves: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("place", "product_id", "appeal")).alias("entries"))
     )
     page = F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / _PAGE)))
-    opened = lookup(readers.withColumn("page", page), pages, "shelf", "page")
+    opened = lookup(readers.withColumn("page", page), materialize(pages), "shelf", "page")
     seen = opened.select(*readers.columns, F.inline("entries"))
     return seen.where(F.col("place") <= F.col("depth"))
 

@@ -49,7 +49,7 @@ def _with_risk(rows: DataFrame, group: str, name: str, base_rate: float, alone:
         examples -= F.isnotnull("returned").cast("int")
     rate = (returns + _PRIOR_EXAMPLES * base_rate) / (examples + _PRIOR_EXAMPLES)
     risk = F.log(rate / base_rate).alias(name)
-    return lookup(rows, history, group, how="left").select(*rows.columns, risk)
+    return lookup(rows, materialize(history), group, how="left").select(*rows.columns, risk)
 
 
 def return_probabilities(
