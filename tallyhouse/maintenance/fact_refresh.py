@@ -63,11 +63,10 @@ def refresh_fact(
     deleted) of the lines that changed. A change of a product's seller needs a full rebuild.
     """
     logs = {"orders": order_log, "order_items": item_log}
-    reached = for_each(fact.spark, logs, lambda name: _last_load(logs[name]))
     applied = fact.progress()
     if applied is None:
-        whole = order_fact(logged_lines(order_log, item_log), products)
-        fact.replace(whole, progress=reached)
+        reached = for_each(fact.spark, logs, lambda table: _last_load(logs[table]))
+        fact.replace(order_fact(logged_lines(order_log, item_log), products), progress=reached)
         return fact.read().select(FACT_KEY, F.lit("inserted").alias("change_type"))
 
     change = F.col("change")
@@ -75,9 +74,10 @@ def refresh_fact(
 
         def new_keys(table: str) -> DataFrame:
             new_rows = _loaded_after(logs[table], applied[table])
-            return scratch.materialize(new_rows.select(KEYS[table]))
+            return scratch.materialize(new_rows.select(KEYS[table], LOADED_AT))
 
         new = for_each(fact.spark, logs, new_keys)
+        reached = {table: _last_load(new[table]) or applied[table] for table in logs}
         items = affected_items(item_log, new["orders"], new["order_items"], scratch)
         lines = order_fact(lines_of(items, order_log), products)
         compared = compare(fact.read(keys_of(items)), lines, FACT_KEY, FACT_COLUMNS)
