@@ -6,31 +6,43 @@ way. Here growth, the weekly pattern and the delivery lag are all part of the ex
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import money_sum, ratio
+from tallyhouse.functions.amounts import money_sum, or_zero, ratio
 from tallyhouse.learning.trend import with_expected_revenue
 from tallyhouse.operators.series import fill_days
 from tallyhouse.warehouse.sales import delivered
 
-# Orders older than this many days are taken to have been delivered if they ever will be.
-_LONGEST_LAG = 30
-
 # Turns a median absolute deviation into a standard deviation.
 _MAD_TO_SIGMA = 1.4826
 
 
-def _delivered_share(orders: DataFrame, as_of: date, age: Column) -> Column:
-    """The share of deliveries that take fewer than ``age`` days, learned from settled orders."""
-    placed_on = F.to_date("created_at")
-    lag = F.datediff(F.to_date("updated_at"), placed_on)
-    settled = delivered(orders).where(
-        (F.datediff(F.lit(as_of), placed_on) > _LONGEST_LAG) & lag.between(0, _LONGEST_LAG)
+def _delivery_curve(orders: DataFrame, as_of: date) -> DataFrame:
+    """For each ``age`` in days, the share of deliveries that are quicker, as ``completeness``.
+
+    Every delivery counts, however slow. Young orders cannot show long lags yet, so each lag's count
+    is set against the orders old enough for it. Those are taken to be at least half of all, or a
+    few misdated orders would outweigh the rest. The windows see one row per number of days.
+    """
+    placed_on, days = F.to_date("created_at"), F.col("days")
+    arrived = delivered(orders).dropna(subset=["created_at", "updated_at"])
+    spans = F.array(F.datediff(F.to_date("updated_at"), placed_on), F.datediff(F.lit(as_of), placed_on))
+    histogram = (
+        arrived.select(F.posexplode(spans))
+        .groupBy(F.greatest("col", F.lit(0)).alias("days"))
+        .agg(F.count_if(F.col("pos") == 0).alias("lags"), F.count_if(F.col("pos") == 1).alias("ages"))
     )
-    shares = [F.avg((lag < days).cast("double")) for days in range(_LONGEST_LAG + 1)]
-    curve = settled.agg(F.array(*shares)).scalar()
-    return F.coalesce(F.get(curve, age), F.lit(1.0))
+    by_days = Window.orderBy(days)
+    shorter = by_days.rowsBetween(Window.unboundedPreceding, -1)
+    longer = by_days.rowsBetween(1, Window.unboundedFollowing)
+    every = by_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    old_enough = F.greatest(F.sum("ages").over(longer), F.sum("ages").over(every) / 2)
+    steps = histogram.withColumn("rate", ratio("lags", old_enough)).select(
+        F.sequence(F.lag(days, default=-1).over(by_days) + 1, days).alias("ages"),
+        ratio(or_zero(F.sum("rate").over(shorter)), F.sum("rate").over(every)).alias("completeness"),
+    )
+    return steps.select(F.explode("ages").alias("age"), "completeness")
 
 
 def unusual_days(
@@ -46,8 +58,12 @@ def unusual_days(
     days = sold.groupBy("category_name", "full_date").agg(
         money_sum("total_amount").alias("revenue"), F.sum(F.pow("total_amount", 2)).alias("squares")
     )
-    share = _delivered_share(orders, as_of, F.datediff(F.lit(as_of), "full_date"))
-    series = fill_days(days, "category_name", until=as_of).withColumn("completeness", share)
+    series = (
+        fill_days(days, "category_name", until=as_of)
+        .withColumns({"age": F.datediff(F.lit(as_of), "full_date"), "weight": F.lit(1.0)})
+        .join(_delivery_curve(orders, as_of), "age", "left")
+        .fillna({"completeness": 1.0})
+    )
     category = Window.partitionBy("category_name")
     miss = F.sqrt("revenue") - F.sqrt("expected")
     by_chance = F.sqrt(ratio(F.sum("squares").over(category), F.sum("revenue").over(category))) / 2

@@ -31,16 +31,23 @@ def daily_category_revenue(sold: DataFrame, products: DataFrame) -> DataFrame:
     return days.agg(money_sum(line_amount()).alias("revenue"))
 
 
-def forecast(daily: DataFrame, start: date, days: int = 28, memory_days: int = 364) -> DataFrame:
+def forecast(daily: DataFrame, start: date, days: int = 28, half_life_days: int = 120) -> DataFrame:
     """Forecast ``days`` from ``start`` for every category that sold before it.
 
-    Only the ``memory_days`` before ``start`` are learned from.
+    All earlier sales are learned from, with a weight that halves every ``half_life_days``. A day
+    without sales counts as 0, unless nothing at all had sold for a week. The shop then wasn't
+    trading, as in the years between a stray early order and its real opening.
     """
-    is_past = F.col("full_date") < start
-    series = (
-        fill_days(daily.where(is_past), "category_id", until=start + timedelta(days - 1))
-        .where(F.col("full_date") >= start - timedelta(memory_days))
-        .withColumns({"revenue": F.when(is_past, F.col("revenue")), "completeness": F.lit(1.0)})
+    day = F.col("full_date")
+    is_past = day < start
+    past = daily.where(is_past)
+    trading_days = past.select(F.explode(F.sequence(day, F.date_add(day, 6))).alias("full_date"))
+    filled = fill_days(past, "category_id", until=start + timedelta(days - 1))
+    observed = filled.where(is_past).join(trading_days, "full_date", "left_semi")
+    ahead = filled.where(~is_past).withColumn("revenue", F.lit(None))
+    age = F.greatest(F.datediff(F.lit(start), day), F.lit(0))
+    series = observed.unionByName(ahead).withColumns(
+        {"completeness": F.lit(1.0), "weight": F.pow(0.5, age / half_life_days)}
     )
     future = with_expected_revenue(series, "category_id").where(~is_past)
     return future.select(*_SERIES_DAY, F.col("expected").alias("forecast_revenue"))

@@ -15,12 +15,17 @@ _GROWTH_SPREAD = 0.001
 # Days less complete than this say too little about their weekday.
 _MIN_COMPLETENESS = 0.5
 
+# A weighted percentile takes whole numbers as weights.
+_WEIGHT_STEPS = 1_000_000
+
 
 def _weekday_factors(series: DataFrame) -> DataFrame:
-    """The median total of each weekday, which sale days and outages hardly move."""
+    """The weighted median total of each weekday, which sale days and outages hardly move."""
     observed = series.where(F.isnotnull("revenue") & (F.col("completeness") >= _MIN_COMPLETENESS))
-    days = observed.groupBy("full_date").agg(F.sum(ratio("revenue", "completeness")).alias("total"))
-    typical = F.coalesce(F.nullif(F.median("total"), F.lit(0.0)), F.avg("total"))
+    days = observed.groupBy("full_date", "weight")
+    days = days.agg(F.sum(ratio("revenue", "completeness")).alias("total"))
+    median = F.percentile("total", 0.5, F.ceil(F.col("weight") * _WEIGHT_STEPS))
+    typical = F.coalesce(F.nullif(median, F.lit(0.0)), F.avg("total"))
     return days.groupBy(F.weekday("full_date").alias("weekday")).agg(
         F.greatest(typical, F.lit(0.0)).alias("factor")
     )
@@ -30,15 +35,16 @@ def with_expected_revenue(series: DataFrame, key: str) -> DataFrame:
     """Add ``expected`` to gapless series of ``full_date``, ``revenue`` and ``completeness``.
 
     ``revenue`` is null on days that are to be predicted only, and ``completeness`` is the share of
-    a day's revenue that can have been seen yet. The weekly pattern is common to all series. Each
-    has its own level and growth, the growth drawn to the common one as far as it is uncertain.
+    a day's revenue that can have been seen yet. Each date counts by its ``weight``, from 0 to 1.
+    The weekly pattern is common to all series. Each has its own level and growth, the growth drawn
+    to the common one as far as it is uncertain.
     """
     series = materialize(series)
     own = Window.partitionBy(key)
     revenue, exposure = F.col("revenue").cast("double"), F.col("exposure")
 
     def total(value: Column) -> Column:
-        return F.sum(F.when(revenue.isNotNull(), value)).over(own)
+        return F.sum(F.when(revenue.isNotNull(), value * F.col("weight"))).over(own)
 
     level, offset = F.col("level"), F.col("offset")
     spread = total(exposure * offset**2)

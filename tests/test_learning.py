@@ -10,6 +10,7 @@ import pytest
 
 from tallyhouse.definitions import definition
 from tallyhouse.learning import queries, recommendations
+from tallyhouse.learning.forecast import forecast
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse.queries import shop_sales
 from tests.support import (
@@ -88,6 +89,19 @@ def test_the_forecast_beats_repeating_last_week(spark, large):
     assert sum(predicted.values()) == pytest.approx(sum(actual[key] for key in predicted), rel=0.25)
 
 
+def test_the_forecast_learns_from_old_history_but_not_from_the_years_before_opening(spark):
+    def total(revenues):
+        rows = [(1, day(number).date(), revenue) for number, revenue in revenues.items()]
+        daily = frame(spark, "category_id long, full_date date, revenue double", rows)
+        return sum(value for *_, value in rows_of(forecast(daily, day(601).date())))
+
+    steady = dict.fromkeys(range(1, 601), 100.0)
+    assert total(steady) == pytest.approx(2800)
+    assert total(steady | dict.fromkeys(range(1, 200), 1000.0)) != pytest.approx(2800, rel=0.05)
+    young = dict.fromkeys(range(500, 601), 100.0)
+    assert total(young | {-400: 5.0}) == pytest.approx(2800, rel=0.05)
+
+
 @pytest.mark.parametrize("size", ["small", "medium", "large"])
 def test_segments_are_tight(spark, request, size):
     folder = request.getfixturevalue(size)
@@ -205,13 +219,14 @@ def test_what_is_held_out_has_no_effect(spark, awkward, tmp_path, model, altered
     assert_rows(model(spark, altered), predictions)
 
 
-def test_planted_days_are_flagged_but_weekends_growth_and_undelivered_days_are_not(spark, tmp_path):
+@pytest.mark.parametrize("lags", [(1, 6), (42, 47)])
+def test_planted_days_are_flagged_but_not_weekends_growth_or_late_deliveries(spark, tmp_path, lags):
     random, today, planted = Random(4), 150, {60: 3.0, 101: 0.1}
     orders, items = [], []
     for number in range(1, today + 1):
         usual = (30 + number / 3) * (2 if day(number).weekday() >= 5 else 1)
         for _ in range(int(usual * planted.get(number, random.uniform(0.9, 1.1)))):
-            arrives = number + random.randint(1, 6)
+            arrives = number + random.randint(*lags)
             status = "delivered" if arrives < today else "shipped"
             times = {"created_at": day(number), "updated_at": day(min(arrives, today))}
             orders.append(order(len(orders), day(today), status, **times))
