@@ -14,6 +14,12 @@ from tallyhouse.functions.cells import typed_cell
 
 # A quote within a quoted cell is doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"'}
+_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+# Spark's parser fails on a line with more cells than this.
+_MOST_CELLS = 20_480
+
+# Makes Spark's CSV reader skip the header and hand over whole lines, which only a line feed ends.
+_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\uffff\ufffe\uffff", "quote": ""}
 
 LINES_PER_PIECE = 2_000_000
 _PIECE = "piece"
@@ -27,12 +33,18 @@ def _typed_columns(schema: StructType) -> list[Column]:
     return [typed_cell(F.col(field.name), field.dataType).alias(field.name) for field in schema]
 
 
+def _cells(schema: StructType) -> Column:
+    """A column of text for each declared cell of ``line``."""
+    declared = F.regexp_extract("line", rf"\A{_CELL}(?:,{_CELL}){{0,{len(schema) - 1}}}", 0)
+    line = F.when(F.octet_length("line") < _MOST_CELLS, F.col("line")).otherwise(declared)
+    # Behind a generator each line is parsed once, not again for every filter on one of its cells.
+    return F.inline(F.array(F.from_csv(line, _text_columns(schema), _DIALECT)))
+
+
 def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The records among raw lines, each with its place, its line and its cells as text."""
     records = lines.where((F.col("line_no") != 1) & (F.trim("line") != ""))
-    cells = F.from_csv("line", _text_columns(schema), _DIALECT)
-    # Behind a generator each line is parsed once, not again for every filter on one of its cells.
-    return records.select("file_name", "line_no", "line", F.inline(F.array(cells)))
+    return records.select("file_name", "line_no", "line", _cells(schema))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -48,12 +60,13 @@ def read_files(
 
     ``reader`` is ``spark.read``, or ``spark.readStream`` to watch the folder.
     """
-    cells = reader.schema(_text_columns(schema)).options(header=True, **_DIALECT).csv(path)
-    if _PIECE in cells.columns:
+    lines = reader.schema("line string").options(**_WHOLE_LINES).csv(path)
+    if _PIECE in lines.columns:
         file_name = F.regexp_replace(_PIECE, r"\.part-?\d+\z", "")
     else:
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return cells.select(file_name.alias("file_name"), *_typed_columns(schema))
+    lines = lines.select(file_name.alias("file_name"), F.rtrim("line", F.lit("\r")).alias("line"))
+    return lines.select("file_name", _cells(schema)).select("file_name", *_typed_columns(schema))
 
 
 def write_files(
