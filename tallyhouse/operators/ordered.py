@@ -18,6 +18,21 @@ _SLICE = "_slice"
 _GROUP = "_group"
 
 
+@dataclass(frozen=True)
+class _Addition:
+    """A column to add, and the value that earlier slices ``combine`` for it as ``_before_<name>``.
+
+    A rank also gets ``_tail_<name>``: the last value in those slices, and how many rows have it.
+    """
+
+    name: str
+    result: Column
+    combine: Callable[[Column | str], Column]
+    value: Column | str
+    within: tuple[str, ...] = ()
+    ranked_by: str | None = None
+
+
 @dataclass(frozen=True)
 class SlicedOrder:
     """Rows in order within their groups. Each method adds a column; ``rows`` gives the result."""
@@ -25,8 +40,8 @@ class SlicedOrder:
     row_count: int
     _is_cut: bool
     _slices: DataFrame
-    _extended: DataFrame
     _window: WindowSpec
+    _additions: tuple[_Addition, ...] = ()
 
     @classmethod
     def of(
@@ -38,64 +53,77 @@ class SlicedOrder:
         is_cut, seen = F.min(_SLICE) < F.max(_SLICE), Observation()
         slices = materialize(ranges.observe(seen, F.count("*").alias("rows"), is_cut.alias("cut")))
         window = Window.partitionBy(_SLICE, _GROUP).orderBy(*order_by)
-        return cls(seen.get["rows"], bool(seen.get["cut"]), slices, slices, window)
+        return cls(seen.get["rows"], bool(seen.get["cut"]), slices, window)
 
     def running_sum(self, name: str, value: Column | str) -> "SlicedOrder":
         """The sum of a non-null ``value`` over the group's rows up to and including this one."""
         so_far = F.sum(value).over(self._window.rowsBetween(Window.unboundedPreceding, 0))
-        rows = self._carry(self._extended, "_before", F.sum, value)
-        return self._add(rows, name, so_far + or_zero("_before"))
+        return self._add(_Addition(name, so_far + or_zero(f"_before_{name}"), F.sum, value))
 
     def rank(self, name: str, by: str, within: Sequence[str] = ()) -> "SlicedOrder":
         """1 plus the rows with a greater ``by`` in the group, or in its part set by ``within``.
 
         The rows must have been ordered by that column first, descending.
         """
-        rows = self._carry(self._extended, "_before", F.sum, F.lit(1), within)
-        rows = self._carry(rows, "_tied_before", F.sum, F.lit(1), within, [by])
         in_slice = F.rank().over(Window.partitionBy(_SLICE, _GROUP, *within).orderBy(F.desc(by)))
-        ahead_earlier = or_zero("_before") - or_zero("_tied_before")
-        return self._add(rows, name, in_slice.cast("long") + ahead_earlier)
+        rank = in_slice.cast("long") + or_zero(f"_before_{name}")
+        if self._is_cut:
+            tail = F.col(f"_tail_{name}")
+            rank -= or_zero(F.when(tail["value"].eqNullSafe(F.col(by)), tail["rows"]))
+        return self._add(_Addition(name, rank, F.sum, F.lit(1), tuple(within), by))
 
     def previous(self, name: str, value: Column | str) -> "SlicedOrder":
         """The preceding row's ``value``, which must be non-null and ascend with the order."""
-        rows = self._carry(self._extended, "_before", F.max, value)
-        return self._add(rows, name, F.coalesce(F.lag(value).over(self._window), "_before"))
+        preceding = F.coalesce(F.lag(value).over(self._window), f"_before_{name}")
+        return self._add(_Addition(name, preceding, F.max, value))
 
     def rows(self) -> DataFrame:
-        """The rows with all added columns."""
-        return self._extended.drop(_SLICE, _GROUP)
+        """The rows with all added columns. Those over the same groups share one join."""
+        rows = self._slices
+        for within in dict.fromkeys(addition.within for addition in self._additions):
+            alike = [addition for addition in self._additions if addition.within == within]
+            if not self._is_cut:
+                rows = rows.withColumns({f"_before_{a.name}": F.lit(None) for a in alike})
+                continue
+            # Wrapped in a struct, a null joins like any other value.
+            run = F.struct(_GROUP, *within).alias("_run")
+            offsets = _offsets(self._slices.select("*", run), alike)
+            # Without parts, only one run of sorted rows continues into a slice: a row per slice.
+            offsets = offsets if within else F.broadcast(offsets)
+            rows = rows.select("*", run).join(offsets, [_SLICE, "_run"], "left").drop("_run")
+        added = (addition.result.alias(addition.name) for addition in self._additions)
+        return rows.select(*self.source().columns, *added)
 
     def source(self) -> DataFrame:
         """The stored input rows, for totals that should not compute them again."""
         return self._slices.drop(_SLICE, _GROUP)
 
-    def _carry(
-        self,
-        rows: DataFrame,
-        name: str,
-        combine: Callable[[Column | str], Column],
-        value: Column | str,
-        within: Sequence[str] = (),
-        tied_on: Sequence[str] = (),
-    ) -> DataFrame:
-        """Attach ``value`` as combined over the like rows of all earlier slices, or null."""
-        if not self._is_cut:
-            return rows.withColumn(name, F.lit(None))
-        # Wrapped in a struct, a null joins like any other value.
-        run = F.struct(_GROUP, *within, *tied_on).alias("_run")
-        earlier = Window.partitionBy("_run").orderBy(_SLICE)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            self._slices.groupBy(_SLICE, run)
-            .agg(combine(value).alias(name))
-            .withColumn(name, combine(name).over(earlier))
-            .where(F.col(name).isNotNull())
+    def _add(self, addition: _Addition) -> "SlicedOrder":
+        return replace(self, _additions=(*self._additions, addition))
+
+
+def _offsets(slices: DataFrame, additions: Sequence[_Addition]) -> DataFrame:
+    """For each slice that continues a ``_run``, what the additions need from the slices before."""
+    in_turn = Window.partitionBy("_run").orderBy(_SLICE)
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    parts = [a.combine(a.value).alias(f"_part_{a.name}") for a in additions]
+    carried = {f"_before_{a.name}": a.combine(f"_part_{a.name}").over(earlier) for a in additions}
+
+    if ranks := [addition for addition in additions if addition.ranked_by]:
+        by_value = slices.repartition(_SLICE).groupBy(_SLICE, "_run", ranks[0].ranked_by)
+        last = F.min(F.struct(F.col(ranks[0].ranked_by).alias("value"), "_rows")).alias("_last")
+        totals = (a.combine(f"_part_{a.name}").alias(f"_part_{a.name}") for a in additions)
+        same_value = Window.partitionBy("_run", "_last.value").orderBy(_SLICE)
+        summaries = (
+            by_value.agg(F.count("*").alias("_rows"), *parts)
+            .groupBy(_SLICE, "_run")
+            .agg(last, *totals)
+            .repartition("_run")
+            .withColumn("_tied", F.sum("_last._rows").over(same_value))
         )
-        if not within:
-            # Only one run of sorted rows can continue into a slice: fewer rows than slices.
-            carried = F.broadcast(carried)
-        return rows.select("*", run).join(carried, [_SLICE, "_run"], "left").drop("_run")
-
-    def _add(self, rows: DataFrame, name: str, value: Column) -> "SlicedOrder":
-        return replace(self, _extended=rows.select(*self._extended.columns, value.alias(name)))
+        tail = F.lag(F.struct("_last.value", F.col("_tied").alias("rows"))).over(in_turn)
+        carried |= {f"_tail_{rank.name}": tail for rank in ranks}
+    else:
+        summaries = slices.groupBy(_SLICE, "_run").agg(*parts)
+    continuing = summaries.withColumns(carried | {"_after": F.lag(_SLICE).over(in_turn)})
+    return continuing.where(F.isnotnull("_after")).select(_SLICE, "_run", *carried)
