@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import baskets, catalogue, customers, orders, revenue, sketches
+from tallyhouse.analytics import baskets, catalogue, customers, orders, revenue, shipping, sketches
 from tallyhouse.defaults import CUTOFF, TODAY
 from tallyhouse.functions.amounts import money_sum
 from tallyhouse.operators.joins import having_key, union_all
@@ -12,6 +12,7 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.warehouse import sales
 from tallyhouse.warehouse.calendar import Calendar
+from tallyhouse.warehouse.marts import order_fact
 from tallyhouse.warehouse.queries import fact_lines, named_products, shop_sales
 from tallyhouse.warehouse.staging import current_items, current_orders
 
@@ -27,6 +28,12 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.scratch(spark).publish("order_totals", values)
 
 
+def allocate_shipping_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact line with its share of the order's shipping fee, exact to the cent."""
+    data = Dataset(spark, folder)
+    return shipping.allocate_fees(order_fact(fact_lines(data), data.shop("products")))
+
+
 def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """The status periods of every order, to look it up as the warehouse knew it at any time."""
     periods = orders.status_periods(Dataset(spark, folder).raw("orders"))

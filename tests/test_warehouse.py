@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.analytics.queries import allocate_shipping_fees
 from tallyhouse.definitions import definition
 from tallyhouse.quality import suite
 from tallyhouse.quality.anomalies import RevenueMonitor
@@ -15,7 +16,18 @@ from tallyhouse.warehouse.calendar import Calendar
 from tallyhouse.warehouse.marts import star_schema
 from tallyhouse.warehouse.reports import REPORTS
 from tallyhouse.warehouse.staging import clean_views
-from tests.support import assert_matches_sql, day, frame, item, order, product, rows_of, sql, staged
+from tests.support import (
+    assert_matches_sql,
+    day,
+    frame,
+    item,
+    order,
+    product,
+    rows_of,
+    sql,
+    staged,
+    write_dataset,
+)
 
 LOAD = day(400)
 
@@ -138,3 +150,17 @@ def test_an_order_beyond_the_calendar_stays_in_the_fact_and_fails_an_assertion(b
 def test_revenue_monitor(build, amounts, expected):
     found = RevenueMonitor().check(build(*sales_on(amounts))["fact_orders"], date(2024, 1, 10))
     assert rows_of(found.drop("full_date")) == expected
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_shipping_fees_are_shared_to_the_cent(spark, tmp_path):
+    fees = {1: Decimal("1.00"), 2: Decimal("-0.05"), 3: None, 4: Decimal("99999999.99")}
+    lines = [(1, 1, 5)] * 3 + [(2, 1, 1), (2, 1, 2), (3, 1, 1), (4, 1, "0.01")]
+    lines += [(4, 2**31 - 1, "9999999999.99")] * 2
+    folder = write_dataset(
+        tmp_path,
+        raw_orders=[order(n, day(1), shipping_fee=fee) for n, fee in fees.items()],
+        raw_order_items=[item(n, of, day(1), 1, *rest) for n, (of, *rest) in enumerate(lines)],
+    )
+    shares = [str(row[-1]) for row in rows_of(allocate_shipping_fees(spark, folder))]
+    assert shares == "0.34 0.33 0.33 -0.02 -0.03 0.00 0.00 50000000.00 49999999.99".split()
