@@ -4,6 +4,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date, datetime
 from inspect import getdoc, signature
 
@@ -15,19 +16,21 @@ from tallyhouse.ingest.load import DatabaseStaging
 from tallyhouse.ingest.validation import MissingColumnsError
 from tallyhouse.maintenance.compaction import compact_log
 from tallyhouse.maintenance.fact_refresh import refresh_fact
-from tallyhouse.plans.backfill import backfill
+from tallyhouse.maintenance.repair import repair_drift
+from tallyhouse.plans.backfill import backfill_new_records
+from tallyhouse.plans.catalog import Catalog
 from tallyhouse.plans.ingest import ingest
 from tallyhouse.plans.monitor import monitor, require_sound
 from tallyhouse.plans.nightly import refresh
-from tallyhouse.plans.run import Run
+from tallyhouse.plans.run import QualityError, Run, name_for
 from tallyhouse.plans.transform import (
     LAYERS,
-    QualityError,
     all_tables,
+    export_models,
     layer_counts,
     publish_verdicts,
     require_passed,
-    transform,
+    transform_staging,
 )
 from tallyhouse.quality.anomalies import DEFAULT_MONITOR, RevenueMonitor
 from tallyhouse.quality.suite import ASSERTIONS
@@ -48,57 +51,79 @@ log = logging.getLogger(__name__)
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
 
 
-def _database(spark: SparkSession, url: str, role: str) -> Database:
+def _database(spark: SparkSession, args: Namespace, role: str) -> Database | None:
     """Credentials come from the environment, which keeps them out of process lists."""
-    names = {key: f"TALLYHOUSE_{role}_{key.upper()}" for key in ("user", "password")}
-    return Database(spark, url, {k: os.environ[v] for k, v in names.items() if v in os.environ})
+    if not (url := getattr(args, role)):
+        return None
+    names = {key: f"TALLYHOUSE_{role}_{key}".upper() for key in ("user", "password")}
+    credentials = {key: os.environ[name] for key, name in names.items() if name in os.environ}
+    return Database(spark, url, credentials, args.connections)
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
     if args.source.startswith("jdbc:"):
-        return _database(spark, args.source, "SOURCE")
+        return _database(spark, args, "source")
     return Dataset(spark, args.source)
 
 
 def _staging(spark: SparkSession, args: Namespace) -> DatabaseStaging | None:
-    return DatabaseStaging(_database(spark, args.staging, "STAGING")) if args.staging else None
+    return DatabaseStaging(_database(spark, args, "staging")) if args.staging else None
 
 
-def _night(spark: SparkSession, args: Namespace) -> tuple[Run, date]:
-    """The same command on the same day resumes the same run."""
+def _run(spark: SparkSession, args: Namespace, job: str) -> AbstractContextManager[Run]:
+    """The run that ``--run`` names; else the job's unfinished run, if any; else a new one."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return nullcontext(Run(warehouse, args.run)) if args.run else Run.next_of(warehouse, job)
+
+
+def _night(args: Namespace, command: str, *inputs: object) -> tuple[str, date]:
+    """A job's name and its cut-off. Only the same command on the same day is the same job."""
     cutoff = choose_cutoff(args.full_load, args.since, args.run_date)
-    inputs = (cutoff, args.source, args.staging)
-    name = args.run or Run.name_for(f"night-{args.run_date or utc_now().date()}", *inputs)
-    return Run(Warehouse(spark, args.warehouse), name), cutoff
+    purpose = f"{command}-{args.run_date or utc_now().date()}"
+    return name_for(purpose, cutoff, args.source, args.staging, *inputs), cutoff
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Extract from the shop, validate and load staging."""
-    run, cutoff = _night(spark, args)
-    print(*ingest(run, _source(spark, args), cutoff, staging=_staging(spark, args)), sep="\n")
+    job, cutoff = _night(args, "ingest")
+    with _run(spark, args, job) as run:
+        print(*ingest(run, _source(spark, args), cutoff, staging=_staging(spark, args)), sep="\n")
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Ingest, transform, assert and monitor."""
-    run, cutoff = _night(spark, args)
-    refresh(run, _source(spark, args), cutoff, calendar=Calendar(args.first_day, args.last_day))
+    calendar = Calendar(args.first_day, args.last_day)
+    staging, target = _staging(spark, args), _database(spark, args, "target")
+    job, cutoff = _night(args, "night", calendar, args.target)
+    with _run(spark, args, job) as run:
+        refresh(run, _source(spark, args), cutoff, utc_now(), calendar, staging, target)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Append the CSV history to staging."""
-    name = args.run or Run.name_for("backfill", args.input, args.staging)
-    run = Run(Warehouse(spark, args.warehouse), name)
-    print(*backfill(run, args.input, utc_now(), _staging(spark, args)), sep="\n")
+    """Append the records of the CSV history that aren't loaded yet to staging."""
+    warehouse, job = Warehouse(spark, args.warehouse), name_for("backfill", args.staging)
+    loads = backfill_new_records(warehouse, job, args.input, utc_now(), _staging(spark, args))
+    print(*loads, sep="\n")
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the views, the star schema and the reports, and run the assertions."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, layers = Warehouse(spark, args.warehouse), args.layer or LAYERS
     state = [warehouse.staging(table).version() for table in STAGING_SCHEMAS]
     calendar = Calendar(args.first_day, args.last_day)
-    resumable = None if args.layer else Run.name_for("transform", state, calendar)
-    run = Run(warehouse, args.run or resumable)
-    transform(run, warehouse.staged(), args.layer or LAYERS, calendar)
+    staging, target = _staging(spark, args), _database(spark, args, "target")
+    job = name_for("transform", state, layers, calendar, args.staging, args.target)
+    with _run(spark, args, job) as run:
+        transform_staging(run, staging, layers, calendar, target)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Name the models in a Spark catalog, or copy marts and reports to a --target database."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.target:
+        export_models(warehouse, _database(spark, args, "target"))
+    else:
+        Catalog(args.catalog, args.view_schema, args.table_schema).publish(warehouse)
 
 
 def _assert(spark: SparkSession, args: Namespace) -> None:
@@ -124,9 +149,14 @@ def _counts(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
     """Apply new loads to the fact table without rebuilding it."""
-    warehouse = Warehouse(spark, args.warehouse)
-    inputs = (warehouse.staging(table).read() for table in ("orders", "order_items", "products"))
-    refresh_fact(warehouse.table("fact_orders"), *inputs).groupBy("change_type").count().show()
+    refresh_fact(Warehouse(spark, args.warehouse)).groupBy("change_type").count().show()
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Apply the deletes and edits that extracts missed to the logs and the fact."""
+    with _run(spark, args, name_for(f"repair-{utc_now().date()}", args.source)) as run:
+        repairs, _ = repair_drift(run, _source(spark, args), utc_now())
+    print(*repairs, sep="\n")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -182,12 +212,17 @@ def _parser() -> ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     options = {
         "--warehouse": {"required": True, "help": "the warehouse's folder"},
-        "--run": {"help": "a run to resume, or a new name to start afresh"},
+        "--run": {"help": "a name under which no finished stage is ever done again"},
         "--source": {"required": True, "help": "a JDBC URL or a dataset folder"},
         "--full-load": {"action": "store_true", "help": "extract all orders"},
         "--since": day | {"help": "the cut-off; by default the run date"},
         "--run-date": day | {"help": "the day that the run is for; by default yesterday"},
         "--staging": {"help": "a JDBC URL to stage in, instead of the warehouse"},
+        "--target": {"help": "a JDBC URL to copy marts and reports to"},
+        "--connections": {"type": int, "default": Database.connections, "help": "per table"},
+        "--catalog": {"default": Catalog.name},
+        "--view-schema": {"default": Catalog.view_schema},
+        "--table-schema": {"default": Catalog.table_schema},
         "--input": {"required": True, "help": "holds users.csv, orders.csv and order_items.csv"},
         "--layer": {"action": "append", "choices": LAYERS, "help": "by default all"},
         "--first-day": day | {"default": DEFAULT_CALENDAR.first, "help": "of the calendar"},
@@ -206,16 +241,21 @@ def _parser() -> ArgumentParser:
         "statement": {},
         "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of %(choices)s"},
     }
-    extracting = "--warehouse --run --source --full-load --since --run-date"
+    staging = "--warehouse --staging --connections"
+    extracting = "--source --full-load --since --run-date"
+    building = "--first-day --last-day --target"
+    naming = "--catalog --view-schema --table-schema"
     commands = {
-        "nightly": (_nightly, f"{extracting} --first-day --last-day"),
-        "ingest": (_ingest, f"{extracting} --staging"),
-        "backfill": (_backfill, "--warehouse --run --input --staging"),
-        "transform": (_transform, "--warehouse --run --layer --first-day --last-day"),
+        "nightly": (_nightly, f"{staging} --run {extracting} {building}"),
+        "ingest": (_ingest, f"{staging} --run {extracting}"),
+        "backfill": (_backfill, f"{staging} --input"),
+        "transform": (_transform, f"{staging} --run --layer {building}"),
+        "publish": (_publish, f"--warehouse {naming} --target --connections"),
         "assert": (_assert, "--warehouse"),
         "monitor": (_monitor, "--warehouse --as-of --lookback-days --threshold"),
         "counts": (_counts, "--warehouse"),
         "refresh-fact": (_refresh_fact, "--warehouse"),
+        "repair": (_repair, "--warehouse --run --source --connections"),
         "compact": (_compact, "--warehouse --horizon"),
         "superseded": (_superseded, "table --warehouse"),
         "stream": (_stream, "stream --warehouse --inbox --every"),
@@ -226,7 +266,7 @@ def _parser() -> ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, taken) in commands.items():
         command = choices.add_parser(name, help=getdoc(handler), description=getdoc(handler))
-        command.set_defaults(handler=handler, staging=None)
+        command.set_defaults(handler=handler)
         for option in taken.split():
             command.add_argument(option, **options[option])
     return parser

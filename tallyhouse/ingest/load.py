@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
-from tallyhouse.schemas import LOADED_AT, LOG_TABLES, SOURCE_SCHEMAS
+from tallyhouse.schemas import LOADED_AT, LOG_TABLES, SOURCE_SCHEMAS, STAGING_SCHEMAS
+from tallyhouse.session import for_each
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.scratch import materialize_counted
+from tallyhouse.sources.scratch import materialize, materialize_counted, summary_frame
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +30,14 @@ class StagingArea(Protocol):
 
     def staging(self, table: str) -> StagingTable: ...
 
+    def create_staging(self) -> None: ...
+
+    def staged(self) -> dict[str, DataFrame]: ...
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A staging table in a SQL database.
+    """A table of the warehouse in a SQL database.
 
     JDBC commits task by task, so batch names cannot be honoured and a retry may repeat rows; the
     clean views absorb repeats in the logs. Rows are computed in the shared folder first, or the
@@ -42,6 +47,10 @@ class DatabaseTable:
     database: Database
     name: str
 
+    def read(self) -> DataFrame:
+        """A copy in the shared folder: the database is asked once, and compares none of the text."""
+        return materialize(self.database.read(self.name))
+
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         ready, count = materialize_counted(rows)
         self.database.append(self.name, ready)
@@ -63,6 +72,16 @@ class DatabaseStaging:
     def staging(self, table: str) -> DatabaseTable:
         return DatabaseTable(self.database, self.prefix + table)
 
+    def create_staging(self) -> None:
+        """Create those staging tables that don't exist yet."""
+        for table, schema in STAGING_SCHEMAS.items():
+            no_rows = summary_frame(self.database.spark, [], schema.toDDL())
+            self.database.append(self.prefix + table, no_rows)
+
+    def staged(self) -> dict[str, DataFrame]:
+        """The six staging tables, by the name of their shop table."""
+        return for_each(self.database.spark, STAGING_SCHEMAS, lambda t: self.staging(t).read())
+
 
 def stamp(table: str, rows: DataFrame, loaded_at: datetime) -> DataFrame:
     """A batch in its staged form: declared columns, NaN as null, and one load time throughout."""

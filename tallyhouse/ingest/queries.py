@@ -34,7 +34,7 @@ def extract_changed_order_items(
 ) -> DataFrame:
     """All lines of the orders created or updated since the cut-off."""
     data = Dataset(spark, folder)
-    items = items_of(data, _extracted_orders(data, cutoff))
+    items = items_of(data, _extracted_orders(data, cutoff), cutoff)
     return Warehouse.scratch(spark).publish("order_items", items)
 
 

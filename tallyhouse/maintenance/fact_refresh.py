@@ -1,22 +1,25 @@
 """Applying new loads to a stored fact table.
 
-The logs are scanned for the keys that the new rows touch, but only the versions of those keys are
-resolved and joined, and only lines that really changed are written.
+The fact remembers which writes of the two logs it holds, so no load is missed whatever its stamp.
+Only the parts of the logs around the keys that newer writes touch are read, only the versions of
+those keys are resolved and joined, and only lines that really changed are written.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import moment
 from tallyhouse.operators.joins import key_filter
 from tallyhouse.operators.versions import compare
-from tallyhouse.schemas import KEYS, LOADED_AT
-from tallyhouse.session import for_each
+from tallyhouse.schemas import LOG_TABLES
 from tallyhouse.sources.scratch import Scratch, materialize
-from tallyhouse.sources.tables import StoredTable
-from tallyhouse.warehouse.marts import FACT_COLUMNS, logged_lines, order_fact, order_lines
+from tallyhouse.sources.tables import Warehouse
+from tallyhouse.warehouse.marts import (
+    FACT_COLUMNS,
+    in_date_order,
+    logged_lines,
+    order_fact,
+    order_lines,
+)
 from tallyhouse.warehouse.staging import current_items, current_orders
 
 FACT_KEY = "order_item_key"
@@ -44,44 +47,40 @@ def keys_of(items: DataFrame) -> DataFrame:
     return items.select(F.col("item_id").alias(FACT_KEY))
 
 
-def _last_load(log: DataFrame) -> str | None:
-    (latest,) = log.agg(F.max(LOADED_AT)).first()
-    return latest and latest.isoformat()
-
-
-def _loaded_after(log: DataFrame, mark: str | None) -> DataFrame:
-    return log.where(F.col(LOADED_AT) > moment(datetime.fromisoformat(mark))) if mark else log
-
-
-def refresh_fact(
-    fact: StoredTable, order_log: DataFrame, item_log: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Apply the loads that are newer than those already applied; at first, build the table.
+def refresh_fact(warehouse: Warehouse) -> DataFrame:
+    """Apply the staged loads that ``fact_orders`` doesn't hold yet; at first, build the table.
 
     How far each log has been applied is stored in the same step as the lines, so a stop neither
-    loses nor doubles any. Returns ``order_item_key`` and ``change_type`` (inserted, updated or
-    deleted) of the lines that changed. A change of a product's seller needs a full rebuild.
+    loses nor doubles any. If a log was rewritten meanwhile, by a compaction or a repair, all lines
+    are compared. Otherwise a change of a product's seller reaches only the lines that are touched.
+
+    Returns ``order_item_key``, ``change_type`` (inserted, updated or deleted) and the rows ``old``
+    and ``new`` of the lines that changed.
     """
-    logs = {"orders": order_log, "order_items": item_log}
-    applied = fact.progress()
-    if applied is None:
-        reached = for_each(fact.spark, logs, lambda table: _last_load(logs[table]))
-        fact.replace(order_fact(logged_lines(order_log, item_log), products), progress=reached)
-        return fact.read().select(FACT_KEY, F.lit("inserted").alias("change_type"))
-
-    change = F.col("change")
+    fact, reached = warehouse.table("fact_orders"), warehouse.log_versions()
+    order_log, item_log, products = (
+        warehouse.staging(table).read() for table in (*LOG_TABLES, "products")
+    )
+    rebuilt = order_fact(logged_lines(order_log, item_log), products)
+    if not fact.version():
+        fact.replace(in_date_order(rebuilt), progress=reached)
+        return _changes(fact.read().limit(0), fact.read())
+
+    applied = fact.progress() or {}
+    new = [warehouse.staging(table).appended_since(applied.get(table, 0)) for table in LOG_TABLES]
     with Scratch(fact.spark) as scratch:
-
-        def new_keys(table: str) -> DataFrame:
-            new_rows = _loaded_after(logs[table], applied[table])
-            return scratch.materialize(new_rows.select(KEYS[table], LOADED_AT))
-
-        new = for_each(fact.spark, logs, new_keys)
-        reached = {table: _last_load(new[table]) or applied[table] for table in logs}
-        items = affected_items(item_log, new["orders"], new["order_items"], scratch)
-        lines = order_fact(lines_of(items, order_log), products)
-        compared = compare(fact.read(keys_of(items)), lines, FACT_KEY, FACT_COLUMNS)
-        changes = materialize(compared.where(change != "unchanged").select(FACT_KEY, "new", change))
-    kept = changes.where(change != "deleted").select("new.*")
-    fact.upsert(kept, [FACT_KEY], removed=changes.where(change == "deleted"), progress=reached)
-    return changes.select(FACT_KEY, change.alias("change_type"))
+        if applied and all(rows is not None for rows in new):
+            items = affected_items(item_log, *new, scratch)
+            lines = order_fact(lines_of(items, order_log), products)
+            changes = materialize(_changes(fact.read(keys_of(items)), lines))
+        else:
+            changes = materialize(_changes(fact.read(), rebuilt))
+    is_gone = F.col("change_type") == "deleted"
+    kept = changes.where(~is_gone).select("new.*")
+    fact.upsert(kept, [FACT_KEY], removed=changes.where(is_gone), progress=reached)
+    return changes
+
+
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    changed = compare(old, new, FACT_KEY, FACT_COLUMNS).where("change != 'unchanged'")
+    return changed.select(FACT_KEY, F.col("change").alias("change_type"), "old", "new")

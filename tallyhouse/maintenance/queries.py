@@ -2,17 +2,20 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import CUTOFF, LOAD_TIME
 from tallyhouse.functions.dates import moment
+from tallyhouse.ingest.load import load_table
 from tallyhouse.maintenance.compaction import compact_log
 from tallyhouse.maintenance.fact_refresh import FACT_KEY, refresh_fact
 from tallyhouse.maintenance.merge import merge_orders
+from tallyhouse.maintenance.repair import repair_drift
 from tallyhouse.maintenance.user_history import first_versions, with_snapshot
 from tallyhouse.plans.run import Run
-from tallyhouse.schemas import LOADED_AT
+from tallyhouse.schemas import LOADED_AT, LOG_TABLES
+from tallyhouse.session import for_each
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.warehouse.staging import current_items, current_orders
@@ -33,13 +36,35 @@ def incremental_fact_refresh(
     spark: SparkSession, folder: str, first_built_on: date = date(2025, 1, 18)
 ) -> DataFrame:
     """The fact as built on one day and then refreshed, with what the refresh did to each line."""
-    data = Dataset(spark, folder)
-    orders, items, products = data.raw("orders"), data.raw("order_items"), data.shop("products")
-    fact = Warehouse.scratch(spark).table("fact_orders")
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    load_table(warehouse, "products", data.shop("products"), LOAD_TIME)
+
+    def load_and_refresh(is_due: Column) -> DataFrame:
+        for_each(spark, LOG_TABLES, lambda t: warehouse.staging(t).append(data.raw(t).where(is_due)))
+        return refresh_fact(warehouse).select(FACT_KEY, "change_type")
+
     by_then = F.col(LOADED_AT) < moment(first_built_on)
-    refresh_fact(fact, orders.where(by_then), items.where(by_then), products)
-    changes = refresh_fact(fact, orders, items, products)
-    return fact.read().join(changes, FACT_KEY, "left").fillna({"change_type": "unchanged"})
+    load_and_refresh(by_then)
+    changes = load_and_refresh(~by_then)
+    fact = warehouse.read("fact_orders")
+    return fact.join(changes, FACT_KEY, "left").fillna({"change_type": "unchanged"})
+
+
+def repair_warehouse_drift(
+    spark: SparkSession, folder: str, loaded_at: datetime = LOAD_TIME
+) -> DataFrame:
+    """The fact lines that change when copies of both logs are brought in line with the shop."""
+    data = Dataset(spark, folder)
+    warehouse = data.working_copy(*LOG_TABLES)
+    load_table(warehouse, "products", data.shop("products"), loaded_at)
+    refresh_fact(warehouse)
+    _, changes = repair_drift(Run(warehouse), data, loaded_at)
+    return changes.select(
+        FACT_KEY,
+        "change_type",
+        *(F.col(f"{side}.status").alias(f"{side}_status") for side in ("old", "new")),
+        *(F.col(f"{side}.total_amount").alias(f"{side}_amount") for side in ("old", "new")),
+    )
 
 
 def compact_item_log(

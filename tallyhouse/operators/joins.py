@@ -12,11 +12,14 @@ import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # At most about 2**20 keys, 8 MB of them, are ever broadcast to filter a table.
 _FILTER_BITS = 20
+_PUSHED_RANGES = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
@@ -37,24 +40,38 @@ def lacking_key(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return lookup(rows, others.select(*key).distinct(), *key, how="left_anti")
 
 
+def _covering_ranges(values: np.ndarray) -> list[tuple[int, int]]:
+    """A few ranges that hold all the sorted values and leave out the widest gaps between them."""
+    gaps = np.diff(values).view(np.uint64)
+    widest = np.argsort(gaps)[1 - _PUSHED_RANGES :]
+    runs = np.split(values, np.sort(widest[gaps[widest] > 1]) + 1)
+    return [(int(run[0]), int(run[-1])) for run in runs if len(run)]
+
+
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """``having_key`` for picking a few rows out of huge tables without shuffling the rest.
+    """``having_key`` for picking a few rows out of huge tables without reading most of the rest.
 
-    ``keys`` is one stored integer column, and is measured at once. Its range reaches the scan.
-    Few keys are broadcast; of many, only the blocks of that range which hold any, and just the
-    rows in those blocks go on to the exact join.
+    ``keys`` is one integer column, and is measured at once. The ranges in which keys cluster reach
+    the scan, so files sorted by the key skip the pages in between. Few keys are broadcast; of many,
+    only the blocks of ids that hold any, and just the rows in those go on to the exact join.
     """
     (key,) = keys.columns
-    count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    is_exact = count <= 2**_FILTER_BITS
-    shift = 0 if is_exact else max((high - low).bit_length() - _FILTER_BITS, 0)
-    block = F.shiftright(key, shift)
-    blocks = keys.dropna().select(block.alias("_block"))
-    blocks = F.broadcast(blocks if is_exact else blocks.distinct())
+    known, shift = keys.dropna().select(F.col(key).cast("long")), 0
+    held = known.limit(2**_FILTER_BITS + 1).toArrow()
+    if len(held) > 2**_FILTER_BITS:
+        low, high = known.agg(F.min(key), F.max(key)).first()
+        shift = max((high - low).bit_length() - _FILTER_BITS, 0)
+        held = known.select(F.shiftright(key, shift)).distinct().toArrow()
+    numbers = np.unique(held[0].to_numpy())
+    blocks = F.broadcast(keys.sparkSession.createDataFrame(pa.table({"_block": numbers})))
+    in_ranges = " OR ".join(
+        f"`{key}` >= {first << shift}L AND `{key}` <= {(last + 1 << shift) - 1}L"
+        for first, last in _covering_ranges(numbers)
+    )
 
     def narrow(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(F.col(key).between(low, high))
-        near = in_range.join(blocks, block == F.col("_block"), "left_semi")
+        is_in_block = F.shiftright(key, shift) == F.col("_block")
+        near = rows.where(in_ranges or "false").join(blocks, is_in_block, "left_semi")
         return having_key(near, keys, key) if shift else near
 
     return narrow

@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Observation
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
-from tallyhouse.ingest.history import collapse_records
+from tallyhouse.ingest.history import IDENTITY, collapse_records
 from tallyhouse.ingest.load import StagingArea, stamp
+from tallyhouse.operators.joins import lacking_key
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import HISTORY_TABLES, SOURCE_SCHEMAS
 from tallyhouse.session import for_each
 from tallyhouse.sources.csv_export import read_files
+from tallyhouse.sources.tables import Warehouse
 
 
 class TableBackfill(NamedTuple):
@@ -30,11 +32,13 @@ def backfill(
     loaded_at: datetime,
     staging: StagingArea | None = None,
     tables: Sequence[str] = HISTORY_TABLES,
+    ledger: Warehouse | None = None,
 ) -> list[TableBackfill]:
     """Append the cleaned history to ``staging``, which is the run's warehouse unless given.
 
     ``input_folder`` holds ``users.csv``, ``orders.csv`` and ``order_items.csv``, each a file or a
-    folder of files. All are cleaned before any is appended, and each is read once.
+    folder of files. All are cleaned before any is appended, and each is read once. A ``ledger``
+    remembers what was loaded, so that later backfills with the same one count it as repeated.
     """
     area = staging or run.warehouse
 
@@ -45,15 +49,47 @@ def backfill(
             counts,
             or_zero(F.sum(copies)).alias("records_read"),
             or_zero(F.sum(F.when(~valid, copies))).alias("invalid_rows"),
-            or_zero(F.sum(F.when(valid, copies - 1))).alias("repeated_rows"),
         )
-        run.handoff("cleaned", table).replace(collapsed.where(valid).drop("valid", "copies"))
-        return counts.get
+        rows = collapsed.where(valid).drop("valid", "copies")
+        if ledger and ledger.table(table).version():
+            rows = lacking_key(rows, ledger.read(table), IDENTITY[table])
+        new_rows, read = run.handoff("cleaned", table).replace(rows), counts.get
+        return read | {"repeated_rows": read["records_read"] - read["invalid_rows"] - new_rows}
 
     def append(table: str) -> int:
-        rows = stamp(table, run.handoff("cleaned", table).read(), loaded_at)
-        return area.staging(table).append(rows, f"backfill-{run.name}")
+        rows, batch = run.handoff("cleaned", table).read(), f"backfill-{run.name}"
+        count = area.staging(table).append(stamp(table, rows, loaded_at), batch)
+        if ledger:
+            ledger.table(table).append(rows.select(IDENTITY[table]), batch)
+        return count
 
     cleaned = run.stage("clean", lambda: for_each(run.spark, tables, clean))
     written = run.stage("append", lambda: for_each(run.spark, tables, append))
     return [TableBackfill(table, **cleaned[table], written_rows=written[table]) for table in tables]
+
+
+def backfill_new_records(
+    warehouse: Warehouse,
+    job: str,
+    input_folder: str,
+    loaded_at: datetime,
+    staging: StagingArea | None = None,
+) -> list[TableBackfill]:
+    """Load the records that no earlier backfill of this ``job`` has loaded.
+
+    A stopped run is finished first. If the files have changed since it began, another one follows.
+    """
+    ledger = Warehouse(warehouse.spark, f"{warehouse.root}/_backfilled/{job}")
+    present, reports = _listing_digest(warehouse.spark, input_folder), []
+    while True:
+        with Run.next_of(warehouse, job) as run:
+            listed = run.stage("list", lambda: present)
+            reports += backfill(run, input_folder, loaded_at, staging, ledger=ledger)
+        if listed == present:
+            return reports
+
+
+def _listing_digest(spark: SparkSession, input_folder: str) -> int | None:
+    paths = [f"{input_folder}/{table}.csv" for table in HISTORY_TABLES]
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

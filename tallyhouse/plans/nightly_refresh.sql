@@ -1,18 +1,7 @@
--- uses: stg_orders, stg_order_items, validated_orders, validated_order_items
-WITH new_orders AS (
-    SELECT DISTINCT ON (order_id) *
-    FROM (FROM stg_orders UNION ALL FROM validated_orders)
-    ORDER BY _loaded_at DESC, updated_at DESC, user_id DESC, status DESC, shipping_fee DESC,
-        payment_method DESC, created_at DESC
-), new_items AS (
-    SELECT DISTINCT ON (item_id) *
-    FROM (SELECT * EXCLUDE (line_total) FROM stg_order_items UNION ALL FROM validated_order_items)
-    ORDER BY _loaded_at DESC, order_id DESC, product_id DESC, quantity DESC, unit_price DESC
-)
+-- uses: lines_after_ingest
 SELECT strftime(created_at, '%Y%m%d')::INT AS date_key, status, count(*) AS line_count,
     count(DISTINCT order_id) AS order_count, count(*) - count(seller_id) AS lines_without_seller,
     sum(quantity)::BIGINT AS units, sum(quantity * unit_price::DECIMAL(38, 2)) AS revenue
-FROM new_items
-JOIN new_orders USING (order_id)
+FROM lines_after_ingest
 LEFT JOIN (SELECT product_id, seller_id FROM shop_products WHERE base_price > 0) USING (product_id)
 GROUP BY ALL

@@ -12,13 +12,18 @@ from tallyhouse.defaults import CUTOFF, LOAD_TIME
 from tallyhouse.functions.amounts import money_sum
 from tallyhouse.ingest.extract import choose_cutoff
 from tallyhouse.ingest.history import number_items
+from tallyhouse.ingest.load import DatabaseStaging, DatabaseTable, load_table
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import transform
 from tallyhouse.plans.backfill import backfill
+from tallyhouse.plans.catalog import Catalog
 from tallyhouse.plans.ingest import ingest
 from tallyhouse.plans.monitor import monitor
 from tallyhouse.plans.nightly import refresh
-from tallyhouse.plans.run import Run
+from tallyhouse.plans.run import QualityError, Run
 from tallyhouse.schemas import HISTORY_TABLES, LOADED_AT, SOURCE_SCHEMAS
+from tallyhouse.session import for_each
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import summary_frame
 from tallyhouse.sources.tables import Warehouse
@@ -33,7 +38,7 @@ def _despite_failed_checks() -> Iterator[None]:
     """Tables that fail their checks stay published, so they can still be reported on."""
     try:
         yield
-    except transform.QualityError as error:
+    except QualityError as error:
         log.warning("%s", error)
 
 
@@ -138,3 +143,53 @@ def warehouse_full_load(
     with _despite_failed_checks():
         refresh(Run(warehouse), Dataset(spark, folder), choose_cutoff(full_load=True), loaded_at)
     return transform.layer_counts(warehouse)
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession, folder: str, catalog: Catalog = Catalog()
+) -> DataFrame:
+    """Name the twelve models in a catalog, and list their columns as another session sees them."""
+    data = Dataset(spark, folder)
+    warehouse = data.working_copy(*HISTORY_TABLES)
+    snapshots = SOURCE_SCHEMAS.keys() - HISTORY_TABLES
+    for_each(spark, snapshots, lambda t: load_table(warehouse, t, data.shop(t), LOAD_TIME))
+    transform.transform_staging(Run(warehouse), layers=["marts", "reports"])
+    catalog.publish(warehouse)
+    return warehouse.publish("catalog_columns", catalog.columns(spark.newSession()))
+
+
+def database_warehouse_build(
+    spark: SparkSession,
+    folder: str,
+    cutoff: date = CUTOFF,
+    loaded_at: datetime = LOAD_TIME,
+    database: Database | None = None,
+) -> DataFrame:
+    """Run the night with shop, staging and models in a SQL database; sum its reports by category.
+
+    ``database`` should be empty. Without one an embedded one is used, on a single process only.
+    """
+    data, database = Dataset(spark, folder), database or Database.embedded(spark)
+    copies = {table: data.shop(table) for table in SOURCE_SCHEMAS}
+    copies |= {f"raw_{table}": data.raw(table) for table in HISTORY_TABLES}
+    for name, rows in copies.items():
+        database.append(name, rows)
+    staging = DatabaseStaging(database)
+    with _despite_failed_checks():
+        run = Run(Warehouse.scratch(spark))
+        refresh(run, database, cutoff, loaded_at, staging=staging, target=database)
+    return union_all(
+        DatabaseTable(database, report)
+        .read()
+        .groupBy(F.lit(report).alias("report"), "category_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(units).alias("units"),
+            money_sum(revenue).alias("revenue"),
+        )
+        for report, units, revenue in (
+            ("rpt_daily_revenue", "total_items_sold", "gross_revenue"),
+            ("rpt_product_performance", "total_units_sold", "total_revenue"),
+            ("rpt_seller_ranking", "total_units_sold", "total_revenue"),
+        )
+    )

@@ -64,8 +64,8 @@ def revenue_anomaly_check(
     threshold: float = DEFAULT_MONITOR.threshold,
 ) -> DataFrame:
     """The latest day's delivered revenue against the recent mean."""
-    monitor = RevenueMonitor(lookback_days, threshold)
-    checked = materialize(monitor.check(fact_lines(Dataset(spark, folder)), as_of))
+    data, monitor = Dataset(spark, folder), RevenueMonitor(lookback_days, threshold)
+    checked = materialize(monitor.check_logs(data.raw("orders"), data.raw("order_items"), as_of))
     announce(checked)
     return checked
 

@@ -37,6 +37,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/tallyhouse-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """A path with its file system spelled out, so that it means the same in any session."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def write_counted(rows: DataFrame, folder: str) -> int:
     """Write a new Parquet folder and count its rows in the same pass."""
     written = Observation()
@@ -62,6 +68,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that this process made."""
+    own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 class Scratch:
     """A working folder for steps that nothing reads after the ``with`` block, which removes it."""
 
@@ -73,8 +85,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        own = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
+        remove_own_folder(self._spark, self._folder)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         folder = f"{self._folder}/{uuid4().hex}"

@@ -3,7 +3,8 @@
 Spark's own overwrite deletes the old files first, and its append doubles rows when a job is run
 again. Here every write goes to a new folder and counts only once a note about it is in the
 table's journal. A stop therefore leaves the old table or the new one, a table can be rebuilt from
-itself, and a named batch is written once however often it is retried. Nothing is ever deleted.
+itself, and a named batch is written once however often it is retried. Each note lists all live
+folders, so a read opens only the newest. Nothing is ever deleted.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import key_filter
 from tallyhouse.operators.versions import apply_changes, change_set
-from tallyhouse.schemas import STAGING_SCHEMAS
+from tallyhouse.schemas import KEYS, LOG_TABLES, STAGING_SCHEMAS
 from tallyhouse.session import for_each
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.scratch import summary_frame, work_folder, write_counted
@@ -29,12 +30,12 @@ _MOST_WRITES = 512
 
 @dataclass(frozen=True)
 class _Write:
+    """A folder of rows, and the last version of the table that contributed to it."""
+
     mode: str
     folder: str
     rows: int
-    schema: dict
-    key: Sequence[str]
-    progress: dict | None
+    version: int
 
 
 class StoredTable:
@@ -42,13 +43,21 @@ class StoredTable:
 
     Writes return their number of rows and may carry a ``batch`` name and any ``progress`` that
     should be stored in the same step. With a declared ``schema`` the table reads as empty until it
-    is first written.
+    is first written. Files that are ``sorted_by`` an id let reads of a few ids skip most pages.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | None = None,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.root = root
+        self.folders_made: list[str] = []
         self._schema = schema
+        self._sorted_by = sorted_by
         self._journal = Journal(spark, f"{root}/_writes")
 
     def replace(
@@ -58,8 +67,16 @@ class StoredTable:
         return self._write("replace", rows, batch, progress)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Add ``rows`` to a table that takes no upserts."""
-        return self._write("append", rows, batch, None)
+        """Add ``rows`` to a table that takes no upserts. Small appends are merged as they pile up."""
+        count = self._write("append", rows, batch, None)
+        appends = [write for write in _live(self._journal.newest()) if write.mode == "append"]
+        if len(appends) > FOLD_AFTER:
+            # A folder is rewritten only with as many newer rows, so no row is rewritten often.
+            tail = [appends.pop()]
+            while appends and (len(tail) < 2 or appends[-1].rows <= sum(w.rows for w in tail)):
+                tail.append(appends.pop())
+            self._write("append", self._scan(self._journal.newest(), tail), None, None, merges=tail)
+        return count
 
     def upsert(
         self,
@@ -75,10 +92,11 @@ class StoredTable:
         """
         version = self.version()
         if version == 0:
-            return self.replace(rows, batch, progress)
-        count = self._write("upsert", change_set(rows, removed, key, version), batch, progress, key)
+            return self.replace(rows.sortWithinPartitions(*key), batch, progress)
+        changes = change_set(rows, removed, key, version).sortWithinPartitions(*key)
+        count = self._write("upsert", changes, batch, progress, key)
         if self.is_fragmented():
-            self.replace(self.read(), progress=self.progress())
+            self.replace(self.read().sortWithinPartitions(*key), progress=self.progress())
         return count
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
@@ -87,15 +105,22 @@ class StoredTable:
         Later writes don't change the returned frame.
         """
         narrow = (lambda rows: rows) if keys is None else key_filter(keys)
-        live = self._live_writes()
-        base = narrow(self._scan([write for write in live if write.mode != "upsert"]))
-        if upserts := [write for write in live if write.mode == "upsert"]:
-            return apply_changes(base, narrow(self._scan(upserts)), upserts[-1].key)
+        note = self._journal.newest()
+        base = narrow(self._scan(note, [write for write in _live(note) if write.mode != "upsert"]))
+        if upserts := [write for write in _live(note) if write.mode == "upsert"]:
+            return apply_changes(base, narrow(self._scan(note, upserts)), note["key"])
         return base
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended, or made the whole table, under a batch name."""
-        return self._scan([_Write(**self._journal.newest(batch))])
+        note = self._journal.newest(batch)
+        return self._scan(note, _live(note)[-1:])
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows appended after a version, and maybe some more; None if it has been replaced."""
+        note = self._journal.newest()
+        later = [write for write in _live(note) if write.version > version]
+        return self._scan(note, later) if all(write.mode == "append" for write in later) else None
 
     def version(self) -> int:
         """The number of finished writes."""
@@ -107,40 +132,42 @@ class StoredTable:
 
     def row_count(self) -> int:
         """The stored rows. Without upserts, the counts taken while writing spare a scan."""
-        live = self._live_writes()
+        live = _live(self._journal.newest())
         if any(write.mode == "upsert" for write in live):
             return self.read().count()
         return sum(write.rows for write in live)
 
     def is_fragmented(self) -> bool:
         """Whether so many writes have piled up that the table is worth rewriting."""
-        sizes = [write.rows for write in self._live_writes()]
-        if len(sizes) <= FOLD_AFTER:
+        live = _live(self._journal.newest())
+        if not live or live[-1].version - live[0].version < FOLD_AFTER:
             return False
-        return sum(sizes[1:]) >= _FOLD_SHARE * sizes[0] or len(sizes) > _MOST_WRITES
+        added = sum(write.rows for write in live[1:])
+        return added >= _FOLD_SHARE * live[0].rows or len(live) > _MOST_WRITES
+
+    def plain_folders(self) -> list[str]:
+        """Parquet folders that hold just the table's rows. Pending upserts are folded in first."""
+        live = _live(self._journal.newest())
+        if not live or any(write.mode == "upsert" for write in live):
+            self.replace(self.read(), progress=self.progress())
+        return [f"{self.root}/{write.folder}" for write in _live(self._journal.newest())]
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced content, which a retention job may remove."""
-        folders = [note["folder"] for note in self._journal.newest_first()]
-        live = {write.folder for write in self._live_writes()}
+        folders = [_live(note)[-1].folder for note in self._journal.newest_first()]
+        live = {write.folder for write in _live(self._journal.newest())}
         return [f"{self.root}/{folder}" for folder in folders if folder not in live]
 
-    def _live_writes(self) -> list[_Write]:
-        """The last replacement and the writes since, oldest first."""
-        writes = []
-        for note in self._journal.newest_first():
-            writes.append(_Write(**note))
-            if note["mode"] == "replace":
-                break
-        return writes[::-1]
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        if writes:
-            folders = [f"{self.root}/{write.folder}" for write in writes]
-            return self.spark.read.schema(StructType.fromJson(writes[-1].schema)).parquet(*folders)
-        if self._schema is None:
+    def _scan(self, note: dict | None, writes: Sequence[_Write]) -> DataFrame:
+        if note:
+            is_change_set = any(write.mode == "upsert" for write in writes)
+            schema = StructType.fromJson(note["change_schema" if is_change_set else "schema"])
+        elif (schema := self._schema) is None:
             raise FileNotFoundError(f"No table has been written at {self.root}")
-        return summary_frame(self.spark, [], self._schema.toDDL())
+        if not writes:
+            return summary_frame(self.spark, [], schema.toDDL())
+        folders = [f"{self.root}/{write.folder}" for write in writes]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(
         self,
@@ -149,18 +176,32 @@ class StoredTable:
         batch: str | None,
         progress: dict | None,
         key: Sequence[str] = (),
+        merges: Sequence[_Write] = (),
     ) -> int:
         if batch is not None and (earlier := self._journal.newest(batch)):
-            return earlier["rows"]
-        version, folder = self.version(), f"rows-{uuid4().hex}"
-        count = write_counted(rows, f"{self.root}/{folder}")
-        if mode != "append" and self.version() != version:
+            return _live(earlier)[-1].rows
+        started_at, folder = self.version(), f"rows-{uuid4().hex}"
+        self.folders_made.append(f"{self.root}/{folder}")
+        laid_out = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
+        count = write_counted(laid_out, f"{self.root}/{folder}")
+        latest = self.version()
+        if (mode != "append" or merges) and latest != started_at:
             raise RuntimeError(f"Another write to {self.root} came in between; run this one again")
-        write = _Write(mode, folder, count, rows.schema.jsonValue(), key, progress)
-        self._journal.add(batch or folder, asdict(write))
+
+        before = {} if mode == "replace" else self._journal.newest() or {}
+        write = _Write(mode, folder, count, max((w.version for w in merges), default=latest + 1))
+        live = [asdict(w) for w in [*_live(before), write] if w not in merges]
+        described = {"change_schema" if mode == "upsert" else "schema": rows.schema.jsonValue()}
+        note = before | described | {"live": live, "key": key, "progress": progress}
+        self._journal.add(batch or folder, note)
         return count
 
 
+def _live(note: dict | None) -> list[_Write]:
+    """The last replacement and the writes since, oldest first. The note's own write is last."""
+    return [_Write(**write) for write in note["live"]] if note else []
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of stored tables."""
@@ -173,12 +214,19 @@ class Warehouse:
         """A new, empty warehouse in the shared working folder."""
         return cls(spark, work_folder(spark, "warehouse"))
 
-    def table(self, name: str, schema: StructType | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", schema)
+    def table(
+        self, name: str, schema: StructType | None = None, sorted_by: str | None = None
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, sorted_by)
 
     def staging(self, table: str) -> StoredTable:
         """Where the loads of a shop table land: ``raw_orders`` for ``orders``, and so on."""
-        return self.table(f"raw_{table}", STAGING_SCHEMAS[table])
+        sorted_by = KEYS[table] if table in LOG_TABLES else None
+        return self.table(f"raw_{table}", STAGING_SCHEMAS[table], sorted_by)
+
+    def log_versions(self) -> dict[str, int]:
+        """How many writes each log has had. Ask before reading the logs, so as to miss none."""
+        return {table: self.staging(table).version() for table in LOG_TABLES}
 
     def create_staging(self) -> None:
         """Write those staging tables that don't exist yet, empty and with their schemas."""

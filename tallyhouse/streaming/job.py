@@ -53,9 +53,9 @@ class StreamJob:
     every: str | None = None
     state_partitions: int | None = None
 
-    def own_table(self, name: str) -> StoredTable:
+    def own_table(self, name: str, sorted_by: str | None = None) -> StoredTable:
         """A table that only this job uses, kept beside its checkpoint."""
-        return self.warehouse.table(f"_streams/{self.name}/{name}")
+        return self.warehouse.table(f"_streams/{self.name}/{name}", sorted_by=sorted_by)
 
     def start(
         self, stream: DataFrame, apply: Callable[[Batch], object], mode: str = "append"

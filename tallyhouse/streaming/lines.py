@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.amounts import money_sum
 from tallyhouse.maintenance.fact_refresh import FACT_KEY, affected_items, keys_of, lines_of
 from tallyhouse.operators.joins import union_all
+from tallyhouse.schemas import KEYS
 from tallyhouse.session import for_each
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.streaming.job import Batch, StreamJob
@@ -32,7 +33,7 @@ def _follow_lines(
     both = order_log.select(F.struct("*").alias("orders")).unionByName(
         item_log.select(F.struct("*").alias("order_items")), allowMissingColumns=True
     )
-    seen = {table: job.own_table(table) for table in CURRENT}
+    seen = {table: job.own_table(table, sorted_by=KEYS[table]) for table in CURRENT}
 
     def absorb(batch: Batch) -> None:
         def remember(table: str) -> DataFrame:

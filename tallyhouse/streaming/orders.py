@@ -39,8 +39,7 @@ def _firsts_and_repeats(batch: Batch, staged: DataFrame) -> tuple[DataFrame, Dat
     # Its place in the batch's files tells a row from its exact copies.
     place = F.struct("_metadata.file_name", "_metadata.row_index")
     passed = batch.rows.withColumn("place", place).where(F.isnull("outcome"))
-    rivals = staged.where(F.col(LOADED_AT) >= passed.agg(F.min(LOADED_AT)).scalar())
-    rivals = rivals.select(*key, F.lit(True).alias("is_staged")).distinct()
+    rivals = staged.select(*key, F.lit(True).alias("is_staged")).distinct()
     firsts = first_per_key(passed, key, count_as="copies").join(rivals, key, "left")
     firsts = batch.scratch.materialize(firsts.fillna({"is_staged": False}))
     contested = firsts.where("is_staged OR copies > 1").select(
@@ -65,7 +64,7 @@ def validate_orders(
     )
 
     def apply(batch: Batch) -> None:
-        firsts, repeats = _firsts_and_repeats(batch, staging.read())
+        firsts, repeats = _firsts_and_repeats(batch, staging.read(batch.rows.select("order_id")))
         repeats = repeats.select(*log.columns, F.lit("duplicate").alias("outcome"))
         quarantine.append(batch.rows.where(F.isnotnull("outcome")).unionByName(repeats), batch.name)
         staging.append(firsts.select(*log.columns), batch.name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import MONEY, line_amount
 from tallyhouse.functions.dates import date_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import key_filter, lookup
 from tallyhouse.schemas import LOADED_AT
 from tallyhouse.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.warehouse.staging import current_items, current_orders
@@ -78,6 +78,13 @@ def logged_lines(order_log: DataFrame, item_log: DataFrame) -> DataFrame:
     return order_lines(current_orders(order_log), current_items(item_log))
 
 
+def lines_of_orders(order_log: DataFrame, item_log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``logged_lines`` of a few orders. Only items that ever named one of them are resolved."""
+    of_orders = key_filter(wanted.select("order_id"))
+    of_items = key_filter(of_orders(item_log).select("item_id"))
+    return logged_lines(of_orders(order_log), of_items(item_log))
+
+
 def order_fact(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The fact: ``order_lines`` with their seller. An unknown product keeps its line."""
     sellers = products.select(
@@ -86,6 +93,11 @@ def order_fact(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(lines, sellers, "product_key", how="left").select(*FACT_COLUMNS)
 
 
+def in_date_order(fact: DataFrame) -> DataFrame:
+    """The fact as its files hold it, so that reads of recent days or of a few lines skip most."""
+    return fact.sortWithinPartitions("date_key", "order_item_key")
+
+
 def star_schema(
     views: Mapping[str, DataFrame],
     sellers: DataFrame,

@@ -22,16 +22,19 @@ ORDER_PRECEDENCE = (
 )
 ITEM_PRECEDENCE = (LOADED_AT, "order_id", "product_id", "quantity", "unit_price")
 
+USABLE_ORDER = "order_id IS NOT NULL AND user_id IS NOT NULL"
+USABLE_ITEM = "item_id IS NOT NULL AND order_id IS NOT NULL AND quantity > 0 AND unit_price > 0"
+USABLE_USER = "user_id IS NOT NULL AND email IS NOT NULL"
+
 
 def usable_orders(log: DataFrame) -> DataFrame:
     """The versions that name both an order and its user."""
-    return log.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull())
+    return log.where(USABLE_ORDER)
 
 
 def usable_items(log: DataFrame) -> DataFrame:
     """The versions that name an item and its order, with a positive quantity and price."""
-    has_keys = F.col("item_id").isNotNull() & F.col("order_id").isNotNull()
-    return log.where(has_keys & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
+    return log.where(USABLE_ITEM)
 
 
 def current_orders(log: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -56,8 +59,7 @@ def priced_items(log: DataFrame) -> DataFrame:
 
 def clean_users(users: DataFrame) -> DataFrame:
     """The users with an id and an email. Repeats stay, for the assertions to find."""
-    identified = F.col("user_id").isNotNull() & F.col("email").isNotNull()
-    return users.where(identified).select(*SOURCE_SCHEMAS["users"].names)
+    return users.where(USABLE_USER).select(*SOURCE_SCHEMAS["users"].names)
 
 
 def clean_products(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import HISTORY_TABLES, SOURCE_SCHEMAS, STAGING_SCHEMAS
+from tallyhouse.session import settings
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.scratch import summary_frame
 
@@ -135,6 +136,19 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result):
+    """How many rows the files and databases under a frame hand to Spark when it is run."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := result.select("*")).collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(position) for position in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith(("Scan parquet", "Scan JDBC"))
+    )
+
+
 @contextmanager
 def crash_before_commit(place):
     """Fail where a write under ``place`` has all its files out but isn't yet recorded."""

@@ -24,6 +24,7 @@ ROWS_WITHOUT_DATA = {
     "history_cell_profile": 19,
     "open_order_backlog": 1173,
     "order_calendar": 1826,
+    "publish_warehouse_catalog": 119,
     "quality_monitor": 9,
     "source_constraint_audit": 34,
     "staging_column_profile": 22,

@@ -12,6 +12,8 @@ from tallyhouse.functions.dates import utc_now
 from tallyhouse.ingest.extract import choose_cutoff
 from tallyhouse.ingest.load import load_table, stamp
 from tallyhouse.ingest.queries import extract_changed_orders, insert_users_if_absent
+from tallyhouse.maintenance.fact_refresh import refresh_fact
+from tallyhouse.plans.ingest import load_batch
 from tallyhouse.plans.monitor import monitor
 from tallyhouse.plans.nightly import refresh
 from tallyhouse.plans.run import Run
@@ -138,6 +140,63 @@ def test_a_lost_column_stops_the_whole_load_until_it_is_back(cli, warehouse, sho
     assert warehouse.staging("users").row_count() == 1
 
 
+def test_a_lost_key_column_is_named_along_with_the_others(cli, warehouse, shop, caplog):
+    for table, column in (("users", "email"), ("order_items", "order_id")):
+        path = f"{shop.folder}/shop_{table}.parquet"
+        pq.write_table(pq.read_table(path).drop_columns(column), path)
+    assert cli("ingest", "--source", shop.folder, "--full-load") == 1
+    assert "users lacks email; order_items lacks order_id" in caplog.text
+    assert not any(warehouse.staging(table).version() for table in SOURCE_SCHEMAS)
+
+
+def test_one_faulty_table_keeps_a_whole_batch_out_of_staging(warehouse, shop):
+    batch = {"users": shop.shop("users"), "orders": shop.shop("orders")}
+    verdicts = load_batch(Run(warehouse), batch | {"users": batch["users"].drop("email")}, day(9))
+    assert {table: v.passed for table, v in verdicts.items()} == {"users": False, "orders": True}
+    assert not any(warehouse.staging(table).version() for table in SOURCE_SCHEMAS)
+    load_batch(Run(warehouse), batch, day(9))
+    assert warehouse.staging("orders").row_count() == 3
+
+
+def test_a_command_resumes_a_stopped_run_but_never_replays_a_finished_one(cli, warehouse, shop):
+    command = ("ingest", "--source", shop.folder, "--full-load")
+    with crash_before_commit("raw_order_items"), pytest.raises(Stop):
+        cli(*command)
+    assert cli(*command) == 0
+    assert warehouse.staging("orders").row_count() == 3
+    write_dataset(Path(shop.folder), **SHOP | {"shop_orders": [order(4, None)[:-1]]})
+    assert cli(*command) == 0
+    assert rows_of(warehouse.staging("orders").read(), "order_id") == [(1,), (2,), (3,), (4,)]
+    (last_run,) = Path(warehouse.root).glob("_runs/ingest-*-2")
+    assert not list(last_run.rglob("*.parquet"))
+
+
+def test_a_transform_skips_no_layer_whose_tables_were_replaced(cli, warehouse, shop):
+    assert cli("nightly", "--source", shop.folder, "--full-load") == 0
+    assert warehouse.table("fact_orders").progress() == warehouse.log_versions()
+    assert refresh_fact(warehouse).isEmpty()
+    assert cli("transform") == 0
+    with crash_before_commit("rpt_seller_ranking"), pytest.raises(Stop):
+        cli("transform")
+    assert cli("transform", "--last-day", "2024-12-31") == 0
+    assert warehouse.table("dim_date").row_count() == 731
+    assert cli("transform") == 0
+    assert warehouse.table("dim_date").row_count() == 1826
+
+
+def test_another_session_counts_the_models_by_name_in_plain_sql(spark, cli, shop):
+    def publish_and_count():
+        assert cli("publish", "--view-schema", "clean", "--table-schema", "shop") == 0
+        counts = "SELECT (SELECT count(*) FROM clean.stg_orders), count(*) FROM shop.fact_orders"
+        return tuple(spark.newSession().sql(counts).first())
+
+    assert cli("nightly", "--source", shop.folder, "--since", "2024-01-02") == 0
+    assert publish_and_count() == (2, 2)
+    assert cli("ingest", "--source", shop.folder, "--full-load") == 0
+    assert cli("refresh-fact") == 0
+    assert publish_and_count() == (3, 3)
+
+
 def test_failed_assertions_stop_the_monitors_but_not_the_publishing(cli, warehouse, tmp_path):
     folder = write_dataset(tmp_path / "shop", **SHOP | {"shop_users": []})
     assert cli("nightly", "--source", folder, "--full-load", "--run", "night") == 1
@@ -162,7 +221,7 @@ def test_an_anomaly_only_warns(spark, cli, warehouse, shop, caplog):
     assert outcomes == ["warn", "pass", "skipped"]
 
 
-def test_ingest_from_one_database_into_another(spark, cli, shop):
+def test_shop_staging_and_models_in_three_databases(spark, cli, shop):
     source, staging = Database.embedded(spark), Database.embedded(spark)
     for table in SOURCE_SCHEMAS:
         source.append(table, shop.shop(table))
@@ -172,6 +231,12 @@ def test_ingest_from_one_database_into_another(spark, cli, shop):
     assert rows_of(staging.read("raw_order_items"), "item_id") == [(2,), (3,), (3,)]
     assert staging.read("raw_users").count() == 1
 
+    target = Database.embedded(spark)
+    assert cli("transform", "--staging", staging.url, "--target", target.url) == 0
+    assert rows_of(target.read("fact_orders"), "item_id") == [(2,), (3,)]
+    assert cli("nightly", *places, "--full-load", "--target", target.url, "--connections", 2) == 0
+    assert rows_of(target.read("rpt_seller_ranking"), "total_revenue") == [(1110,)]
+
 
 def test_backfill_from_plain_files(spark, cli, warehouse, tmp_path):
     files = {
@@ -192,6 +257,23 @@ def test_backfill_from_plain_files(spark, cli, warehouse, tmp_path):
     assert rows_of(database.read("raw_order_items"), "item_id") == [(1,)]
 
 
+def test_files_added_later_are_backfilled_without_doubling_the_old_ones(cli, warehouse, tmp_path):
+    def add_file(table, name, *lines):
+        (tmp_path / f"{table}.csv").mkdir(exist_ok=True)
+        (tmp_path / f"{table}.csv" / name).write_text("\n".join(["header", *lines]))
+
+    add_file("users", "a.csv")
+    add_file("order_items", "a.csv")
+    add_file("orders", "a.csv", "1,1,shipped")
+    assert cli("backfill", "--input", tmp_path) == 0
+    add_file("orders", "b.csv", "1,1,shipped", "2,1,shipped")
+    with crash_before_commit("_backfilled"), pytest.raises(Stop):
+        cli("backfill", "--input", tmp_path)
+    add_file("orders", "c.csv", "3,1,shipped")
+    assert cli("backfill", "--input", tmp_path) == 0
+    assert rows_of(warehouse.staging("orders").read(), "order_id") == [(1,), (2,), (3,)]
+
+
 def test_a_query_takes_parameters_from_the_command_line(spark, shop, tmp_path):
     words = ["query", "extract_changed_orders", "--data", shop.folder]
     assert main([*words, "--set", "cutoff=2024-01-03", "--output", str(tmp_path / "out")]) == 0

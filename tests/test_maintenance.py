@@ -6,11 +6,12 @@ from tallyhouse.definitions import definition
 from tallyhouse.maintenance.compaction import compact_log
 from tallyhouse.maintenance.fact_refresh import refresh_fact
 from tallyhouse.maintenance.merge import merge_orders
+from tallyhouse.maintenance.repair import repair_drift
 from tallyhouse.maintenance.user_history import first_versions, with_snapshot
 from tallyhouse.plans.run import Run
-from tallyhouse.schemas import SOURCE_SCHEMAS
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.warehouse.staging import current_items, priced_items
+from tallyhouse.warehouse.marts import logged_lines, order_fact
+from tallyhouse.warehouse.staging import CURRENT, current_items, priced_items
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -26,17 +27,21 @@ from tests.support import (
 )
 
 
-def test_refreshes_follow_late_orders_and_moved_lines(spark, warehouse):
-    fact = warehouse.table("fact_orders")
-    products = frame(spark, SOURCE_SCHEMAS["products"], [product(1)])
-    orders, items = [], []
+@pytest.fixture
+def load(spark, warehouse):
+    """Append rows to the two logs and, unless told not to, give what a refresh then changes."""
+    warehouse.staging("products").replace(staged(spark, "products", [(*product(1), day(1))]))
+
+    def append(orders, items, refresh=True):
+        for table, rows in (("orders", orders), ("order_items", items)):
+            warehouse.staging(table).append(staged(spark, table, rows))
+        return refresh and rows_of(refresh_fact(warehouse), "order_item_key", "change_type")
+
+    return append
 
-    def load(new_orders, new_items):
-        orders.extend(new_orders)
-        items.extend(new_items)
-        logs = staged(spark, "orders", orders), staged(spark, "order_items", items)
-        return rows_of(refresh_fact(fact, *logs, products))
 
+def test_refreshes_follow_late_orders_and_moved_lines(warehouse, load):
+    fact = warehouse.table("fact_orders")
     first = [item(1, 1, day(1)), item(2, 1, day(1)), item(3, 2, day(9))]
     assert load([order(1, day(1))], first) == [(1, "inserted"), (2, "inserted")]
     with crash_before_commit("fact_orders"), pytest.raises(Stop):
@@ -48,6 +53,39 @@ def test_refreshes_follow_late_orders_and_moved_lines(spark, warehouse):
     assert lines == [(1, "returned"), (2, "pending"), (3, "delivered")]
 
 
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_a_refresh_misses_no_load_whatever_its_stamp(warehouse, load, is_compacted):
+    load([order(1, day(5))], [item(1, 1, day(5))])
+    for number, loaded in ((2, day(5)), (3, day(2))):
+        load([order(number, loaded)], [item(number, number, loaded)], refresh=False)
+    for table, current in CURRENT.items() if is_compacted else ():
+        compact_log(warehouse.staging(table), current, date(2030, 1, 1))
+    assert load([], []) == [(2, "inserted"), (3, "inserted")]
+    tables = warehouse.staged()
+    rebuilt = order_fact(logged_lines(tables["orders"], tables["order_items"]), tables["products"])
+    assert rows_of(warehouse.read("fact_orders")) == rows_of(rebuilt)
+
+
+def test_a_stopped_repair_is_finished_once_and_leaves_nothing_to_do(spark, warehouse, load, tmp_path):
+    load([order(n, day(9)) for n in (1, 2, 3)], [item(n, n, day(9)) for n in (1, 2, 3)])
+    orders = [order(1, None), order(3, None, "lost"), order(4, None)]
+    items = [item(1, 1, None, quantity=5), *(item(n, n, None) for n in (2, 3, 4))]
+    tables = {"shop_orders": orders, "shop_order_items": items}
+    folder = write_dataset(tmp_path, **{t: [row[:-1] for row in tables[t]] for t in tables})
+
+    def repair(name):
+        repairs, changes = repair_drift(Run(warehouse, name), Dataset(spark, folder), day(5))
+        return repairs, rows_of(changes, "order_item_key", "change_type")
+
+    for place in ("raw_order_items", "_stages/mend", "fact_orders"):
+        with crash_before_commit(place), pytest.raises(Stop):
+            repair("first")
+    changes = [(1, "updated"), (2, "deleted"), (4, "inserted")]
+    assert repair("first") == ([("orders", 1, 1, 1), ("order_items", 0, 2, 0)], changes)
+    assert [warehouse.staging(table).row_count() for table in CURRENT] == [3, 5]
+    assert repair("second") == ([("orders", 0, 0, 1), ("order_items", 0, 0, 0)], [])
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_is_finished_later(spark, warehouse, tmp_path):
     old = [order(n, day(2)) for n in (1, 2, 3)]
     shop = [order(1, None), order(2, None, "returned"), order(3, None, "lost"), order(4, None)]

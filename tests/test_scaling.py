@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
 from tallyhouse.operators.joins import key_filter, lookup
+from tallyhouse.operators.ordered import SlicedOrder
 from tallyhouse.queries import all_queries
 from tallyhouse.session import settings
-from tallyhouse.warehouse.marts import logged_lines
+from tallyhouse.warehouse.marts import lines_of_orders, logged_lines
 from tallyhouse.warehouse.staging import current_items, current_orders
-from tests.support import day, final_plan, frame, item, order, rows_of, staged
+from tests.support import day, final_plan, frame, item, order, rows_of, rows_scanned, staged
 
 # Scaled down so that a few hundred kilobytes count as a hot partition.
 SMALL_SKEW = {
@@ -77,6 +78,30 @@ def test_reading_a_few_keys_prunes_the_scan_and_shuffles_nothing(spark, warehous
     assert "hashpartitioning" not in plan
 
 
+def test_a_very_old_and_a_new_order_are_resolved_without_reading_the_history(spark, warehouse):
+    number = F.col("id") * 7919 % 2_000_000
+    orders = copies(staged(spark, "orders", [order(0, day(1))]), 2_000_000, order_id=number)
+    template = staged(spark, "order_items", [item(0, 0, day(1))])
+    items = copies(template, 2_000_000, item_id=number, order_id=number)
+    warehouse.staging("orders").append(orders.coalesce(2))
+    warehouse.staging("order_items").append(items.coalesce(2))
+    logs = [warehouse.staging(table).read() for table in ("orders", "order_items")]
+    changed = frame(spark, "order_id long", [(3,), (1_999_990,)])
+    lines = lines_of_orders(*logs, changed)
+    assert rows_of(lines, "order_id") == rows_of(changed)
+    assert 0 < rows_scanned(lines) < 0.05 * 4_000_000
+    assert 0 < rows_scanned(warehouse.staging("order_items").read(changed)) < 0.05 * 2_000_000
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_a_rank_and_a_running_sum_share_one_join_for_their_offsets(spark):
+    rows = spark.range(5000).withColumns({"group": F.col("id") % 2, "value": F.col("id") % 7})
+    ordered = SlicedOrder.of(rows, ["group"], [F.desc("value"), "id"])
+    plan = final_plan(ordered.rank("rank", by="value").running_sum("so_far", "value").rows())
+    assert (plan.count("Join"), plan.count("FileScan")) == (1, 2)
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_versions_are_reduced_before_their_only_shuffle(spark, small):
     plan = final_plan(all_queries()["stg_order_items"](spark, small))
     assert plan.count("Exchange") == 1

@@ -1,17 +1,29 @@
 """CSV exports and SQL databases. The damaged lines and the password are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tallyhouse.ingest.extract import changed_orders, items_of
+from tallyhouse.ingest.extract import changed_items_in, changed_orders, items_of
 from tallyhouse.ingest.history import cell_profile
 from tallyhouse.schemas import SOURCE_SCHEMAS
 from tallyhouse.session import settings
 from tallyhouse.sources.csv_export import parse_lines, read_files, write_files
 from tallyhouse.sources.database import Database
-from tests.support import LINES, assert_rows, day, final_plan, frame, item, numbered, order, rows_of
+from tests.support import (
+    LINES,
+    assert_rows,
+    day,
+    final_plan,
+    frame,
+    item,
+    numbered,
+    order,
+    rows_of,
+    rows_scanned,
+)
 
 ORDERS = SOURCE_SCHEMAS["orders"]
 NOTHING = (None,) * 7
@@ -29,6 +41,8 @@ RECORDS = {
     "99999999999999999999,3": (None, 3, *NOTHING[2:]),
     "order_id,user_id,status": (None, None, "status", *NOTHING[3:]),
     ",,": NOTHING,
+    '4,5,"a,""b",,x"y' + ",," * 10_500: (4, 5, 'a,"b', None, 'x"y', None, None),
+    "6,7,ship\rped,1.00": (6, 7, "ship\rped", Decimal(1), *NOTHING[4:]),
 }
 FILE = ["user_id,order_id,swapped", *RECORDS, "", "   "]
 
@@ -51,7 +65,7 @@ def test_lines_survive_being_laid_out_as_files(spark, tmp_path, lines_per_piece)
         write_files(lines, str(tmp_path), ORDERS, lines_per_piece)
     expected = [("x=1:2.csv", *record) for record in RECORDS.values()]
     assert_rows(read_files(spark.read, str(tmp_path), ORDERS), expected)
-    pieces = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*/part-*"))]
+    pieces = [f.read_bytes().decode().split("\n")[:-1] for f in sorted(tmp_path.glob("*/part-*"))]
     assert [line for piece in pieces for line in piece[1:]] == FILE[1:]
     assert max(map(len, pieces)) <= lines_per_piece + 1
 
@@ -59,9 +73,9 @@ def test_lines_survive_being_laid_out_as_files(spark, tmp_path, lines_per_piece)
 def test_cell_profile_tells_missing_from_empty_and_malformed(spark):
     profile = cell_profile("orders", frame(spark, LINES, numbered("a.csv", FILE)))
     counts = {name: rest for _, name, *rest in rows_of(profile)}
-    assert counts["user_id"] == [0, 2, 2, 2]
-    assert counts["status"] == [1, 1, 0, 4]
-    assert counts["updated_at"] == [3, 1, 2, 0]
+    assert counts["user_id"] == [0, 2, 2, 4]
+    assert counts["status"] == [1, 1, 0, 6]
+    assert counts["updated_at"] == [4, 2, 2, 0]
 
 
 def test_a_database_returns_every_row_and_type_however_the_read_is_divided(spark):
@@ -80,19 +94,26 @@ def test_a_database_returns_every_row_and_type_however_the_read_is_divided(spark
     assert_rows(database.read("products"), rows[-1:])
 
 
-def test_the_cutoff_and_the_range_of_changed_ids_are_sent_to_the_database(spark):
-    rows = [order(1, None, updated_at=day(9))[:-1], order(2, None)[:-1]]
-    database = Database.embedded(spark)
+def test_only_changed_orders_and_their_lines_leave_the_database(spark):
+    rows = [order(n, None, updated_at=day(9 if n in (0, 199) else 8))[:-1] for n in range(200)]
+    database, cutoff = Database.embedded(spark), date(2024, 1, 9)
     database.append("orders", frame(spark, ORDERS, rows))
-    changed = changed_orders(database, date(2024, 1, 9))
-    assert rows_of(changed) == rows[:1]
+    changed = changed_orders(database, cutoff)
+    assert rows_of(changed) == [rows[0], rows[-1]]
     assert "*Or(GreaterThanOrEqual(created_at" in final_plan(changed)
 
-    items = [item(n, n, None)[:-1] for n in (1, 2)]
+    items = [item(n, n // 2, None)[:-1] for n in range(400)]
     database.append("order_items", frame(spark, SOURCE_SCHEMAS["order_items"], items))
-    lines = items_of(database, changed)
-    assert rows_of(lines) == items[:1]
-    assert "*LessThanOrEqual(order_id,1)" in final_plan(lines)
+    assert rows_scanned(changed_items_in(database, cutoff)) == 4
+    assert rows_of(items_of(database, changed, cutoff)) == items[:2] + items[-2:]
+    assert rows_of(items_of(database, changed.where("order_id = 0"), cutoff)) == items[:2]
+
+
+def test_the_number_of_connections_can_be_chosen(spark):
+    database = Database.embedded(spark)
+    database.append("numbers", spark.range(100))
+    for chosen in ({"connections": 20}, {"options": {"numPartitions": "20"}}):
+        assert replace(database, **chosen).read("numbers").rdd.getNumPartitions() == 20
 
 
 def test_a_connection_does_not_show_its_secrets(spark):

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import tables
+from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.scratch import Scratch, materialize, work_folder
 from tallyhouse.sources.tables import StoredTable
 from tests.support import Stop, crash_before_commit, frame, rows_of
@@ -99,6 +100,36 @@ def test_a_large_table_is_not_rewritten_for_a_few_small_changes(spark, table, mo
     assert table.superseded_folders() == []
 
 
+def test_many_appends_leave_few_folders_and_one_note_to_read(table, pairs, monkeypatch):
+    for number in range(200):
+        table.append(pairs((number, "a")), f"batch-{number}")
+    table.append(pairs((3, "late retry")), "batch-3")
+    opened, notes_of = [], Journal.newest_first
+
+    def counted(journal, label=None):
+        for note in notes_of(journal, label):
+            opened.append(note)
+            yield note
+
+    monkeypatch.setattr(Journal, "newest_first", counted)
+    assert rows_of(table.read()) == [(number, "a") for number in range(200)]
+    assert len(opened) == 1
+    assert len(table.plain_folders()) <= tables.FOLD_AFTER
+
+
+def test_merged_appends_still_count_as_new_until_a_replacement(table, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AFTER", 2)
+    table.replace(pairs((0, "base")))
+    for number in range(1, 8):
+        before = table.version()
+        table.append(pairs((number, "a")))
+        news = rows_of(table.appended_since(before), "id")
+        assert (number,) in news and (0,) not in news
+    assert table.appended_since(table.version()).isEmpty()
+    table.replace(table.read())
+    assert table.appended_since(before) is None
+
+
 def test_working_files_go_to_the_shared_folder(spark, pairs):
     (stored, *_) = materialize(pairs((1, "a"))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in stored
