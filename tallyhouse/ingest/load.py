@@ -48,7 +48,7 @@ class DatabaseTable:
     name: str
 
     def read(self) -> DataFrame:
-        """A copy in the shared folder: the database is asked once, and compares none of the text."""
+        """A copy in the shared folder: the database is asked once, and compares no text."""
         return materialize(self.database.read(self.name))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:

@@ -27,20 +27,22 @@ def _delivery_curve(orders: DataFrame, as_of: date) -> DataFrame:
     """
     placed_on, days = F.to_date("created_at"), F.col("days")
     arrived = delivered(orders).dropna(subset=["created_at", "updated_at"])
-    spans = F.array(F.datediff(F.to_date("updated_at"), placed_on), F.datediff(F.lit(as_of), placed_on))
+    lag, age = F.datediff(F.to_date("updated_at"), placed_on), F.datediff(F.lit(as_of), placed_on)
+    is_lag = F.col("pos") == 0
     histogram = (
-        arrived.select(F.posexplode(spans))
+        arrived.select(F.posexplode(F.array(lag, age)))
         .groupBy(F.greatest("col", F.lit(0)).alias("days"))
-        .agg(F.count_if(F.col("pos") == 0).alias("lags"), F.count_if(F.col("pos") == 1).alias("ages"))
+        .agg(F.count_if(is_lag).alias("lags"), F.count_if(~is_lag).alias("ages"))
     )
     by_days = Window.orderBy(days)
     shorter = by_days.rowsBetween(Window.unboundedPreceding, -1)
     longer = by_days.rowsBetween(1, Window.unboundedFollowing)
     every = by_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     old_enough = F.greatest(F.sum("ages").over(longer), F.sum("ages").over(every) / 2)
+    quicker = ratio(or_zero(F.sum("rate").over(shorter)), F.sum("rate").over(every))
     steps = histogram.withColumn("rate", ratio("lags", old_enough)).select(
         F.sequence(F.lag(days, default=-1).over(by_days) + 1, days).alias("ages"),
-        ratio(or_zero(F.sum("rate").over(shorter)), F.sum("rate").over(every)).alias("completeness"),
+        quicker.alias("completeness"),
     )
     return steps.select(F.explode("ages").alias("age"), "completeness")
 

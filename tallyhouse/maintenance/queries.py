@@ -39,8 +39,8 @@ def incremental_fact_refresh(
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     load_table(warehouse, "products", data.shop("products"), LOAD_TIME)
 
-    def load_and_refresh(is_due: Column) -> DataFrame:
-        for_each(spark, LOG_TABLES, lambda t: warehouse.staging(t).append(data.raw(t).where(is_due)))
+    def load_and_refresh(due: Column) -> DataFrame:
+        for_each(spark, LOG_TABLES, lambda t: warehouse.staging(t).append(data.raw(t).where(due)))
         return refresh_fact(warehouse).select(FACT_KEY, "change_type")
 
     by_then = F.col(LOADED_AT) < moment(first_built_on)

@@ -67,7 +67,7 @@ class StoredTable:
         return self._write("replace", rows, batch, progress)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Add ``rows`` to a table that takes no upserts. Small appends are merged as they pile up."""
+        """Add ``rows`` to a table that takes no upserts. Small appends are merged in time."""
         count = self._write("append", rows, batch, None)
         appends = [write for write in _live(self._journal.newest()) if write.mode == "append"]
         if len(appends) > FOLD_AFTER:

@@ -17,7 +17,6 @@ from tests.support import (
     assert_matches_sql,
     crash_before_commit,
     day,
-    frame,
     item,
     order,
     product,
@@ -66,7 +65,7 @@ def test_a_refresh_misses_no_load_whatever_its_stamp(warehouse, load, is_compact
     assert rows_of(warehouse.read("fact_orders")) == rows_of(rebuilt)
 
 
-def test_a_stopped_repair_is_finished_once_and_leaves_nothing_to_do(spark, warehouse, load, tmp_path):
+def test_a_stopped_repair_is_finished_once_and_then_settles(spark, warehouse, load, tmp_path):
     load([order(n, day(9)) for n in (1, 2, 3)], [item(n, n, day(9)) for n in (1, 2, 3)])
     orders = [order(1, None), order(3, None, "lost"), order(4, None)]
     items = [item(1, 1, None, quantity=5), *(item(n, n, None) for n in (2, 3, 4))]
