@@ -93,10 +93,10 @@ def remove_repeated_chunks(
     repeated chunks that reach ``min_run`` bytes go, so that common phrases stay. With
     ``within_documents``, repeats of a document's own earlier chunks go as well.
 
-    Each row gives ``doc_id``, the remaining ``text``, ``n_bytes``, ``n_removed`` and the ``removed``
-    byte ranges. A null text is empty, and texts of any length are chunked whole. Rows that share an
-    id don't count as earlier than each other. A row without an id is left as it is and removes
-    nothing. No rows give no rows, and other columns are ignored.
+    Each row gives ``doc_id``, the remaining ``text``, ``n_bytes``, ``n_removed`` and the byte
+    ranges ``removed``. A null text is empty, and texts of any length are chunked whole. Rows that
+    share an id don't count as earlier than each other. A row without an id is left as it is and
+    removes nothing. No rows give no rows, and other columns are ignored.
     """
     if not 0 < radius < max_chunk:
         raise ValueError("radius must be positive and less than max_chunk")

@@ -62,7 +62,8 @@ class ViewPair:
         for view in VIEWS:
             lessons = taught.filter(pc.field("teacher") != view).select(training.column_names)
             model = FeatureModel.fit(*_examples(pa.concat_tables([training, lessons]), view))
-            models[view], received[view] = model.calibrated(*_examples(held_out, view)), len(lessons)
+            models[view] = model.calibrated(*_examples(held_out, view))
+            received[view] = len(lessons)
         opinions = [models[view].log_odds(held_out[view].combine_chunks()) for view in VIEWS]
         labels = held_out["label"].to_numpy()
         return cls(models, fit_logistic(np.column_stack(opinions), labels, 1.0, 0.5), received)

@@ -35,7 +35,7 @@ def words_of(text: bytes) -> list[str]:
 
 
 def least_edit_distance(pattern: Sequence[str], text: Iterable[str]) -> int:
-    """The fewest insertions, deletions and substitutions that make ``pattern`` a part of ``text``."""
+    """The fewest insertions, deletions and substitutions that put ``pattern`` into ``text``."""
     places: dict[str, int] = defaultdict(int)
     for place, word in enumerate(pattern):
         places[word] |= 1 << place

@@ -49,7 +49,7 @@ def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
 
 
 def _gauge(name: str, level: float) -> range:
-    """One feature per step that a level between 0 and 1 reaches, so that models learn thresholds."""
+    """One feature per step that a level from 0 to 1 reaches, for models to learn thresholds."""
     first = xxh32_intdigest(name.encode()) >> 1
     return range(first, first + int(min(level, 1) * _STEPS))
 

@@ -209,7 +209,7 @@ class _Search:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Blocks of left rows, each with a matrix of the right rows that share enough pivots.
 
-        A pair that also meets in the list of a lower pivot is left to that list, and so counts once.
+        A pair that also meets in the list of a lower pivot is left to that list, to count once.
         """
         length = nearest.shape[1]
         is_lower_list = (nearest < pivot) & (np.arange(length) < self.index.posted)

@@ -46,7 +46,9 @@ class Sieve:
     thin: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
     conclude: Callable[[np.ndarray], np.ndarray] | None = None
 
-    def run(self, rows: DataFrame, records_of: Callable[..., np.ndarray], buckets: int) -> DataFrame:
+    def run(
+        self, rows: DataFrame, records_of: Callable[..., np.ndarray], buckets: int
+    ) -> DataFrame:
         """The findings, a column per field, among the ``records_of(*row)`` of all rows."""
 
         def scatter(found: Iterator[tuple]) -> Iterator[tuple]:

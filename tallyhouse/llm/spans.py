@@ -21,7 +21,8 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 def spans_by_document(spans: DataFrame) -> DataFrame:
     """One row per text with its distinct spans, whose number the text's length bounds."""
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")
-    return spans.groupBy("doc_id", "variant").agg(F.sort_array(F.collect_set(packed)).alias("spans"))
+    in_order = F.sort_array(F.collect_set(packed))
+    return spans.groupBy("doc_id", "variant").agg(in_order.alias("spans"))
 
 
 def _merged(packed_spans: list[int]) -> list[list[int]]:
@@ -39,8 +40,8 @@ def _merged(packed_spans: list[int]) -> list[list[int]]:
 def cut_spans(texts: DataFrame, spans: DataFrame, min_run: int = 1) -> DataFrame:
     """Merge touching spans into runs and cut out those of at least ``min_run`` bytes.
 
-    Each text gives ``doc_id``, ``n_bytes``, the ``removed`` runs as ``start`` and exclusive ``end``,
-    and the bytes ``kept``.
+    Each text gives ``doc_id``, ``n_bytes``, the ``removed`` runs as ``start`` and exclusive
+    ``end``, and the bytes ``kept``.
     """
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -51,5 +52,5 @@ def cut_spans(texts: DataFrame, spans: DataFrame, min_run: int = 1) -> DataFrame
             yield doc_id, len(text), runs, kept
 
     marked = lookup(texts, spans, "doc_id", "variant", how="left").select("doc_id", "text", "spans")
-    columns = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return map_rows(marked, cut, columns)
+    ranges = "array<struct<start: long, end: long>>"
+    return map_rows(marked, cut, f"doc_id long, n_bytes long, removed {ranges}, kept binary")

@@ -30,7 +30,7 @@ def test_one_view_teaches_the_other_words_that_no_label_covers(spark):
     rng = random.Random(6)
 
     def page(doc_id, topic, source):
-        text = " ".join(f"{topic}{'xy'[doc_id % 2]}{letter}" for letter in rng.sample("abcdefgh", 5))
+        text = " ".join(f"{topic}{'xy'[doc_id % 2]}{end}" for end in rng.sample("abcdefgh", 5))
         return doc_id, text, source or f"site{doc_id % 2}", "en"
 
     rows = [page(i, "old", None) for i in range(400)]

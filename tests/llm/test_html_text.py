@@ -34,7 +34,7 @@ LAYOUTS = {
         "a  b   c  f\n   dd  e",
     ),
     "caption and strays": ("<table><caption>top<tr><td>a</td>stray</table>", "top\nstray\na"),
-    "display": ("a<span style='display:block'>b</span><p style='display:inline'>c</p>d", "a\nb\ncd"),
+    "display": ("a<i style='display:block'>b</i><p style='display:inline'>c</p>d", "a\nb\ncd"),
     "after the body": ("<body>a </body></html>b", "a b"),
 }
 HIDDEN = [

@@ -61,4 +61,5 @@ def test_stages_take_odd_rows_and_no_rows(spark, planted, name):
 def test_the_stored_corpus_becomes_one_gapless_stream(spark, small):
     rows = corpus_pipeline.run(spark, small).orderBy("start").collect()
     assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
-    assert 0.4 < len({row.doc_id for row in rows}) / read_table(spark, small, "documents").count() < 1
+    survivors = {row.doc_id for row in rows}
+    assert 0.4 < len(survivors) / read_table(spark, small, "documents").count() < 1

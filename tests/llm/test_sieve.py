@@ -19,4 +19,5 @@ def test_small_blocks_and_overflowing_buckets_report_each_repeat_once(monkeypatc
     buckets, cells = zip(*sorted(repeats.scatter(np.array_split(records, 40), buckets=5)))
     found = pa.Table.from_batches(repeats.gather([pa.record_batch({"b": buckets, "c": cells})]))
     counts = Counter(keys.tolist())
-    assert sorted(found["place"].to_pylist()) == [i for i, key in enumerate(keys) if counts[key] > 1]
+    expected = [place for place, key in enumerate(keys) if counts[key] > 1]
+    assert sorted(found["place"].to_pylist()) == expected

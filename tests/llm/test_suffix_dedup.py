@@ -69,4 +69,5 @@ def test_stored_documents(spark, medium):
         (doc.doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for doc, (size, runs, kept) in zip(docs, brute_force([doc.text for doc in docs], 50))
     ]
-    assert sorted(map(tuple, queries.suffix_deduplicated_texts(spark, medium).collect())) == expected
+    found = queries.suffix_deduplicated_texts(spark, medium).collect()
+    assert sorted(map(tuple, found)) == expected

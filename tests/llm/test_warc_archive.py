@@ -61,7 +61,8 @@ def test_files_come_back_byte_for_byte(spark, pages, tmp_path, spread_out):
 
 def test_foreign_headers_are_kept_exactly(spark, tmp_path):
     # A record that is made up for the test, with unusual spelling and a binary body.
-    record = b"WARC/1.0\r\nwarc-type:  resource \r\nX: \xff\r\ncontent-length: 2\r\n\r\n\0\xfe\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-type:  resource \r\nX: \xff\r\n"
+    record += b"content-length: 2\r\n\r\n\0\xfe\r\n\r\n"
     (tmp_path / "in.warc").write_bytes(record * 2)
     archive = WebArchive.of_files(spark, str(tmp_path / "in.warc"), str(tmp_path / "archive"))
     assert [row.record for row in archive.records().collect()] == [record] * 2
