@@ -49,12 +49,17 @@ class Sieve:
     def run(
         self, rows: DataFrame, records_of: Callable[..., np.ndarray], buckets: int
     ) -> DataFrame:
-        """The findings, a column per field, among the ``records_of(*row)`` of all rows."""
+        """The findings, a column per field, among the ``records_of(*row)`` of all rows.
+
+        What a block settles early depends on which rows it holds. So they are first put in order of
+        ``doc_id`` and ``text``, and a task that is run again sends the very same cells.
+        """
 
         def scatter(found: Iterator[tuple]) -> Iterator[tuple]:
             return self.scatter((records_of(*row) for row in found), buckets)
 
-        cells = map_rows(rows, scatter, "bucket int, cell binary")
+        in_order = rows.sortWithinPartitions("doc_id", "text")
+        cells = map_rows(in_order, scatter, "bucket int, cell binary")
         gathered = cells.repartition("bucket").sortWithinPartitions("bucket")
         schema = from_arrow_schema(_as_batch(np.empty(0, self.finding)).schema)
         return gathered.mapInArrow(self.gather, schema)
