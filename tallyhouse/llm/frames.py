@@ -77,9 +77,14 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.struct("*").alias("row"))
 
 
-def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is null or not unwanted."""
+def drop_documents(docs: DataFrame, unwanted: DataFrame, are_rare: bool = False) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is null or not unwanted.
+
+    Ids that are a share of the corpus are hashed per partition, so they are never broadcast and
+    the texts are never sorted. If they ``are_rare``, Spark chooses the join by their size.
+    """
     ids = unwanted.select("doc_id").distinct()
+    ids = ids if are_rare else ids.hint("shuffle_hash")
     return lookup(_wrapped(docs), ids, "doc_id", how="left_anti").select("row.*")
 
 
@@ -87,4 +92,5 @@ def repeat_documents(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """Each row of ``docs`` as often as the greatest ``copies`` given for its ``doc_id``."""
     wanted = counts.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return lookup(_wrapped(docs), wanted, "doc_id").select("row", each_copy).select("row.*")
+    chosen = lookup(_wrapped(docs), wanted.hint("shuffle_hash"), "doc_id")
+    return chosen.select("row", each_copy).select("row.*")
