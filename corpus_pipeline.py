@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a benchmark item, even a lightly edited one."""
-    return drop_documents(docs, benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")))
+    matches = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_documents(docs, matches, are_rare=True)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
