@@ -1,7 +1,9 @@
 """DataFrame plumbing that the corpus operators share."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +25,18 @@ _LEAN_DISK = {
 }
 
 
+def _lend_package_to_workers(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where this process found it."""
+    context, home = spark.sparkContext, str(Path(__file__).resolve().parents[2])
+    paths = context.environment.get("PYTHONPATH", home).split(os.pathsep)
+    if context.master.startswith("local"):
+        context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, home]))
+
+
 @contextmanager
 def working_steps(spark: SparkSession) -> Iterator[Scratch]:
     """A ``Scratch`` whose steps are tightly compressed and free their shuffle files as they end."""
+    _lend_package_to_workers(spark)
     with settings(spark, _LEAN_DISK), Scratch(spark) as scratch:
         yield scratch
 
@@ -69,6 +80,7 @@ def map_rows(
         if held:
             yield as_batch(held)
 
+    _lend_package_to_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
