@@ -79,9 +79,10 @@ def _occurrences(documents: pa.ListArray, features: np.ndarray) -> tuple[np.ndar
 
 def _telling_features(documents: pa.ListArray, labels: np.ndarray) -> np.ndarray:
     """The best features by a G-test, as far as they beat what chance gives the best of so many."""
-    features, positions = np.unique(documents.flatten().to_numpy(), return_inverse=True)
-    holders = np.bincount(positions, minlength=len(features))
-    hits = np.bincount(positions, labels[documents.value_parent_indices()], len(features))
+    counted = pc.value_counts(documents.flatten())
+    features, holders = counted.field("values").to_numpy(), counted.field("counts").to_numpy()
+    in_positives = pc.index_in(documents.filter(labels == 1).flatten(), counted.field("values"))
+    hits = np.bincount(in_positives.to_numpy(), minlength=len(features))
 
     def log_likelihood(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
         parts = ones, total - ones
