@@ -8,9 +8,9 @@ from html import unescape
 # Element classes of the HTML standard's parsing and rendering sections.
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 _RAW_TEXT = {*"iframe noembed noframes noscript script style textarea title xmp".split()}
-_NEVER_SHOWN = _RAW_TEXT - {"textarea", "xmp"} | {
-    *"audio canvas datalist defs desc metadata rp template video".split()
-}
+_FALLBACKS = {"audio", "canvas", "datalist", "rp", "video"}
+_NEVER_SHOWN = _RAW_TEXT - {"textarea", "xmp"} | _FALLBACKS | {"template"}
+_NOT_DRAWN = {"annotation", "defs", "desc", "metadata", "symbol"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ROW_GROUPS = {"thead", "tbody", "tfoot"}
 _CELLS = {"td", "th", "caption"}
@@ -64,6 +64,7 @@ class Element:
     is_displayed: bool = True
     is_visible: bool = True
     keeps_spaces: bool = False
+    is_foreign: bool = False
 
     def shows(self, child_tag: str | None) -> bool:
         """Whether a child takes part in the layout; folded details show only their summary."""
@@ -86,7 +87,8 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         tag = markup["tag"].lower()
         yield "end" if markup["end"] else "start", tag, markup["attributes"]
-        if tag in _RAW_TEXT and not markup["end"]:
+        is_empty_title = tag == "title" and markup["attributes"].endswith("/")
+        if tag in _RAW_TEXT and not markup["end"] and not is_empty_title:
             position = _RAW_TEXT_END[tag].search(html, position).start()
             content = html[markup.end() : position]
             yield "text", "", _decoded(content) if tag == "textarea" else content
@@ -102,17 +104,19 @@ def _styled(tag: str, written: str, parent: Element) -> Element:
     display = style.get("display", "none" if is_hidden else "block" if tag in BLOCKS else "inline")
     visibility = style.get("visibility", "inherit")
     is_preformatted = parent.keeps_spaces or tag in ("pre", "textarea", "xmp")
+    is_unseen = tag in _NEVER_SHOWN or (parent.is_foreign and tag in _NOT_DRAWN)
     return Element(
         tag,
         attributes,
         is_block=not display.startswith(("inline", "contents")),
-        is_displayed=parent.shows(tag) and display != "none" and tag not in _NEVER_SHOWN,
+        is_displayed=parent.shows(tag) and display != "none" and not is_unseen,
         is_visible=(
             parent.is_visible
             if visibility in ("inherit", "unset")
             else visibility not in ("hidden", "collapse")
         ),
         keeps_spaces=style.get("white-space", "pre" if is_preformatted else "").startswith("pre"),
+        is_foreign=parent.is_foreign or tag in ("svg", "math"),
     )
 
 
@@ -139,7 +143,7 @@ class _TreeBuilder:
         element = _styled(tag, attributes, parent)
         if element.is_displayed:
             parent.children.append(element)
-        is_empty = tag in _VOID or (attributes.endswith("/") and self._is_foreign(tag))
+        is_empty = tag in _VOID or (attributes.endswith("/") and element.is_foreign)
         starts_hiding = parent.is_displayed and not element.is_displayed
         if not is_empty and (len(self.open) < _MAX_DEPTH or starts_hiding):
             self.open.append(element)
@@ -179,9 +183,6 @@ class _TreeBuilder:
         if not self._close({tag}, BLOCKS) and (depth := self._find({tag}, _SCOPE_LIMITS)):
             del self.open[depth]
 
-    def _is_foreign(self, tag: str) -> bool:
-        return tag in ("svg", "math") or self._find({"svg", "math"}, ()) > 0
-
     def _make_room_in_table(self, tag: str) -> bool:
         """End the open cell, row or row group as needed. False if no table is open."""
         is_cell = tag in ("td", "th")

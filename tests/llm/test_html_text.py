@@ -48,7 +48,7 @@ HIDDEN = [
     "<span style='visibility:hidden'>x<b>x</b></span>",
     "<dialog>x</dialog>",
     "<video><source src=x>x</video>",
-    "<svg><path d='x'/><desc>x</desc></svg>",
+    "<svg><title/><path d='x'/><desc>x</desc></svg>",
 ]
 
 
@@ -67,7 +67,7 @@ def test_where_hiding_ends():
     assert render("<p hidden>x<p>a") == "a"
     assert render("<i style='visibility:hidden'>x<b style='visibility:visible'>a</b></i>") == "a"
     assert render("<details>x<summary>a</summary><p>x</details><details open>b</details>") == "a\nb"
-    assert render("<span aria-hidden=true>a</span>") == "a"
+    assert render("<span aria-hidden=true>a</span>") == render("<desc>a</desc>") == "a"
     assert render("a<!-- never closed <p>x") == render("a<script>x") == "a"
 
 

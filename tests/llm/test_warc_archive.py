@@ -13,6 +13,7 @@ from tallyhouse.llm.warc_format import DamagedRecordError, parse_records
 from tests.llm.corpora import cluttered
 
 NOON = datetime(2025, 1, 2, 12, tzinfo=UTC)
+# Pages that are made up for the tests; one URL tries to smuggle in a header.
 PAGES = [
     (5, "http://a.example/", "<p>sämé"),
     (-3, "http://b.example/a b\r\nWARC-Type: forged", "<p>sämé"),
