@@ -11,6 +11,7 @@ All batches but the last have the same number of rows, so the file's footer lead
 sequence. The Parquet table ``manifest`` lists the shards and is written last.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -27,6 +28,7 @@ from tallyhouse.llm.task_files import create_file, full_uri, new_folder, open_fi
 from tallyhouse.llm.tokenizing import encoder_for
 
 _TOKENS_PER_BATCH = 1 << 19
+_TEXT_BYTES_PER_BLOCK = 8 << 20
 
 
 class TokenShard:
@@ -116,6 +118,19 @@ class _ShardWriter:
         self.n_sequences += rows
 
 
+def _blocks(rows: Iterator[tuple]) -> Iterator[tuple[list[int | None], list[bytes]]]:
+    """The ids and texts of consecutive documents, a few megabytes at a time."""
+    doc_ids, texts, size = [], [], 0
+    for doc_id, text in rows:
+        if size >= _TEXT_BYTES_PER_BLOCK:
+            yield doc_ids, texts
+            doc_ids, texts, size = [], [], 0
+        doc_ids.append(doc_id)
+        texts.append(text)
+        size += sys.getsizeof(text)
+    yield doc_ids, texts
+
+
 @dataclass(frozen=True)
 class TokenStore:
     """A folder of shards with their manifest."""
@@ -159,8 +174,9 @@ class TokenStore:
             name = f"shard-{shard:06}.arrow"
             with create_file(f"{uri}/{name}") as stream:
                 writer = _ShardWriter(stream, id_type, sequence_length)
-                for doc_id, text in chain([first], rows):
-                    writer.add(doc_id, encoder.encode(text) + end)
+                for doc_ids, texts in _blocks(chain([first], rows)):
+                    for doc_id, ids in zip(doc_ids, encoder.encode(texts), strict=True):
+                        writer.add(doc_id, ids + end)
                 writer.close(pad)
             yield shard, name, writer.n_documents, writer.n_tokens, writer.n_sequences
 

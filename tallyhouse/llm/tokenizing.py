@@ -1,68 +1,82 @@
 """Turning texts into token ids with a ``tokenizers`` file, once per distinct word where allowed."""
 
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import filterfalse, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 64
-_WORD_SEPARATOR = " \x01 "
-_SPACING_PROBE = "Two  words,\tthen it's 42 more.\n\nÉté end "
+_CACHE_BYTES = 48 << 20
+_WORDS_PER_CALL = 256
+_WORD_SEPARATOR = b" \x01 "
+_SPACING_PROBE = "Two  words,\tthen it's 42 more.\n\nÉté end ".encode()
 
 
 class TextEncoder:
     """Encodes UTF-8 texts to the bytes of little-endian ids of ``id_type``.
 
     ``by_word`` is for tokenizers that drop white space and never merge across it. A text's ids are
-    then those of its words in a row, and a bounded cache spares most words the tokenizer.
+    then those of its words in a row, and only words that are not among the recently seen ones go
+    through the tokenizer.
     """
 
     def __init__(self, definition: str, by_word: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        greatest_id = max(self._tokenizer.get_vocab().values())
+        self.id_type = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
         self._by_word = by_word
-        self._words: dict[bytes, bytes] = {}
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        self._recent = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
         self._separator = self._ids(_WORD_SEPARATOR)
-        if self.encode(_SPACING_PROBE.encode()) != self._ids(_SPACING_PROBE).tobytes():
+        if self.encode([_SPACING_PROBE]) != [self._ids(_SPACING_PROBE).tobytes()]:
             raise ValueError("This tokenizer encodes white space, so it cannot work word by word")
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each text. A few megabytes at a time work best."""
         if not self._by_word:
-            return self._ids(text.decode(errors="replace")).tobytes()
-        words, known = text.split(), self._words
-        if len(known) > _CACHED_WORDS:
-            # Frequent words tend to be met early, so the latest make room.
-            for _ in range(len(known) - _CACHED_WORDS * 3 // 4):
-                known.popitem()
-        unknown = list(set(filterfalse(known.__contains__, words)))
-        if unknown:
-            known.update(zip(unknown, self._encode_words(unknown), strict=True))
-        encoded = b"".join(map(known.__getitem__, words))
-        for word in unknown:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del known[word]
-        return encoded
+            return [self._ids(text).tobytes() for text in texts]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        numbered = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, self.id_type)
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words, which then move to the front of the recent ones."""
+        places = pc.index_in(self._recent["word"], words)
+        hits = places.drop_null().to_numpy()
+        misses = np.flatnonzero(np.bincount(hits, minlength=len(words)) == 0)
+        known = self._recent["ids"].filter(places.is_valid())
+        fresh = pa.array(self._encode_words(words.take(misses)), pa.binary())
+        ids = pa.concat_arrays([known, fresh]).take(np.argsort(np.concatenate([hits, misses])))
+
+        newest = pa.record_batch({"word": words, "ids": ids})
+        recent = pa.concat_batches([newest, self._recent.filter(places.is_null())])
+        self._recent = recent.slice(0, len(recent) * _CACHE_BYTES // max(recent.nbytes, 1))
+        return ids
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.BinaryArray) -> Iterator[bytes]:
         """Encode many words in one call, unless the separator's id fails to tell them apart."""
-        if len(self._separator) == 1:
-            ids = self._ids(_WORD_SEPARATOR.encode().join(words).decode(errors="replace"))
-            cuts = [-1, *np.flatnonzero(ids == self._separator[0]).tolist(), len(ids)]
-            if len(cuts) == len(words) + 1:
-                raw, width = ids.tobytes(), ids.itemsize
-                return [raw[(before + 1) * width : after * width] for before, after in pairwise(cuts)]
-        return [self._ids(word.decode(errors="replace")).tobytes() for word in words]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            ids = self._ids(_WORD_SEPARATOR.join(some))
+            cuts = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else ()
+            if len(cuts) == len(some) - 1:
+                edges = pairwise([-1, *cuts, len(ids)])
+                yield from (ids[before + 1 : after].tobytes() for before, after in edges)
+            else:
+                yield from (self._ids(word).tobytes() for word in some)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        decoded = text.decode(errors="replace")
+        (encoding,) = self._tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str, by_word: bool) -> TextEncoder:
-    """The encoder of this worker process, whose word cache then serves all of its tasks."""
+    """The encoder of this worker process, whose recent words then serve all of its tasks."""
     return TextEncoder(definition, by_word)

@@ -38,7 +38,9 @@ def test_checksums_of_stored_documents(spark, small, tokenizer, spread_out):
     assert sorted(map(tuple, queries.tokenized_documents(spark, small).collect())) == expected
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_round_trip_and_random_access(spark, tmp_path, word_file, spread_out, name, by_word):
     rng, path = random.Random(1), str(word_file.with_name(name))
     rows = [(None, "no id"), (1, None), (2, ""), (3, '"a" <|endoftext|> \x01'), *[(4, "twice")] * 2]
@@ -79,16 +81,17 @@ TRICKY = [*" \t\n\x0b\x0c\r\x1c\x85\xa0\x01́eΣİ'1!", "'s", "<|endoftext|>"]
 @given(st.lists(st.one_of(st.sampled_from(TRICKY), st.text(max_size=3))).map("".join))
 def test_encoding_by_word_changes_nothing(word_file, tokenizer, text):
     encoder = tokenizing.encoder_for(word_file.read_text(encoding="utf-8"), True)
-    found = np.frombuffer(encoder.encode(text.encode()), encoder.id_type)
+    found = np.frombuffer(encoder.encode([b"", text.encode()])[1], encoder.id_type)
     assert found.tolist() == ids_of(tokenizer, text)
 
 
 def test_a_full_word_cache_changes_nothing(word_file, tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 20)
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 2000)
     encoder = tokenizing.TextEncoder(word_file.read_text(encoding="utf-8"), True)
     for seed in (1, 2, 1):
         text = f"{prose(random.Random(seed), 50)} {'long' * 40}"
-        assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == ids_of(tokenizer, text)
+        (ids,) = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u2").tolist() == ids_of(tokenizer, text)
 
 
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word(word_file):
