@@ -60,15 +60,16 @@ def near_duplicate_groups(
         linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
         firsts = scratch.materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("first")))
         copies = lookup(linkable, firsts, "digest").select("doc_id", "first")
-        originals = having_key(texts, firsts.select(F.col("first").alias("doc_id")), "doc_id")
+        originals = firsts.select(F.col("first").alias("doc_id"))
 
-        shared = _shared_blocks(originals, similarity, bucket_count(texts))
-        members = scratch.materialize(_neighbourhoods(scratch.materialize(shared)))
-        candidates = scratch.materialize(having_key(texts, members, "doc_id").distinct())
+        sketches = having_key(_shared_blocks(texts, similarity), originals, "doc_id")
+        members = scratch.materialize(_neighbourhoods(scratch.materialize(sketches)))
+        candidates = having_key(texts, members.hint("shuffle_hash"), "doc_id")
+        candidates = scratch.materialize(candidates.distinct())
         lengths = candidates.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"))
         members = _with_tile_counts(lookup(members, lengths, "doc_id"), tile_size, scratch)
 
-        links = _verify(_first_tiles(members), candidates, similarity)
+        links = scratch.materialize(_verify(_first_tiles(members), candidates, similarity))
         roots = component_roots(links.union(copies))
         if (unsettled := _unsettled_tiles(members, roots, 4 * tile_size, scratch)) is not None:
             more_links = scratch.materialize(_verify(unsettled, candidates, similarity))
@@ -88,8 +89,9 @@ def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_rows(texts, describe, "doc_id long, n_shingles long, digest binary")
 
 
-def _shared_blocks(texts: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
+def _shared_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shared block ``keys`` of each sketch that has too few blocks of its own to be done."""
+    buckets = bucket_count(texts)
 
     def blocks_of(doc_id: int, text: bytes) -> np.ndarray:
         parts = []
@@ -101,7 +103,7 @@ def _shared_blocks(texts: DataFrame, similarity: Similarity, buckets: int) -> Da
         return np.frombuffer(b"".join(parts), _BLOCKS.record)
 
     return (
-        _BLOCKS.run(texts, blocks_of, buckets)
+        _BLOCKS.run(texts.dropna(subset="doc_id"), blocks_of, buckets)
         .groupBy("doc_id", F.col("key").bitwiseAND(_BAND_MASK).alias("band"))
         .agg(F.collect_set("key").alias("keys"), F.min("spare").alias("spare"))
         .where(F.size("keys") > F.col("spare"))
@@ -173,7 +175,8 @@ def _unsettled_tiles(
     split = scratch.materialize(split.withColumn("component", F.coalesce("root", "doc_id")))
     sizes = split.groupBy("hub", "component").count()
     mains = sizes.groupBy("hub").agg(F.max(F.struct("count", "component")).alias("main"))
-    outsiders = scratch.materialize(lookup(split, mains, "hub").where("component != main.component"))
+    outsiders = lookup(split, mains, "hub").where("component != main.component")
+    outsiders = scratch.materialize(outsiders)
     if outsiders.isEmpty():
         return None
     heights = outsiders.groupBy("hub").agg(_tiles_needed(tile_size).alias("rows"))
@@ -195,5 +198,6 @@ def _verify(placements: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
     tile = "hub", "row", "column"
     # Once spread over tasks, the placements of a hub can be split when they fetch its text.
-    filled = lookup(placements.repartition(*tile), texts, "doc_id")
+    # Near copies compress so well that Spark would take their files for small enough to broadcast.
+    filled = lookup(placements.repartition(*tile), texts.hint("merge"), "doc_id")
     return filled.groupBy(*tile).applyInArrow(link, "one long, other long")
