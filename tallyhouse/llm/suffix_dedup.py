@@ -33,20 +33,21 @@ from tallyhouse.llm.frames import working_steps
 from tallyhouse.llm.sieve import Sieve, bucket_count, repeated_keys, short_keys
 from tallyhouse.llm.spans import SPAN, cut_spans, identified_texts, spans_by_document
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 _ANCHORS = repeated_keys(np.dtype([("key", "i8"), ("doc_id", "i8")]))
 _SUFFIXES_PER_SORT = 1 << 14
+_SMALLEST_CROWD = 500
 
 
 def remove_later_copies(
-    docs: DataFrame, min_length: int = 50, crowd_size: int = 20_000
+    docs: DataFrame, min_length: int = 50, crowd_size: int | None = None
 ) -> DataFrame:
     """Remove each byte within ``min_length`` bytes that a text with a smaller ``doc_id`` has too.
 
     Texts are compared as UTF-8, on the input, and matches never cross documents. An anchor with
-    more than ``crowd_size`` fragments has its suffixes spread over all parts, by their first
-    ``min_length`` bytes; that changes no result.
+    more than ``crowd_size`` fragments, by default a quarter of an average bucket's, has its
+    suffixes spread over all buckets by their first ``min_length`` bytes; that changes no result.
 
     Each row gives ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges and the bytes
     ``kept``, which may split a character. A null text is empty, and texts of any length are
@@ -60,21 +61,28 @@ def remove_later_copies(
     layout = _Fragmenting(min_length, bucket_count(texts))
     fragments = Sieve(layout.fragment, SPAN, layout.thin, layout.later_copies)
     with working_steps(docs.sparkSession) as scratch:
-        named = texts.dropna(subset="doc_id").select("doc_id", "text")
-        repeated = scratch.materialize(_ANCHORS.run(named, layout.anchors, layout.buckets))
-        crowds = scratch.materialize(repeated.groupBy("key").count().where(f"count > {crowd_size}"))
-        wanted = lookup(repeated, crowds, "key", how="left").groupBy("doc_id")
-        wanted = scratch.materialize(
-            wanted.agg(
-                F.collect_set("key").alias("keys"),
-                F.collect_set(F.when(F.isnotnull("count"), F.col("key"))).alias("crowded"),
-            )
-        )
-        copies = fragments.run(lookup(texts, wanted, "doc_id"), layout.fragments, layout.buckets)
+        # Storing the join frees its shuffle before the larger one of the fragments begins.
+        with Scratch(docs.sparkSession) as passing:
+            wanted = _repeated_anchors(texts, layout, crowd_size, passing)
+            suspects = scratch.materialize(lookup(texts, wanted, "doc_id"))
+        copies = fragments.run(suspects, layout.fragments, layout.buckets)
         spans = materialize(spans_by_document(copies))
     return cut_spans(texts, spans)
 
 
+def _repeated_anchors(
+    texts: DataFrame, layout: "_Fragmenting", crowd_size: int | None, scratch: Scratch
+) -> DataFrame:
+    """Per document, the ``keys`` of its anchors that occur twice, and the ``crowded`` ones."""
+    named = texts.dropna(subset="doc_id").select("doc_id", "text")
+    repeated = scratch.materialize(_ANCHORS.run(named, layout.anchors, layout.buckets))
+    crowd_size = crowd_size or max(repeated.count() // (4 * layout.buckets), _SMALLEST_CROWD)
+    crowds = scratch.materialize(repeated.groupBy("key").count().where(F.col("count") > crowd_size))
+    by_document = lookup(repeated, crowds, "key", how="left").groupBy("doc_id")
+    crowded = F.collect_set(F.when(F.isnotnull("count"), F.col("key"))).alias("crowded")
+    return scratch.materialize(by_document.agg(F.collect_set("key").alias("keys"), crowded))
+
+
 def longest_previous_factors(owners: np.ndarray, common: np.ndarray, at_least: int) -> np.ndarray:
     """For sorted suffixes, the longest match of each with a suffix of a smaller owner.
 
