@@ -47,10 +47,24 @@ def _count_meetings(sized: DataFrame, tile: int) -> DataFrame:
     return met.groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
 
+def fan_out(rows: DataFrame, partners: DataFrame, key: str, tile: int = 16 * TILE) -> DataFrame:
+    """A many-to-many join in which a key's rows meet its partners in tiles of about ``tile`` rows.
+
+    Adaptive execution splits a join by the size of its inputs, which says nothing of its output.
+    """
+    needed = rows.groupBy(key).agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    hot, tiles = materialize(needed.where("tiles > 1")), F.coalesce("tiles", F.lit(1))
+    one = F.pmod(F.xxhash64(*rows.columns), tiles).alias("tile")
+    each = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    dealt = lookup(rows, hot, key, how="left").select(*rows.columns, one)
+    copied = lookup(partners, hot, key, how="left").select(*partners.columns, each)
+    return dealt.join(copied, [key, "tile"]).drop("tile")
+
+
 def _found_aside(pairs: DataFrame, aside: DataFrame, own: str, others: DataFrame) -> DataFrame:
     """A row per pair and basket that its ``own`` member set aside and the other member is in."""
     other = "b" if own == "a" else "a"
-    chances = pairs.join(aside.withColumnRenamed("member", own), own)
+    chances = fan_out(pairs, aside.withColumnRenamed("member", own), own)
     present = others.select("basket", F.col("member").alias(other))
     found = lookup(chances, present, "basket", other, how="left_semi")
     return found.select("a", "b", F.lit(1).alias("baskets"))
@@ -101,7 +115,7 @@ def _subsets() -> Column:
 def _extensions(sets: DataFrame, steps: DataFrame) -> DataFrame:
     """The sets one member larger whose every subset is among ``sets``."""
     open_ended = sets.select("members", F.element_at("members", -1).alias("last"))
-    grown = open_ended.join(steps, "last").select(F.array_append("members", F.col("next")))
+    grown = fan_out(open_ended, steps, "last").select(F.array_append("members", F.col("next")))
     subsets = grown.toDF("members").withColumn("subset", _subsets())
     known = lookup(subsets, sets.select("members").toDF("subset"), "subset", how="left_semi")
     return known.groupBy("members").count().where(F.col("count") == F.size("members")).drop("count")
@@ -114,7 +128,7 @@ def _extend_holders(holders: DataFrame, candidates: DataFrame, memberships: Data
         F.element_at("members", -1).alias("member"),
         "members",
     )
-    chances = holders.withColumnRenamed("members", "start").join(split, "start")
+    chances = fan_out(holders.withColumnRenamed("members", "start"), split, "start")
     held = lookup(chances, memberships, "basket", "member", how="left_semi")
     return held.select("basket", "members")
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
+from tallyhouse.operators.cooccurrence import fan_out
 from tallyhouse.operators.joins import key_filter, lookup
 from tallyhouse.operators.ordered import SlicedOrder
 from tallyhouse.queries import all_queries
@@ -102,6 +103,15 @@ def test_a_rank_and_a_running_sum_share_one_join_for_their_offsets(spark):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_the_output_of_a_hot_many_to_many_key_is_spread_over_tasks(spark):
+    rows = spark.range(900).withColumn("key", F.greatest(F.col("id") - 799, F.lit(0)))
+    joined = fan_out(rows, rows.withColumnRenamed("id", "partner"), "key", tile=20)
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == joined.distinct().count() == 800 * 800 + 100
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_versions_are_reduced_before_their_only_shuffle(spark, small):
     plan = final_plan(all_queries()["stg_order_items"](spark, small))
     assert plan.count("Exchange") == 1
