@@ -66,6 +66,8 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
         fact.replace(in_date_order(rebuilt), progress=reached)
         return _changes(fact.read().limit(0), fact.read())
 
+    if not any(reached.values()):
+        raise RuntimeError(f"The fact at {fact.root} was built from logs that are staged elsewhere")
     applied = fact.progress() or {}
     new = [warehouse.staging(table).appended_since(applied.get(table, 0)) for table in LOG_TABLES]
     with Scratch(fact.spark) as scratch:

@@ -236,6 +236,8 @@ def test_shop_staging_and_models_in_three_databases(spark, cli, shop):
     assert rows_of(target.read("fact_orders"), "item_id") == [(2,), (3,)]
     assert cli("nightly", *places, "--full-load", "--target", target.url, "--connections", 2) == 0
     assert rows_of(target.read("rpt_seller_ranking"), "total_revenue") == [(1110,)]
+    with pytest.raises(RuntimeError, match="staged elsewhere"):
+        cli("refresh-fact")
 
 
 def test_backfill_from_plain_files(spark, cli, warehouse, tmp_path):
