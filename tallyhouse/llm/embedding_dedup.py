@@ -13,18 +13,19 @@ index is broadcast. Tasks emit link counts and spanning links, never all pairs.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import expand
 from tallyhouse.llm.frames import long_id, working_steps
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import SlicedOrder
 from tallyhouse.sources.scratch import materialize
 
 _PIVOT_COUNTS = 256, 65_536
@@ -64,14 +65,9 @@ def embedding_groups(
     link. Repeated rows are separate vectors, but rows that share an id share a component. No rows
     give no rows, and other columns are ignored.
     """
-    is_usable = (
-        F.isnotnull("vec_id")
-        & F.forall("embedding", lambda value: F.abs(value) < math.inf)
-        & F.exists("embedding", lambda value: value != 0)
-    )
     halves = [F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")]
     rows = vectors.select(
-        long_id("vec_id"), "embedding", F.when(is_usable, F.struct(*halves)).alias("digest")
+        long_id("vec_id"), "embedding", F.when(_is_usable(), F.struct(*halves)).alias("digest")
     )
     with working_steps(vectors.sparkSession) as scratch:
         rows = scratch.materialize(rows)
@@ -108,6 +104,62 @@ def embedding_groups(
     )
 
 
+def link_recall(
+    vectors: DataFrame,
+    groups: DataFrame,
+    threshold: float = 0.9,
+    every: int = 100,
+    block_size: int = 10_000,
+) -> float | None:
+    """The share of true links that ``embedding_groups`` found, or None if there are none.
+
+    The vectors whose id is divisible by ``every`` are compared with all by brute force, in one scan
+    for each ``block_size`` of them.
+    """
+    is_query = F.col("vec_id") % every == 0
+    usable = vectors.where(_is_usable()).select("vec_id", "embedding")
+    queries = SlicedOrder.of(usable.where(is_query), [], ["vec_id"]).running_sum("place", F.lit(1))
+    numbered, true_links = materialize(queries.rows()), 0
+    for first in range(1, queries.row_count + 1, block_size):
+        block = numbered.where(F.col("place").between(first, first + block_size - 1)).toArrow()
+        units = {length: _unit_vectors(rows["embedding"]) for length, rows in _by_length(block)}
+        counts = usable.mapInArrow(partial(_count_close, units, threshold), "close long")
+        true_links += counts.agg(F.sum("close")).first()[0] - len(block)
+    (found,) = groups.where(is_query).agg(F.sum("n_links")).first()
+    return found / true_links if true_links else None
+
+
+def _count_close(
+    queries: dict[int, np.ndarray], threshold: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for part in _even_parts(batches, max(map(len, queries.values()))):
+        units = _unit_vectors(part["embedding"])
+        if (alike := queries.get(units.shape[1])) is not None:
+            yield pa.record_batch({"close": [np.count_nonzero(units @ alike.T >= threshold)]})
+
+
+def _is_usable() -> Column:
+    return (
+        F.isnotnull("vec_id")
+        & F.forall("embedding", lambda value: F.abs(value) < math.inf)
+        & F.exists("embedding", lambda value: value != 0)
+    )
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    lengths = pc.list_value_length(rows["embedding"])
+    for length in lengths.unique():
+        yield length.as_py(), rows.filter(pc.equal(lengths, length))
+
+
+def _even_parts(batches: Iterable[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
+    """Vectors of one length, few enough at a time to be multiplied with so many partners."""
+    step = max(_CELLS_PER_STEP // partners, 1)
+    for batch in batches:
+        for _, alike in _by_length(batch):
+            yield from (alike.slice(start, step) for start in range(0, len(alike), step))
+
+
 def _tile_pairs(described: DataFrame, posted: int, tile_size: int) -> DataFrame:
     """The pivot lists. A long one is cut into tiles, of which every two meet in a task."""
     postings = described.select(
@@ -165,15 +217,9 @@ class _Search:
     threshold: float
 
     def describe(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(_CELLS_PER_STEP // self.pivots, 1)
-        for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"])
-            for length in lengths.unique():
-                alike = batch.filter(pc.equal(lengths, length))
-                for start in range(0, len(alike), step):
-                    part = alike.slice(start, step)
-                    nearest = self._nearest(_unit_vectors(part["embedding"]))
-                    yield part.append_column("nearest", pa.array(list(nearest.astype(np.int32))))
+        for part in _even_parts(batches, self.pivots):
+            nearest = self._nearest(_unit_vectors(part["embedding"]))
+            yield part.append_column("nearest", pa.array(list(nearest.astype(np.int32))))
 
     def link(self, key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         """Per linked vector of two tiles: its links there, and one vector connected with it."""

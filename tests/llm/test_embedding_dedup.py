@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.embedding_dedup import PivotIndex, embedding_groups
+from tallyhouse.llm.embedding_dedup import PivotIndex, embedding_groups, link_recall
 from tests.llm.corpora import cluttered, least_reachable
 
 
@@ -52,6 +52,17 @@ def test_crowds_copies_and_chains_equal_brute_force(spark, spread_out, tile_size
     assert grouped(spark, enumerate(vectors.tolist()), index=index) == expected
 
 
+def test_measured_recall_shows_up_a_poor_index(spark):
+    rng = np.random.default_rng(3)
+    base = unit(rng.normal(size=(200, 64)))
+    rows = list(enumerate([*np.vstack([base, at_cosine(rng, base, 0.91)]).tolist(), None, [1.0]]))
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    groups = embedding_groups(vectors, index=PivotIndex(posted=1))
+    found = groups.where("vec_id % 2 = 0 AND n_links = 1").count()
+    assert link_recall(vectors, groups, every=2, block_size=70) == found / 200 < 0.7
+    assert link_recall(vectors.limit(0), groups) is None
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(None, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1e300, 2e300])]
