@@ -170,10 +170,13 @@ def _tile_pairs(described: DataFrame, posted: int, tile_size: int) -> DataFrame:
     tile_counts = postings.groupBy("dimensions", "pivot").agg(
         F.ceil(F.count("*") / tile_size).alias("tiles")
     )
-    tiled = lookup(postings, tile_counts, "dimensions", "pivot").select(
+    # Few lists are long. Stored, their true size spares the vectors a shuffle for this join.
+    long_lists = materialize(tile_counts.where("tiles > 1"))
+    tiles = F.coalesce("tiles", F.lit(1))
+    tiled = lookup(postings, long_lists, "dimensions", "pivot", how="left").select(
         "*",
-        F.pmod("digest.low", "tiles").alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"),
+        F.pmod("digest.low", tiles).alias("tile"),
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("partner"),
     )
     sides = {"left": F.least("tile", "partner"), "right": F.greatest("tile", "partner")}
     return tiled.withColumns(sides).drop("tiles", "partner")
