@@ -8,7 +8,7 @@ Previous Factor in linear time and applications", 2008). To learn whether that m
 So the suffix array is built in independent parts. A suffix's anchor is the least hash of the short
 grams within its first ``min_length`` bytes, so suffixes that match have the same anchor.
 Neighbouring suffixes mostly share it and travel together, as one fragment of text. A first pass
-finds the anchors that occur twice, and only their fragments are shuffled. Hashes merely decide
+finds the anchors that two texts share, and only their fragments are shuffled. Hashes merely decide
 where a suffix is sorted; all matches are made on the bytes.
 """
 
@@ -35,9 +35,9 @@ from tallyhouse.llm.spans import SPAN, cut_spans, identified_texts, spans_by_doc
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch, materialize
 
-_ANCHORS = repeated_keys(np.dtype([("key", "i8"), ("doc_id", "i8")]))
+_ANCHORS = repeated_keys(np.dtype([("key", "i8"), ("doc_id", "i8"), ("fragments", "i4")]))
 _SUFFIXES_PER_SORT = 1 << 14
-_SMALLEST_CROWD = 500
+_CROWD_SIZES = 500, 20_000
 
 
 def remove_later_copies(
@@ -73,11 +73,12 @@ def remove_later_copies(
 def _repeated_anchors(
     texts: DataFrame, layout: "_Fragmenting", crowd_size: int | None, scratch: Scratch
 ) -> DataFrame:
-    """Per document, the ``keys`` of its anchors that occur twice, and the ``crowded`` ones."""
+    """Per document, the ``keys`` of the anchors it shares with others, and the ``crowded`` ones."""
     named = texts.dropna(subset="doc_id").select("doc_id", "text")
     repeated = scratch.materialize(_ANCHORS.run(named, layout.anchors, layout.buckets))
-    crowd_size = crowd_size or max(repeated.count() // (4 * layout.buckets), _SMALLEST_CROWD)
-    crowds = scratch.materialize(repeated.groupBy("key").count().where(F.col("count") > crowd_size))
+    crowd_size = crowd_size or int(np.clip(repeated.count() / layout.buckets / 4, *_CROWD_SIZES))
+    counts = repeated.groupBy("key").agg(F.sum("fragments").alias("count"))
+    crowds = scratch.materialize(counts.where(F.col("count") > crowd_size))
     by_document = lookup(repeated, crowds, "key", how="left").groupBy("doc_id")
     crowded = F.collect_set(F.when(F.isnotnull("count"), F.col("key"))).alias("crowded")
     return scratch.materialize(by_document.agg(F.collect_set("key").alias("keys"), crowded))
@@ -141,8 +142,8 @@ class _Fragmenting:
         return np.dtype(list(fields))
 
     def anchors(self, doc_id: int, text: bytes) -> np.ndarray:
-        keys, _ = self._runs(text)
-        return records_like(_ANCHORS.record, len(keys), key=keys, doc_id=doc_id)
+        keys, counts = np.unique(self._runs(text)[0], return_counts=True)
+        return records_like(_ANCHORS.record, len(keys), key=keys, doc_id=doc_id, fragments=counts)
 
     def fragments(
         self, doc_id: int, variant: int, text: bytes, wanted: list[int], crowded: list[int]
