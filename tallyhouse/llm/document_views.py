@@ -4,6 +4,7 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,12 +27,14 @@ _CHARACTER_CLASSES = {
     "line breaks": list(b"\n"),
 }
 _STEPS = 24
+# The first bytes of a word stand in for its stem, so that inflected forms share a feature.
+_STEM = itemgetter(slice(4))
 
 
 def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """``doc_id`` and one array of features per view, made from whole texts without a shuffle.
 
-    ``content`` holds the words, the runs of punctuation and how much the words repeat.
+    ``content`` holds the words, their stems, the runs of punctuation and how much words repeat.
     ``metadata`` holds the values of the named columns and measurements of the page, such as its
     length and density of line breaks, but knows no word.
     """
@@ -59,8 +62,7 @@ def _content(text: bytes) -> np.ndarray:
     words, marks = lowered.translate(_ONLY_WORDS).split(), lowered.translate(_ONLY_MARKS).split()
     counts, total = Counter(words), max(len(words), 1)
     features = [
-        *map(xxh32_intdigest, counts),
-        *map(xxh32_intdigest, dict.fromkeys(marks)),
+        *map(xxh32_intdigest, dict.fromkeys([*counts, *map(_STEM, counts), *marks])),
         *_gauge("repeated words", (len(words) - len(counts)) / total),
         *_gauge("commonest word", math.sqrt((max(counts.values(), default=1) - 1) / total)),
         *_gauge("stutters", math.sqrt(sum(map(bytes.__eq__, words, words[1:])) / total)),
