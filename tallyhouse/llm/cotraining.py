@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.document_views import VIEWS, document_views
 from tallyhouse.llm.frames import long_id
@@ -26,6 +28,7 @@ from tallyhouse.sources.scratch import materialize
 
 _HELD_OUT_EVERY = 4
 _PROPOSALS = "doc_id long, target string, teacher string, label int, log_odds double"
+_LESSONS = ", ".join([_PROPOSALS, *(f"{view} array<int>" for view in VIEWS)])
 
 
 @dataclass(frozen=True)
@@ -97,28 +100,25 @@ def co_train(
     views: DataFrame, labels: DataFrame, targets: Sequence[str], settings: CoTraining
 ) -> dict[str, ViewPair]:
     """The models for each of the ``targets`` that can be learned from the ``document_views``."""
-    agreed = [F.when(F.min(t) == F.max(t), (F.max(t).cast("int"))).alias(t) for t in targets]
+    agreed = [F.when(F.min(t) == F.max(t), F.max(t).cast("int")).alias(t) for t in targets]
     known = labels.groupBy(long_id("doc_id")).agg(*agreed).dropna(how="all", subset=targets)
     in_seeded_order = F.xxhash64("doc_id", F.lit(settings.seed)).alias("order")
     drawn = having_key(known, views, "doc_id").select("*", in_seeded_order)
     sample = _with_views(drawn.orderBy("order", "doc_id").limit(settings.max_labelled), views)
     sample = sample.sort_by([("order", "ascending"), ("doc_id", "ascending")])
-    labelled = {
-        target: sample.select([*VIEWS, target]).rename_columns([*VIEWS, "label"]).drop_null()
-        for target in targets
-        if pc.count_distinct(sample[target]).as_py() > 1
-    }
-    if not labelled:
+    learnable = [target for target in targets if pc.count_distinct(sample[target]).as_py() > 1]
+    if not learnable:
         return {}
-
-    proposals = views.sparkSession.createDataFrame([], _PROPOSALS)
-    taught = _with_views(proposals.limit(0), views)
+    taught = to_arrow_schema(StructType.fromDDL(_LESSONS)).empty_table()
 
     def fit_all() -> dict[str, ViewPair]:
-        return {
-            target: ViewPair.fit(rows, taught.filter(pc.field("target") == target))
-            for target, rows in labelled.items()
-        }
+        fitted = {}
+        for target in learnable:
+            labelled = sample.select([*VIEWS, target]).rename_columns([*VIEWS, "label"])
+            own_lessons = taught.filter(pc.equal(taught["target"], target))
+            fitted[target] = ViewPair.fit(labelled.drop_null(), own_lessons)
+            pa.default_memory_pool().release_unused()
+        return fitted
 
     pairs = fit_all()
     for _ in range(settings.rounds):

@@ -73,8 +73,9 @@ class FeatureModel:
 def _occurrences(documents: pa.ListArray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The document and the feature's position, for each time that one of the features occurs."""
     positions = pc.index_in(documents.flatten(), pa.array(features))
-    rows = documents.value_parent_indices().filter(positions.is_valid())
-    return rows.to_numpy(), positions.drop_null().to_numpy()
+    ends = np.cumsum(documents.value_lengths().to_numpy())
+    rows = ends.searchsorted(pc.indices_nonzero(positions.is_valid()).cast(pa.int64()), "right")
+    return rows, positions.drop_null().to_numpy()
 
 
 def _telling_features(documents: pa.ListArray, labels: np.ndarray) -> np.ndarray:
