@@ -1,12 +1,12 @@
 """Choosing one whole row per key, comparing two versions of a table, and applying changes.
 
-The choice is an aggregate rather than a window: every task reduces its own rows to one per key
-before the shuffle, so a key that holds a large share of the table costs no more than any other.
+Every task reduces its own rows to one per key before the shuffle, by a partial aggregate or a
+window limit, so a key that holds a large share of the table costs no more than any other.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lacking_key
@@ -38,7 +38,12 @@ def latest_per_key(
 
     Null is least. ``count_as`` names an extra column with the number of rows the key had.
     """
-    return _one_per_key(F.max, rows, key, order_by, count_as)
+    if count_as or rows.isStreaming:
+        return _one_per_key(F.max, rows, key, order_by, count_as)
+    rest = [name for name in rows.columns if name not in (*key, *order_by)]
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, [*order_by, *rest]))
+    ranked = rows.withColumn("_recency", F.row_number().over(latest_first))
+    return ranked.where("_recency = 1").drop("_recency")
 
 
 def first_per_key(

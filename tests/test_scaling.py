@@ -115,7 +115,7 @@ def test_the_output_of_a_hot_many_to_many_key_is_spread_over_tasks(spark):
 def test_versions_are_reduced_before_their_only_shuffle(spark, small):
     plan = final_plan(all_queries()["stg_order_items"](spark, small))
     assert plan.count("Exchange") == 1
-    assert plan.index("Exchange") < plan.index("partial_max")
+    assert plan.index("Exchange") < re.search(r"WindowGroupLimit .* 1, Partial", plan).start()
     assert "PushedFilters: [IsNotNull" in plan
 
 
