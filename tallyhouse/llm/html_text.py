@@ -13,6 +13,9 @@ _COLLAPSIBLE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 _INTEGER = re.compile(r"\s*([-+]?[0-9]{1,9})")
 _FIXED_SPACE = "\xa0"
 _INDENTS = {"blockquote": "  ", "dd": "  "}
+# Roman numerals and their values.
+_ROMAN_SIGNS = "m cm d cd c xc l xl x ix v iv i".split()
+_ROMAN_VALUES = 1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1
 _COLUMN_GAP = 2
 # Text is never cut, but other rows are not padded beyond these widths to line up with it.
 _WIDEST_COLUMN = 80
@@ -24,8 +27,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks start new lines, paragraphs and headings are set off by a blank line, list items get
     indented markers, table cells are aligned in columns and preformatted text keeps its spaces.
-    Navigation and footers stay, since a reader sees them. Scripts, comments, the head and
-    whatever an attribute or inline style hides do not; style sheets are not applied.
+    Navigation, footers and button labels stay, since a reader sees them. Scripts, comments, the
+    head and whatever an attribute, an inline style or a style sheet in the page hides do not.
 
     Every input row gives one row, repeats and null ids or URLs included. Null or empty HTML gives
     an empty text, broken markup is repaired as browsers do, pages of any length are rendered
@@ -124,15 +127,30 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(written[1]) if written else default
 
 
+def _numeral(number: int, kind: str) -> str:
+    """A number in a list's letters or Roman numerals, or in digits where those cannot spell it."""
+    spelled = ""
+    if kind in ("a", "A") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, 26)
+            spelled = chr(ord("a") + letter) + spelled
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for sign, value in zip(_ROMAN_SIGNS, _ROMAN_VALUES, strict=True):
+            times, number = divmod(number, value)
+            spelled += sign * times
+    return (spelled.upper() if kind.isupper() else spelled) or str(number)
+
+
 def _markers(parent: Element) -> Iterator[str]:
     """The bullet or number of each list item among an element's children."""
     elements = (child for child in parent.children if isinstance(child, Element))
     items = [child for child in elements if child.tag == "li" and child.is_block]
     step = -1 if "reversed" in parent.attributes else 1
     number = _integer(parent, "start", 1 if step > 0 else len(items))
+    kind = parent.attributes.get("type", "1")
     for item in items:
         number = _integer(item, "value", number)
-        yield f"{number}. " if parent.tag == "ol" else "- "
+        yield f"{_numeral(number, kind)}. " if parent.tag == "ol" else "- "
         number += step
 
 

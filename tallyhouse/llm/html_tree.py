@@ -1,9 +1,12 @@
 """The visible part of a web page as a tree, with the tags that its author left out filled in."""
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+
+from tallyhouse.llm.html_style import DECLARATION, Names, StyleSheet, names_of
 
 # Element classes of the HTML standard's parsing and rendering sections.
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
@@ -11,6 +14,7 @@ _RAW_TEXT = {*"iframe noembed noframes noscript script style textarea title xmp"
 _FALLBACKS = {"audio", "canvas", "datalist", "rp", "video"}
 _NEVER_SHOWN = _RAW_TEXT - {"textarea", "xmp"} | _FALLBACKS | {"template"}
 _NOT_DRAWN = {"annotation", "defs", "desc", "metadata", "symbol"}
+_INPUTS_WITH_TEXT = {*"button email number reset search submit tel text url".split()}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ROW_GROUPS = {"thead", "tbody", "tfoot"}
 _CELLS = {"td", "th", "caption"}
@@ -49,7 +53,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -65,6 +68,7 @@ class Element:
     is_visible: bool = True
     keeps_spaces: bool = False
     is_foreign: bool = False
+    names: Names = frozenset()
 
     def shows(self, child_tag: str | None) -> bool:
         """Whether a child takes part in the layout; folded details show only their summary."""
@@ -95,11 +99,30 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     yield "text", "", _decoded(html[position:])
 
 
-def _styled(tag: str, written: str, parent: Element) -> Element:
-    """An element with the visibility that its kind, attributes, style and parent give it."""
-    found = reversed(_ATTRIBUTE.findall(written))
-    attributes = {name.lower(): "".join(value) for name, *value in found}
-    style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(written))}
+
+
+def _style_sheets(tokens: Sequence[tuple[str, str, str]]) -> Iterator[str]:
+    """The text of each style element outside templates, inside a rule for the media it names."""
+    templates = 0
+    for (kind, tag, written), (_, _, css) in pairwise(tokens):
+        if tag == "template":
+            templates = templates + 1 if kind == "start" else max(templates - 1, 0)
+        elif tag == "style" and kind == "start" and not templates:
+            media = _attributes(written).get("media", "").strip().lower()
+            yield css if media in ("", "all", "screen") else f"@media {media} {{{css}}}"
+
+
+def _styled(tag: str, written: str, ancestors: Sequence[Element], sheet: StyleSheet) -> Element:
+    """An element with the visibility that its kind, attributes, styles and parent give it."""
+    attributes, parent = _attributes(written), ancestors[-1]
+    inline = DECLARATION.findall(attributes.get("style", "").lower())
+    style = {name: value for name, value, _ in inline}
+    names = names_of(tag, attributes) if sheet else frozenset()
+    # A sheet hides the whole body only until a script has run.
+    if sheet and tag != "body":
+        style = sheet.style([*(ancestor.names for ancestor in ancestors), names]) | style
     is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     display = style.get("display", "none" if is_hidden else "block" if tag in BLOCKS else "inline")
     visibility = style.get("visibility", "inherit")
@@ -117,12 +140,20 @@ def _styled(tag: str, written: str, parent: Element) -> Element:
         ),
         keeps_spaces=style.get("white-space", "pre" if is_preformatted else "").startswith("pre"),
         is_foreign=parent.is_foreign or tag in ("svg", "math"),
+        names=names,
     )
 
 
+def _shown_value(attributes: dict[str, str]) -> list[str]:
+    """The text on a button or in a field, set off from its neighbours as by the control's frame."""
+    has_text = attributes.get("type", "text").lower() in _INPUTS_WITH_TEXT
+    return [f" {_decoded(attributes['value'])} "] if has_text and "value" in attributes else []
+
+
 class _TreeBuilder:
-    def __init__(self) -> None:
-        self.open = [Element("#root")]
+    def __init__(self, sheet: StyleSheet):
+        self._sheet = sheet
+        self.open = [Element("#root", names=frozenset({"html", "body"}))]
 
     def text(self, text: str) -> None:
         holder = self.open[-1]
@@ -130,6 +161,8 @@ class _TreeBuilder:
             holder.children.append(text)
 
     def start(self, tag: str, attributes: str = "") -> None:
+        if tag == "html" and self._sheet:
+            self.open[0].names = names_of(tag, _attributes(attributes)) | {"body"}
         if tag in ("html", "head", "colgroup"):
             return
         if tag in _TABLE_PARTS:
@@ -140,9 +173,11 @@ class _TreeBuilder:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         parent = self.open[-1]
-        element = _styled(tag, attributes, parent)
+        element = _styled(tag, attributes, self.open, self._sheet)
         if element.is_displayed:
             parent.children.append(element)
+        if tag == "input" and element.is_visible:
+            element.children += _shown_value(element.attributes)
         is_empty = tag in _VOID or (attributes.endswith("/") and element.is_foreign)
         starts_hiding = parent.is_displayed and not element.is_displayed
         if not is_empty and (len(self.open) < _MAX_DEPTH or starts_hiding):
@@ -196,9 +231,10 @@ class _TreeBuilder:
 
 def visible_tree(html: str) -> Element:
     """Parse any string as a page, leaving out all that a browser would not show."""
-    builder = _TreeBuilder()
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    for kind, tag, content in _tokens(html):
+    tokens = list(_tokens(html))
+    builder = _TreeBuilder(StyleSheet("\n".join(_style_sheets(tokens))))
+    for kind, tag, content in tokens:
         if kind == "text":
             builder.text(content)
         elif kind == "start":

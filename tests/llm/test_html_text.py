@@ -21,6 +21,9 @@ LAYOUTS = {
     "bullets": ("<ul><li>a<li>b<ul><li>c<li>d</ul><li>e</ul>", "- a\n- b\n  - c\n  - d\n- e"),
     "numbers": ("<ol start=9><li>a<li>b<br>c<li value=3>d</ol>", "9. a\n10. b\n    c\n3. d"),
     "reversed": ("<ol reversed><li>a<li hidden>x<li>b</ol>", "2. a\n1. b"),
+    "letters": ("<ol type=a start=26><li>a<li>b<li value=0>c</ol>", "z. a\naa. b\n0. c"),
+    "roman": ("<ol type=I start=1994><li>a<li value=4000>b</ol>", "MCMXCIV. a\n4000. b"),
+    "controls": ("a<input value='b &amp; c'><input type=SUBMIT value=d>e", "a b & c d e"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "table": ("<table><tr><th>name<th>n<tr><td>x<td>100</table>", "name  n\nx     100"),
     "implied row": ("<table><td>a<td>b</table>", "a  b"),
@@ -49,6 +52,28 @@ HIDDEN = [
     "<dialog>x</dialog>",
     "<video><source src=x>x</video>",
     "<svg><title/><path d='x'/><desc>x</desc></svg>",
+    "<input type=hidden value=x><input type=password value=x><input type=radio value=x>",
+]
+STYLED_PAGE = "<html class=js><body><div id=top><p>a <b class='Note wide:shown'>b</b></div>"
+HIDING_SHEETS = [
+    ".Note{display:none}",
+    "i, B.Note { color: red; DISPLAY : None",
+    "@import 'x'; /* } */ q{content:'}'} .js #top b{visibility:hidden}",
+    "#top b{display:none} p .Note{display:inline}",
+    "b{display:inline} b{display:none}",
+    "b{display:none !important} #top .Note{display:inline}",
+    "b{display:none} p:hover b, b::after{display:inline}",
+    "b{display:none} @media print{b{display:inline}}",
+]
+HARMLESS_SHEETS = [
+    ".note, b.other, p div b, b b{display:none}",
+    "/* b{display:none} */",
+    "b{display:none} .Note{display:inline}",
+    "body{display:none}",
+    "@media (max-width:400px){b{display:none}}",
+    "b[lang], b:not(.Note), i + b, :is(i, b, :not(q)) q{display:none}",
+    "b{display:none} p > b{display:inline}",
+    r".Note{display:none} @media (min-width:40em){.wide\:shown{display:inline}}",
 ]
 
 
@@ -63,6 +88,31 @@ def test_hidden_content(html):
     assert render(f"a {html} b") == "a b"
 
 
+@pytest.mark.parametrize("css", HIDING_SHEETS)
+def test_style_sheets_hide_wherever_they_stand(css):
+    style = f"<style>{css}</style>"
+    assert render(style + STYLED_PAGE) == render(STYLED_PAGE + style) == "a"
+
+
+@pytest.mark.parametrize("css", HARMLESS_SHEETS)
+def test_text_stays_unless_a_sheet_is_sure_to_hide_it(css):
+    assert render(f"<style>{css}</style>{STYLED_PAGE}") == "a b"
+
+
+def test_sheets_that_do_not_apply():
+    style = "<style>b{display:none}</style>"
+    for unused in ("<!--{}-->", "<template>{}</template>", "<noscript>{}</noscript>"):
+        assert render(unused.format(style) + "<b>a") == "a"
+    assert render("<style media=print>b{display:none}</style><b>a") == "a"
+    assert render(f"{style}<b style='display:inline'>a") == "a"
+    assert render("<style>p{visibility:hidden} b{visibility:visible}</style><p>x<b>a") == "a"
+
+
+@given(st.lists(st.sampled_from([*"{}()[],;:.#*>\\'/ b", "display:none", "display:block"])))
+def test_any_style_sheet_renders(pieces):
+    assert render(f"<style>{''.join(pieces)}</style>a <b>b</b>") in ("a", "a b")
+
+
 def test_where_hiding_ends():
     assert render("<p hidden>x<p>a") == "a"
     assert render("<i style='visibility:hidden'>x<b style='visibility:visible'>a</b></i>") == "a"
