@@ -8,6 +8,9 @@ count the pivots that two vectors share, and pairs that share enough have their
 The pivots are seeded random directions. Sampled ones would crowd into a large group of near copies
 and tear it apart. With these, the chance to find a pair depends only on its angle, and no fitted
 index is broadcast. Tasks emit link counts and spanning links, never all pairs.
+
+The lists hold every vector several times. They are searched a share at a time, and each share's
+shuffle is freed before the next, so that it holds about one copy of the vectors.
 """
 
 import math
@@ -24,13 +27,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import expand
 from tallyhouse.llm.frames import long_id, working_steps
 from tallyhouse.operators.components import component_roots
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import SlicedOrder
 from tallyhouse.sources.scratch import materialize
 
 _PIVOT_COUNTS = 256, 65_536
 _TILE_SIZES = 256, 16_384
 _CELLS_PER_STEP = 1 << 21
+_TILE_PAIR = "dimensions", "pivot", "left", "right"
 
 
 @dataclass(frozen=True)
@@ -69,29 +73,30 @@ def embedding_groups(
     rows = vectors.select(
         long_id("vec_id"), "embedding", F.when(_is_usable(), F.struct(*halves)).alias("digest")
     )
+    distinct = (
+        rows.dropna(subset="digest")
+        .groupBy("digest", "embedding")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    )
     with working_steps(vectors.sparkSession) as scratch:
-        rows = scratch.materialize(rows)
-        distinct = scratch.materialize(
-            rows.dropna(subset="digest")
-            .groupBy("digest", "embedding")
-            .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        )
-        count = distinct.count()
+        digests = scratch.materialize(rows.drop("embedding"))
+        (count,) = digests.agg(F.count_distinct("digest")).first()
         pivots = index.pivots or int(np.clip(16 * math.isqrt(count), *_PIVOT_COUNTS))
         tile_size = index.tile_size or int(np.clip(4 * count * index.posted / pivots, *_TILE_SIZES))
         search = _Search(index, pivots, threshold)
         described = scratch.materialize(
             distinct.mapInArrow(search.describe, f"{distinct.schema.toDDL()}, nearest array<int>")
         )
-        found = scratch.materialize(
-            _tile_pairs(described, index.posted, tile_size)
-            .groupBy("dimensions", "pivot", "left", "right")
-            .applyInArrow(lambda key, tiles: search.link(key, tiles), _Search.FOUND)
+        tiles = _tile_pairs(described, index.posted, tile_size)
+        share = F.pmod(F.xxhash64(*_TILE_PAIR), F.lit(index.posted))
+        found = union_all(
+            scratch.materialize(search.link_all(tiles.where(share == number)))
+            for number in range(index.posted)
         )
 
         firsts = distinct.select("digest", "first_id", "copies")
         links = found.groupBy("digest").agg(F.sum("links").alias("links"))
-        members = lookup(rows, firsts.join(links, "digest", "left"), "digest", how="left")
+        members = lookup(digests, firsts.join(links, "digest", "left"), "digest", how="left")
         n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
         members = materialize(members.select("vec_id", "first_id", n_links.alias("n_links")))
         edges = members.select("vec_id", "first_id").union(found.select("first_id", "linked_id"))
@@ -224,6 +229,10 @@ class _Search:
             nearest = self._nearest(_unit_vectors(part["embedding"]))
             yield part.append_column("nearest", pa.array(list(nearest.astype(np.int32))))
 
+    def link_all(self, tiles: DataFrame) -> DataFrame:
+        pairs = tiles.groupBy(*_TILE_PAIR)
+        return pairs.applyInArrow(lambda key, rows: self.link(key, rows), self.FOUND)
+
     def link(self, key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         """Per linked vector of two tiles: its links there, and one vector connected with it."""
         _, pivot, left, right = (part.as_py() for part in key)
