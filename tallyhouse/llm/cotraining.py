@@ -24,7 +24,7 @@ from tallyhouse.llm.document_views import VIEWS, document_views
 from tallyhouse.llm.frames import long_id
 from tallyhouse.llm.logistic import FeatureModel, fit_logistic, probability
 from tallyhouse.operators.joins import having_key
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 _HELD_OUT_EVERY = 4
 _PROPOSALS = "doc_id long, target string, teacher string, label int, log_odds double"
@@ -92,8 +92,10 @@ def classify_documents(
     than two classes cannot be learned: its score is null and rejects nothing. Every row is scored,
     repeats and null ids included; no rows give no rows. Other columns are ignored.
     """
-    views = materialize(document_views(docs, settings.metadata))
-    return score_views(views, co_train(views, labels, list(wanted), settings), wanted)
+    with Scratch(docs.sparkSession) as scratch:
+        views = scratch.materialize(document_views(docs, settings.metadata))
+        pairs = co_train(views, labels, list(wanted), settings)
+        return materialize(score_views(views, pairs, wanted))
 
 
 def co_train(

@@ -1,6 +1,8 @@
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,16 @@ def test_one_view_teaches_the_other_words_that_no_label_covers(spark):
     assert accuracy(rounds=2) > 0.95
 
 
+def test_only_the_scores_stay_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*.parquet"))
+    docs = spark.createDataFrame([(1, "some words", "a", "en")], COLUMNS)
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert classify_documents(docs, labels, {"quality": 1}).first().keep
+    left = set(shared.rglob("part-*.parquet")) - before
+    assert {pq.read_schema(path).names[-1] for path in left} == {"keep"}
+
+
 def test_odd_rows(spark):
     rng = random.Random(7)
     # Junk that is made up for the test.
