@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,12 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     store.move(draft, path)
 
 
+def read_small_table(uri: str) -> pa.Table:
+    """A whole Parquet folder, for readers that have no Spark session."""
+    store, path = _locate(uri)
+    return pq.read_table(path, filesystem=store)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for random access; one on a mounted disk is mapped into memory."""
     store, path = _locate(uri)

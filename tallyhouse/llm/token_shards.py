@@ -12,8 +12,10 @@ sequence. The Parquet table ``manifest`` lists the shards and is written last.
 """
 
 import sys
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import long_id, map_rows, utf8, working_steps
-from tallyhouse.llm.task_files import create_file, full_uri, new_folder, open_file
+from tallyhouse.llm.task_files import create_file, full_uri, new_folder, open_file, read_small_table
 from tallyhouse.llm.tokenizing import encoder_for
 
 _TOKENS_PER_BATCH = 1 << 19
@@ -62,6 +64,33 @@ class TokenShard:
             begun.append(rest)
 
 
+class TokenSequences:
+    """All sequences of a store under one numbering, for a trainer to draw in any order.
+
+    Only the manifest is read at first. The ``open_shards`` that were used last stay open. A copy
+    that is pickled for another process opens the files anew.
+    """
+
+    def __init__(self, uri: str, open_shards: int = 64):
+        self._arguments = uri, open_shards
+        manifest = read_small_table(f"{uri}/manifest").sort_by("shard").to_pydict()
+        self._files, self._firsts = manifest["file"], manifest["first_sequence"]
+        self._length = sum(manifest["n_sequences"])
+        self._shard = lru_cache(open_shards)(lambda name: TokenShard(f"{uri}/{name}"))
+
+    def __reduce__(self) -> tuple:
+        return type(self), self._arguments
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """A sequence's ids and mask, both as views of its shard."""
+        number = range(len(self))[index]
+        holder = bisect_right(self._firsts, number) - 1
+        return self._shard(self._files[holder])[number - self._firsts[holder]]
+
+
 class _ShardWriter:
     """Cuts a stream of documents into batches of sequences, holding about one batch at a time."""
 

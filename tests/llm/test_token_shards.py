@@ -1,4 +1,5 @@
 import os
+import pickle
 import random
 import zlib
 from itertools import accumulate
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries, tokenizing
-from tallyhouse.llm.token_shards import TokenShard, TokenStore
+from tallyhouse.llm.token_shards import TokenSequences, TokenShard, TokenStore
 from tests.llm.corpora import documents, prose
 
 
@@ -66,10 +67,18 @@ def test_round_trip_and_random_access(spark, tmp_path, word_file, spread_out, na
             stream += ids[is_token].tolist()
     assert stream == [token for _, ids in expected for token in ids]
 
+    whole = pickle.loads(pickle.dumps(TokenSequences(store.folder, open_shards=1)))
+    backwards = [whole[-1 - index] for index in range(len(whole))]
+    unpadded = [ids[mask.to_numpy(zero_copy_only=False)] for ids, mask in reversed(backwards)]
+    assert np.concatenate(unpadded).tolist() == stream
+    with pytest.raises(IndexError):
+        whole[len(whole)]
+
 
 def test_no_documents_and_no_overwriting(spark, tmp_path, word_file):
     arguments = documents(spark, []), str(tmp_path / "tokens"), str(word_file), 1
     assert TokenStore.write(*arguments).documents().isEmpty()
+    assert len(TokenSequences(str(tmp_path / "tokens"))) == 0
     with pytest.raises(FileExistsError):
         TokenStore.write(*arguments)
 
