@@ -29,14 +29,16 @@ _CHARACTER_CLASSES = {
 _STEPS = 24
 # The first bytes of a word stand in for its stem, so that inflected forms share a feature.
 _STEM = itemgetter(slice(4))
+# A long text mentions almost anything once. It is about the repeated stems that reach this share.
+_KEYWORD_SHARE = 0.01
 
 
 def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """``doc_id`` and one array of features per view, made from whole texts without a shuffle.
 
-    ``content`` holds the words, their stems, the runs of punctuation and how much words repeat.
-    ``metadata`` holds the values of the named columns and measurements of the page, such as its
-    length and density of line breaks, but knows no word.
+    ``content`` holds the words, their stems, the keywords among those, the runs of punctuation and
+    how much words repeat. ``metadata`` holds the values of the named columns and measurements of
+    the page, such as its length and density of line breaks, but knows no word.
     """
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -61,8 +63,10 @@ def _content(text: bytes) -> np.ndarray:
     lowered = text.decode(errors="replace").lower().encode()
     words, marks = lowered.translate(_ONLY_WORDS).split(), lowered.translate(_ONLY_MARKS).split()
     counts, total = Counter(words), max(len(words), 1)
+    stems, often = Counter(map(_STEM, words)), max(2, math.ceil(_KEYWORD_SHARE * total))
+    keywords = [b"about " + stem for stem, count in stems.items() if count >= often]
     features = [
-        *map(xxh32_intdigest, dict.fromkeys([*counts, *map(_STEM, counts), *marks])),
+        *map(xxh32_intdigest, dict.fromkeys([*counts, *stems, *keywords, *marks])),
         *_gauge("repeated words", (len(words) - len(counts)) / total),
         *_gauge("commonest word", math.sqrt((max(counts.values(), default=1) - 1) / total)),
         *_gauge("stutters", math.sqrt(sum(map(bytes.__eq__, words, words[1:])) / total)),

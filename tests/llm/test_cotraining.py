@@ -10,7 +10,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.cotraining import CoTraining, classify_documents, co_train, score_views
 from tallyhouse.llm.document_views import document_views
 from tallyhouse.sources.scratch import materialize
-from tests.llm.corpora import cluttered, prose
+from tests.llm.corpora import cluttered, prose, words
 
 COLUMNS = "doc_id long, text string, source string, lang string"
 
@@ -51,6 +51,21 @@ def test_one_view_teaches_the_other_words_that_no_label_covers(spark):
     assert accuracy(rounds=2) > 0.95
 
 
+def test_a_passing_mention_is_told_from_a_theme(spark):
+    rng = random.Random(8)
+
+    def page(doc_id):
+        # Abuse that is made up for the test: every text has the word, and half of them dwell on it.
+        mentions = rng.randrange(3, 6) if doc_id % 2 else 1
+        text = words(rng, 150, vocabulary=30) + ["numbskull"] * mentions
+        return doc_id, " ".join(rng.sample(text, len(text))), "a", "en"
+
+    docs = spark.createDataFrame(map(page, range(300)), COLUMNS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    scores = classify_documents(docs, labels, {"toxic": 0}, CoTraining(rounds=0))
+    assert all(row.keep != row.doc_id % 2 for row in scores.where("doc_id >= 200").collect())
+
+
 def test_only_the_scores_stay_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("part-*.parquet"))
