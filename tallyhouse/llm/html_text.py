@@ -16,6 +16,8 @@ _INDENTS = {"blockquote": "  ", "dd": "  "}
 # Roman numerals and their values.
 _ROMAN_SIGNS = "m cm d cd c xc l xl x ix v iv i".split()
 _ROMAN_VALUES = 1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1
+# A table's head is shown first and its foot last, wherever they are written.
+_ROW_GROUP_PLACES = {"thead": -1, "tfoot": 1}
 _COLUMN_GAP = 2
 # Text is never cut, but other rows are not padded beyond these widths to line up with it.
 _WIDEST_COLUMN = 80
@@ -161,10 +163,14 @@ def _width(line: str) -> int:
     return sum(0 if combining(c) else 2 if east_asian_width(c) in "WF" else 1 for c in line)
 
 
+def _tag(node: Element | str) -> str | None:
+    return node.tag if isinstance(node, Element) else None
+
+
 def _collect_rows(part: Element, rows: list[list[Element]], outside: Element) -> None:
     """Sort a table's content into rows of cells, and captions and strays that go above them."""
-    for child in part.children:
-        tag = child.tag if isinstance(child, Element) else None
+    for child in sorted(part.children, key=lambda node: _ROW_GROUP_PLACES.get(_tag(node), 0)):
+        tag = _tag(child)
         if tag in ("td", "th") and part.tag == "tr":
             rows[-1].append(child)
         elif tag in ("thead", "tbody", "tfoot", "tr"):

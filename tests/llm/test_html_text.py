@@ -151,3 +151,8 @@ def test_stored_pages(spark, small):
     texts = [row.text for row in queries.page_texts(spark, small).collect()]
     assert len(texts) == queries.read_table(spark, small, "pages").count()
     assert all(text and "track(" not in text and "<p>" not in text for text in texts)
+
+
+def test_a_table_shows_its_head_first_and_its_foot_last():
+    html = "<table><tfoot><td>total<td>3<tbody><td>a<td>1<tr><td>b<td>2<thead><th>name<th>n</table>"
+    assert render(html).split("\n") == ["name   n", "a      1", "b      2", "total  3"]
