@@ -1,9 +1,13 @@
 """NumPy idioms for the work that tasks do on hashes and fixed-width records."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 
 # 2**64 divided by the golden ratio, the usual multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_VALUES_PER_PRODUCT = 4096
 
 
 def stirred(hashes: np.ndarray) -> np.ndarray:
@@ -49,6 +53,23 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """How many values every two of the sets share, as a matrix with zeros on its diagonal."""
+    owners = np.repeat(np.arange(len(sets)), [len(values) for values in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values)
+    holders = np.diff(run_starts(values[order]), append=len(values))
+    rows = owners[order][np.repeat(holders > 1, holders)]
+    blocks, columns = np.divmod(expand(holders[holders > 1])[0], _VALUES_PER_PRODUCT)
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    for start, end in pairwise([*run_starts(blocks), len(blocks)]):
+        held = np.zeros((len(sets), columns[end - 1] + 1), np.float32)
+        held[rows[start:end], columns[start:end]] = 1
+        shared += (held @ held.T).astype(np.int64)
+    np.fill_diagonal(shared, 0)
+    return shared
+
+
 def records_like(kind: np.dtype, count: int, **fields: np.ndarray | int) -> np.ndarray:
     """``count`` records with these field values, and zeros in the others."""
     records = np.zeros(count, kind)

@@ -10,7 +10,8 @@
 5. Members that still lie outside their neighbourhood's main component meet all other members.
 
 No pairs are ever shuffled. A group of near copies is connected by step 4 at a cost in proportion to
-its size, and step 5 makes the result exact.
+its size, and step 5 makes the result exact. To count links as well, every two tiles of a
+neighbourhood meet, and tasks emit one count per member.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyhouse.llm.arrays import records_like, sorted_distinct
+from tallyhouse.llm.arrays import overlaps, records_like, sorted_distinct
 from tallyhouse.llm.frames import long_id, map_rows, utf8, working_steps
 from tallyhouse.llm.parity_sketch import Similarity
 from tallyhouse.llm.sieve import bucket_count, repeated_keys, short_keys
@@ -38,7 +39,11 @@ _TILE_BYTES = 8 << 20
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tile_size: int = 128
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    tile_size: int = 128,
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, per row.
 
@@ -46,6 +51,9 @@ def near_duplicate_groups(
     are split at ASCII white space, and A-Z are lower-cased. Shingles are known by 64-bit hashes.
     ``tile_size`` is the number of documents that one task compares; it changes no result.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows whose text links with a row's.
+    Unlike the groups, this takes time in the square of the number of distinct texts in a group.
+
     A text with fewer words than a shingle is one shingle. A null text or one without words has
     none and links with nothing. Texts of any length count whole. Rows that share an id are one
     document, which links through any of its texts. A row without an id links with nothing and has
@@ -75,9 +83,13 @@ def near_duplicate_groups(
             more_links = scratch.materialize(_verify(unsettled, candidates, similarity))
             if not more_links.isEmpty():
                 roots = component_roots(roots.union(more_links))
-    return lookup(sets, roots.toDF("doc_id", "root"), "doc_id", how="left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
-    )
+        columns = ["doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")]
+        if count_links:
+            counts = _link_counts(texts, linkable, members, similarity, 4 * tile_size, scratch)
+            sets = lookup(sets, materialize(counts), "digest", how="left")
+            n_links = F.when(F.isnotnull("doc_id"), F.col("n_links"))
+            columns.append(F.coalesce(n_links, F.lit(0)).alias("n_links"))
+    return lookup(sets, roots.toDF("doc_id", "root"), "doc_id", how="left").select(columns)
 
 
 def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -201,3 +213,62 @@ def _verify(placements: DataFrame, texts: DataFrame, similarity: Similarity) ->
     # Near copies compress so well that Spark would take their files for small enough to broadcast.
     filled = lookup(placements.repartition(*tile), texts.hint("merge"), "doc_id")
     return filled.groupBy(*tile).applyInArrow(link, "one long, other long")
+
+
+def _link_counts(
+    texts: DataFrame,
+    linkable: DataFrame,
+    members: DataFrame,
+    similarity: Similarity,
+    tile_size: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Per ``digest`` of a shingle set, the ``n_links`` of each row that has this set."""
+    classes = scratch.materialize(
+        linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    )
+    chosen = scratch.materialize(_representatives(texts, classes, members, similarity))
+    postings = chosen.select(
+        "digest", "doc_id", F.octet_length("text").alias("bytes"), F.explode("hubs").alias("hub")
+    )
+    found = _count_in_tiles(_with_tile_counts(postings, tile_size, scratch), chosen, similarity)
+    with_equals = found.union(classes.select("digest", F.col("rows") - 1))
+    return with_equals.groupBy("digest").agg(F.sum("links").alias("n_links"))
+
+
+def _representatives(
+    texts: DataFrame, classes: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The classes of equal sets that may have partners, each with a ``text`` and its ``hubs``."""
+
+    def digested(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text, hubs in rows:
+            yield doc_id, text, hubs, xxh3_128_digest(similarity.shingles(text).tobytes())
+
+    # Hubs arise only between different ids, so several texts under one id get a hub of their own.
+    own_hub = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("doc_id"), 1))
+    ambiguous = classes.groupBy("doc_id").count().where("count > 1").select("doc_id", own_hub)
+    hubs = members.select("doc_id", "hub").union(ambiguous)
+    hubs = hubs.groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"))
+    held = lookup(texts, hubs.hint("shuffle_hash"), "doc_id")
+    held = map_rows(held, digested, "doc_id long, text binary, hubs array<long>, digest binary")
+    return lookup(held, classes, "doc_id", "digest").dropDuplicates(["digest"])
+
+
+def _count_in_tiles(postings: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``links`` of each class in each pair of tiles. Two classes count at their least hub."""
+
+    def count(key: tuple[pa.Scalar, ...], met: pa.Table) -> pa.Table:
+        hub, left, right = (part.as_py() for part in key)
+        sets = [similarity.shingles(text) for text in met["text"].to_pylist()]
+        lower_hubs = [hubs[hubs < hub] for hubs in met["hubs"].to_numpy()]
+        tiles = met["tile"].to_numpy()
+        is_due = (overlaps(lower_hubs) == 0) & ((tiles[:, None] != tiles) | (left == right))
+        links = (similarity.link_matrix(sets) & is_due) @ met["rows"].to_numpy()
+        return pa.table({"digest": met["digest"], "links": links}).filter(links > 0)
+
+    own, partner = _own_tile("tiles").alias("tile"), _every_tile("tiles").alias("partner")
+    sides = {"left": F.least("tile", "partner"), "right": F.greatest("tile", "partner")}
+    placements = postings.select("hub", "digest", own, partner).withColumns(sides)
+    filled = lookup(placements.repartition("hub", *sides), classes.hint("merge"), "digest")
+    return filled.groupBy("hub", *sides).applyInArrow(count, "digest binary, links long")

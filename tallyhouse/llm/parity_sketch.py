@@ -12,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.arrays import sorted_distinct, stirred
+from tallyhouse.llm.arrays import overlaps, sorted_distinct, stirred
 
 # The lowest band holds sets of up to this size, and each further one sets of up to twice as much.
 _FIRST_BAND = 64
@@ -76,6 +76,12 @@ class Similarity:
                     components[components == components[other]] = components[one]
                     yield one, other
 
+    def link_matrix(self, sets: Sequence[np.ndarray]) -> np.ndarray:
+        """Which of these sets, none of them empty, are similar to which others."""
+        top, bottom = self.threshold.as_integer_ratio()
+        sizes, shared = np.array([len(members) for members in sets]), overlaps(sets)
+        return bottom * shared >= top * (sizes[:, None] + sizes - shared)
+
     def _holds(self, one: np.ndarray, other: np.ndarray) -> bool:
         shared = int(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other))
         return shared >= self.threshold * (len(one) + len(other) - shared)

@@ -1,7 +1,8 @@
 import random
 import re
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 
@@ -11,7 +12,7 @@ from tallyhouse.llm.parity_sketch import Similarity
 from tests.llm.corpora import documents, edited, least_reachable, prose, words
 
 
-def brute_force(rows, percent=80, width=5):
+def brute_force(rows, percent=80, width=5, count_links=False):
     sets = {}
     for doc_id, text in rows:
         found = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
@@ -23,7 +24,9 @@ def brute_force(rows, percent=80, width=5):
         if (shared := len(sets[a] & sets[b]))
         and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
     ]
-    return sorted((i, len(sets[i]), least) for i, least in least_reachable(sets, links).items())
+    groups = sorted((i, len(sets[i]), least) for i, least in least_reachable(sets, links).items())
+    degrees = Counter(chain.from_iterable(links))
+    return [(*row, degrees[row[0]]) for row in groups] if count_links else groups
 
 
 def grouped(spark, rows, **options):
@@ -53,6 +56,24 @@ def test_equals_brute_force(spark, spread_out, seed, tile_size):
     assert grouped(spark, rows, tile_size=tile_size) == brute_force(rows)
 
 
+def test_link_counts_equal_brute_force(spark, spread_out):
+    rng = random.Random(5)
+    texts, long = [text for _, text in families(rng)], words(rng, 10_000)
+    texts += rng.choices(texts, k=100) + [" ".join(edited(rng, long, n)) for n in (0, 150, 200)]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows, count_links=True)
+    assert grouped(spark, rows, tile_size=5, count_links=True) == expected
+
+
+def test_link_counts_of_odd_rows(spark):
+    text = prose(random.Random(6), 200)
+    rows = [(None, "a b"), (1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "A  B"), (5, "c")]
+    rows += [(6, text), (6, f"{text} end")]
+    n_links = [row[-1] for row in grouped(spark, rows, count_links=True)]
+    assert n_links == [0, 0, 0, 2, 2, 2, 0, 1, 1]
+    assert grouped(spark, [], count_links=True) == []
+
+
 def test_other_thresholds_and_widths(spark):
     rows = families(random.Random(3))
     assert grouped(spark, rows, threshold=0.35, shingle_words=8) == brute_force(rows, 35, 8)
