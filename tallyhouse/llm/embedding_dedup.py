@@ -29,7 +29,7 @@ from tallyhouse.llm.frames import long_id, working_steps
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import SlicedOrder
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 _PIVOT_COUNTS = 256, 65_536
 _TILE_SIZES = 256, 16_384
@@ -87,14 +87,14 @@ def embedding_groups(
         described = scratch.materialize(
             distinct.mapInArrow(search.describe, f"{distinct.schema.toDDL()}, nearest array<int>")
         )
-        tiles = _tile_pairs(described, index.posted, tile_size)
+        tiles = _tile_pairs(described, index.posted, tile_size, scratch)
         share = F.pmod(F.xxhash64(*_TILE_PAIR), F.lit(index.posted))
         found = union_all(
             scratch.materialize(search.link_all(tiles.where(share == number)))
             for number in range(index.posted)
         )
 
-        firsts = distinct.select("digest", "first_id", "copies")
+        firsts = described.select("digest", "first_id", "copies")
         links = found.groupBy("digest").agg(F.sum("links").alias("links"))
         members = lookup(digests, firsts.join(links, "digest", "left"), "digest", how="left")
         n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
@@ -165,7 +165,7 @@ def _even_parts(batches: Iterable[pa.RecordBatch], partners: int) -> Iterator[pa
             yield from (alike.slice(start, step) for start in range(0, len(alike), step))
 
 
-def _tile_pairs(described: DataFrame, posted: int, tile_size: int) -> DataFrame:
+def _tile_pairs(described: DataFrame, posted: int, tile_size: int, scratch: Scratch) -> DataFrame:
     """The pivot lists. A long one is cut into tiles, of which every two meet in a task."""
     postings = described.select(
         "*",
@@ -176,7 +176,7 @@ def _tile_pairs(described: DataFrame, posted: int, tile_size: int) -> DataFrame:
         F.ceil(F.count("*") / tile_size).alias("tiles")
     )
     # Few lists are long. Stored, their true size spares the vectors a shuffle for this join.
-    long_lists = materialize(tile_counts.where("tiles > 1"))
+    long_lists = scratch.materialize(tile_counts.where("tiles > 1"))
     tiles = F.coalesce("tiles", F.lit(1))
     tiled = lookup(postings, long_lists, "dimensions", "pivot", how="left").select(
         "*",
