@@ -25,21 +25,24 @@ from tallyhouse.warehouse.staging import current_items, current_orders
 FACT_KEY = "order_item_key"
 
 
-def affected_items(
-    item_log: DataFrame, new_orders: DataFrame, new_items: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """The current version of every item that has a new row or ever named an order that has one.
+def revisited_items(item_log: DataFrame, new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
+    """The ids of the logged items that have a new row or ever named an order that has one."""
+    of_new_orders = key_filter(new_orders.select("order_id"))(item_log).select("item_id")
+    with_new_rows = key_filter(new_items.select("item_id"))(item_log).select("item_id")
+    return of_new_orders.unionByName(with_new_rows).distinct()
 
-    The new rows should be stored, and so is the result.
+
+def affected_items(item_log: DataFrame, revisited: DataFrame, new_items: DataFrame) -> DataFrame:
+    """The current version of every item that has a new row or a stored id in ``revisited``.
+
+    The log need not hold the new rows, which are shuffled only once.
     """
-    of_new_orders = key_filter(new_orders.select("order_id"))(item_log)
-    touched = new_items.select("item_id").unionByName(of_new_orders.select("item_id")).distinct()
-    return scratch.materialize(current_items(key_filter(scratch.materialize(touched))(item_log)))
+    return current_items(key_filter(revisited)(item_log).unionByName(new_items))
 
 
-def lines_of(items: DataFrame, order_log: DataFrame) -> DataFrame:
-    """The order lines of some stored current items. An item without a current order has none."""
-    return order_lines(current_orders(key_filter(items.select("order_id"))(order_log)), items)
+def orders_for(items: DataFrame, order_log: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The current orders of some stored items, and the latest new row of every other order."""
+    return current_orders(key_filter(items.select("order_id"))(order_log).unionByName(new_orders))
 
 
 def keys_of(items: DataFrame) -> DataFrame:
@@ -69,11 +72,18 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
     if not any(reached.values()):
         raise RuntimeError(f"The fact at {fact.root} was built from logs that are staged elsewhere")
     applied = fact.progress() or {}
-    new = [warehouse.staging(table).appended_since(applied.get(table, 0)) for table in LOG_TABLES]
+    earlier_orders, earlier_items = (
+        warehouse.staging(table).appended_until(applied.get(table, 0)) for table in LOG_TABLES
+    )
+    new_orders, new_items = (
+        warehouse.staging(table).appended_since(applied.get(table, 0)) for table in LOG_TABLES
+    )
     with Scratch(fact.spark) as scratch:
-        if applied and all(rows is not None for rows in new):
-            items = affected_items(item_log, *new, scratch)
-            lines = order_fact(lines_of(items, order_log), products)
+        if applied and new_orders is not None and new_items is not None:
+            revisited = scratch.materialize(revisited_items(earlier_items, new_orders, new_items))
+            items = scratch.materialize(affected_items(earlier_items, revisited, new_items))
+            orders = orders_for(items, earlier_orders, new_orders)
+            lines = order_fact(order_lines(orders, items), products)
             changes = materialize(_changes(fact.read(keys_of(items)), lines))
         else:
             changes = materialize(_changes(fact.read(), rebuilt))

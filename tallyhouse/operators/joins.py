@@ -13,12 +13,13 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most about 2**20 keys, 8 MB of them, are ever broadcast to filter a table.
+# At most about 2**20 blocks of ids, 16 MB of them, are ever broadcast to filter a table.
 _FILTER_BITS = 20
+# A block's mask has 2**6 bits, so it is exact while the block spans no more ids than that.
+_MASK_BITS = 6
 _PUSHED_RANGES = 16
 
 
@@ -40,39 +41,58 @@ def lacking_key(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return lookup(rows, others.select(*key).distinct(), *key, how="left_anti")
 
 
-def _covering_ranges(values: np.ndarray) -> list[tuple[int, int]]:
-    """A few ranges that hold all the sorted values and leave out the widest gaps between them."""
-    gaps = np.diff(values).view(np.uint64)
+def _covering_ranges(lows: np.ndarray, highs: np.ndarray) -> list[tuple[int, int]]:
+    """A few ranges that hold all the sorted spans and leave out the widest gaps between them."""
+    gaps = (lows[1:] - highs[:-1]).view(np.uint64)
     widest = np.argsort(gaps)[1 - _PUSHED_RANGES :]
-    runs = np.split(values, np.sort(widest[gaps[widest] > 1]) + 1)
-    return [(int(run[0]), int(run[-1])) for run in runs if len(run)]
+    runs = np.split(np.arange(len(lows)), np.sort(widest[gaps[widest] > 1]) + 1)
+    return [(int(lows[run[0]]), int(highs[run[-1]])) for run in runs if len(run)]
+
+
+def _block_and_bit(key: str, shift: int) -> tuple[Column, Column]:
+    """A key's block of ``2**shift`` ids, and its bit in that block's mask."""
+    number = F.col(key).cast("long")
+    place = F.pmod(F.xxhash64(number) if shift > _MASK_BITS else number, F.lit(2**_MASK_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    return F.shiftright(number, shift), bit
+
+
+def _blocks(known: DataFrame, shift: int) -> DataFrame:
+    """The blocks that hold keys, each with the mask of its keys and the least and greatest."""
+    (key,) = known.columns
+    block, bit = _block_and_bit(key, shift)
+    return known.groupBy(block.alias("_block")).agg(
+        F.bit_or(bit).alias("_mask"), F.min(key).alias("low"), F.max(key).alias("high")
+    )
 
 
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """``having_key`` for picking a few rows out of huge tables without reading most of the rest.
 
     ``keys`` is one integer column, and is measured at once. The ranges in which keys cluster reach
-    the scan, so files sorted by the key skip the pages in between. Few keys are broadcast; of many,
-    only the blocks of ids that hold any, and just the rows in those go on to the exact join.
+    the scan, so files sorted by the key skip the pages in between. The keys are broadcast as a bit
+    mask per block of 64 ids. If that takes too many blocks, they are widened so that ids share
+    bits, and just the rows whose bit is set go on to the exact join.
     """
     (key,) = keys.columns
-    known, shift = keys.dropna().select(F.col(key).cast("long")), 0
-    held = known.limit(2**_FILTER_BITS + 1).toArrow()
+    known, shift = keys.dropna().select(F.col(key).cast("long")), _MASK_BITS
+    held = _blocks(known, shift).limit(2**_FILTER_BITS + 1).toArrow()
     if len(held) > 2**_FILTER_BITS:
         low, high = known.agg(F.min(key), F.max(key)).first()
-        shift = max((high - low).bit_length() - _FILTER_BITS, 0)
-        held = known.select(F.shiftright(key, shift)).distinct().toArrow()
-    numbers = np.unique(held[0].to_numpy())
-    blocks = F.broadcast(keys.sparkSession.createDataFrame(pa.table({"_block": numbers})))
+        shift = (high - low).bit_length() - _FILTER_BITS
+        held = _blocks(known, shift).toArrow()
+    held = held.sort_by("_block")
+    masks = F.broadcast(keys.sparkSession.createDataFrame(held.select(["_block", "_mask"])))
     in_ranges = " OR ".join(
-        f"`{key}` >= {first << shift}L AND `{key}` <= {(last + 1 << shift) - 1}L"
-        for first, last in _covering_ranges(numbers)
+        f"`{key}` >= {first}L AND `{key}` <= {last}L"
+        for first, last in _covering_ranges(held["low"].to_numpy(), held["high"].to_numpy())
     )
+    block, bit = _block_and_bit(key, shift)
+    is_marked = (block == F.col("_block")) & (bit.bitwiseAND(F.col("_mask")) != 0)
 
     def narrow(rows: DataFrame) -> DataFrame:
-        is_in_block = F.shiftright(key, shift) == F.col("_block")
-        near = rows.where(in_ranges or "false").join(blocks, is_in_block, "left_semi")
-        return having_key(near, keys, key) if shift else near
+        near = rows.where(in_ranges or "false").join(masks, is_marked, "left_semi")
+        return having_key(near, keys, key) if shift > _MASK_BITS else near
 
     return narrow
 

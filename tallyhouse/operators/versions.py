@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import lacking_key
 
 _VERSION = "_version"
 _REMOVED = "_removed"
+_KEPT = "_kept"
 
 
 def _one_per_key(
@@ -81,12 +82,13 @@ def change_set(
     """New rows and removed keys as one frame for ``apply_changes``. A new row beats a removal."""
     changes = rows.withColumn(_REMOVED, F.lit(False))
     if removed is not None:
-        gone = lacking_key(removed.select(*key), rows, *key).withColumn(_REMOVED, F.lit(True))
+        gone = removed.select(*key).withColumn(_REMOVED, F.lit(True))
         changes = changes.unionByName(gone, allowMissingColumns=True)
     return changes.withColumn(_VERSION, F.lit(version))
 
 
 def apply_changes(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """A table after any number of change sets, of which the highest version decides each key."""
-    newest = latest_per_key(changes, key, [_VERSION]).where(~F.col(_REMOVED))
-    return lacking_key(base, changes, *key).unionByName(newest.drop(_VERSION, _REMOVED))
+    marked = changes.withColumn(_KEPT, ~F.col(_REMOVED)).drop(_REMOVED)
+    newest = latest_per_key(marked, key, [_VERSION, _KEPT]).where(F.col(_KEPT))
+    return lacking_key(base, changes, *key).unionByName(newest.drop(_VERSION, _KEPT))

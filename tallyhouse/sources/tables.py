@@ -99,15 +99,18 @@ class StoredTable:
             self.replace(self.read().sortWithinPartitions(*key), progress=self.progress())
         return count
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table as it is now, or only the rows whose id is in the one column of ``keys``.
 
-        Later writes don't change the returned frame.
+        With ``before``, it is read as that batch's append or upsert found it, so a retry sees what
+        the first attempt saw. Later writes don't change the returned frame.
         """
         narrow = (lambda rows: rows) if keys is None else key_filter(keys)
-        note = self._journal.newest()
-        base = narrow(self._scan(note, [write for write in _live(note) if write.mode != "upsert"]))
-        if upserts := [write for write in _live(note) if write.mode == "upsert"]:
+        retried = None if before is None else self._journal.newest(before)
+        note = retried or self._journal.newest()
+        live = _live(note)[:-1] if retried else _live(note)
+        base = narrow(self._scan(note, [write for write in live if write.mode != "upsert"]))
+        if upserts := [write for write in live if write.mode == "upsert"]:
             return apply_changes(base, narrow(self._scan(note, upserts)), note["key"])
         return base
 
@@ -116,6 +119,11 @@ class StoredTable:
         note = self._journal.newest(batch)
         return self._scan(note, _live(note)[-1:])
 
+    def appended_until(self, version: int) -> DataFrame:
+        """The rows that ``appended_since`` leaves out. Ask for these first, so as to miss none."""
+        note = self._journal.newest()
+        return self._scan(note, [write for write in _live(note) if write.version <= version])
+
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows appended after a version, and maybe some more; None if it has been replaced."""
         note = self._journal.newest()

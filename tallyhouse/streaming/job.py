@@ -6,6 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhouse.session import settings
 from tallyhouse.sources.scratch import Scratch
@@ -53,17 +54,24 @@ class StreamJob:
     every: str | None = None
     state_partitions: int | None = None
 
-    def own_table(self, name: str, sorted_by: str | None = None) -> StoredTable:
+    def own_table(
+        self, name: str, sorted_by: str | None = None, schema: StructType | None = None
+    ) -> StoredTable:
         """A table that only this job uses, kept beside its checkpoint."""
-        return self.warehouse.table(f"_streams/{self.name}/{name}", sorted_by=sorted_by)
+        return self.warehouse.table(f"_streams/{self.name}/{name}", schema, sorted_by)
 
     def start(
-        self, stream: DataFrame, apply: Callable[[Batch], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply: Callable[[Batch], object],
+        mode: str = "append",
+        store: bool = True,
     ) -> StreamingQuery:
         """Call ``apply`` for each micro-batch of ``stream``.
 
         The batch is stored first. That computes it exactly once, however often ``apply`` reads it,
         and moves its joins to the main session, since stateful streams run without adaptive plans.
+        A stream that only reads its source can do without the copy, by turning ``store`` off.
         """
         spark = self.warehouse.spark
 
@@ -71,7 +79,8 @@ class StreamJob:
             # A new checkpoint counts from 0 again, so its own id keeps its batches apart.
             checkpoint_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with Scratch(spark) as scratch:
-                apply(Batch(f"{checkpoint_id}-{number}", scratch.materialize(rows), scratch))
+                ready = scratch.materialize(rows) if store else rows
+                apply(Batch(f"{checkpoint_id}-{number}", ready, scratch))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (

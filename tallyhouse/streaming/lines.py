@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.amounts import money_sum
-from tallyhouse.maintenance.fact_refresh import FACT_KEY, affected_items, keys_of, lines_of
+from tallyhouse.maintenance.fact_refresh import (
+    FACT_KEY,
+    affected_items,
+    keys_of,
+    orders_for,
+    revisited_items,
+)
 from tallyhouse.operators.joins import union_all
 from tallyhouse.schemas import KEYS
-from tallyhouse.session import for_each
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.streaming.job import Batch, StreamJob
 from tallyhouse.warehouse.calendar import DEFAULT_CALENDAR, Calendar
-from tallyhouse.warehouse.marts import order_fact
+from tallyhouse.warehouse.marts import order_fact, order_lines
 from tallyhouse.warehouse.sales import category_sales
 from tallyhouse.warehouse.staging import CURRENT
 
@@ -29,26 +34,33 @@ def _follow_lines(
     item_log: DataFrame,
     apply: Callable[[Batch, DataFrame, DataFrame], None],
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch, the fact keys it touches and the lines those now have."""
+    """Call ``apply`` with each batch, the earlier fact keys it touches and the lines it leaves.
+
+    The new rows of each log are resolved together with the earlier versions that they touch, in one
+    shuffle. The result is written once, both to be remembered and to be joined.
+    """
     both = order_log.select(F.struct("*").alias("orders")).unionByName(
         item_log.select(F.struct("*").alias("order_items")), allowMissingColumns=True
     )
-    seen = {table: job.own_table(table, sorted_by=KEYS[table]) for table in CURRENT}
+    logs = {"orders": order_log, "order_items": item_log}
+    seen = {table: job.own_table(table, KEYS[table], log.schema) for table, log in logs.items()}
 
     def absorb(batch: Batch) -> None:
-        def remember(table: str) -> DataFrame:
-            versions, current = seen[table], CURRENT[table]
-            versions.append(current(batch.rows.select(f"{table}.*")), batch.name)
+        def remember(table: str, rows: DataFrame) -> DataFrame:
+            versions = seen[table]
+            versions.append(rows, batch.name)
             if versions.is_fragmented():
-                versions.replace(current(versions.read()))
+                versions.replace(CURRENT[table](versions.read()))
             return versions.read_batch(batch.name)
 
-        new = for_each(job.warehouse.spark, seen, remember)
-        all_items = seen["order_items"].read()
-        items = affected_items(all_items, new["orders"], new["order_items"], batch.scratch)
-        apply(batch, keys_of(items), lines_of(items, seen["orders"].read()))
+        new_orders, new_items = (batch.rows.select(f"{table}.*") for table in logs)
+        earlier_orders, earlier_items = (seen[table].read(before=batch.name) for table in logs)
+        revisited = batch.scratch.materialize(revisited_items(earlier_items, new_orders, new_items))
+        items = remember("order_items", affected_items(earlier_items, revisited, new_items))
+        orders = remember("orders", orders_for(items, earlier_orders, new_orders))
+        apply(batch, keys_of(revisited), order_lines(orders, items))
 
-    return job.start(both, absorb)
+    return job.start(both, absorb, store=False)
 
 
 def keep_fact(
@@ -61,8 +73,7 @@ def keep_fact(
     """Keep ``fact`` equal to a rebuild from all rows so far, in whatever order they came."""
 
     def apply(batch: Batch, touched: DataFrame, lines: DataFrame) -> None:
-        rows = batch.scratch.materialize(order_fact(lines, products))
-        fact.upsert(rows, [FACT_KEY], batch.name, removed=touched)
+        fact.upsert(order_fact(lines, products), [FACT_KEY], batch.name, removed=touched)
 
     return _follow_lines(job, order_log, item_log, apply)
 

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -149,6 +150,20 @@ def rows_scanned(result):
     )
 
 
+@contextmanager
+def rows_written():
+    """Collect the number of rows in every Parquet folder that is written within the block."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def counting(writer, folder):
+        write(writer, folder)
+        counts.append(pq.read_table(folder).num_rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", counting)
+        yield counts
+
+
 @contextmanager
 def crash_before_commit(place):
     """Fail where a write under ``place`` has all its files out but isn't yet recorded."""

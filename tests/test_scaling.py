@@ -70,6 +70,24 @@ def test_a_key_filter_is_exact_below_and_above_its_broadcast_bound(spark, monkey
     assert rows_of(kept) == [(value,) for value in values[1:] if value in keys]
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_many_neighbouring_keys_filter_a_table_without_shuffling_it(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_BITS", 4)
+    kept = key_filter(spark.range(-400, 400, 3))(spark.range(-1000, 1000))
+    assert "hashpartitioning" not in final_plan(kept)
+    assert rows_of(kept) == [(value,) for value in range(-400, 400, 3)]
+
+
+@pytest.mark.parametrize("kind", ["int", "long"])
+@pytest.mark.parametrize("far", [[], [-(2**63), 2**63 - 1]])
+def test_a_key_filter_is_exact_when_scattered_keys_share_bits(spark, monkeypatch, kind, far):
+    monkeypatch.setattr(joins, "_FILTER_BITS", 2)
+    keys = range(-4000, 4000, 37)
+    narrow = key_filter(frame(spark, "id long", [(key,) for key in [*keys, *keys, *far, None]]))
+    kept = narrow(spark.range(-5000, 5000).select(F.col("id").cast(kind)))
+    assert rows_of(kept) == [(key,) for key in keys]
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_reading_a_few_keys_prunes_the_scan_and_shuffles_nothing(spark, warehouse):
     table = warehouse.table("numbers")

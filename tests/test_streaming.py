@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cli import main
 from tallyhouse.definitions import definition
 from tallyhouse.ingest.load import load_table
-from tallyhouse.schemas import LOG_TABLES, STAGING_SCHEMAS
+from tallyhouse.schemas import LOG_TABLES, SOURCE_SCHEMAS, STAGING_SCHEMAS
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.job import StreamJob
@@ -22,8 +22,12 @@ from tests.support import (
     assert_matches_sql,
     crash_before_commit,
     day,
+    frame,
+    item,
     order,
+    product,
     rows_of,
+    rows_written,
     sql,
     staged,
     write_parquet,
@@ -136,6 +140,29 @@ def test_streams_of_lines(spark, feed, warehouse, awkward, monkeypatch, name, cr
     assert_matches_sql(warehouse.read(f"live_{name}"), awkward, definition(f"stream_{name}"))
 
 
+def deliver_sales(stream, ids):
+    """An order with one line for each id, each loaded three times."""
+    warehouse = stream.job.warehouse
+    products = frame(warehouse.spark, SOURCE_SCHEMAS["products"], [product(1)])
+    load_table(warehouse, "products", products, day(1))
+    stream.deliver("orders", [order(n, day(load)) for n in ids for load in (1, 2, 3)])
+    stream.deliver("order_items", [item(n, n, day(load)) for n in ids for load in (1, 2, 3)])
+
+
+def test_a_batch_writes_each_order_item_and_fact_line_once(feed, warehouse):
+    stream = feed("fact_orders")
+    for ids in (range(100), range(100, 200)):
+        deliver_sales(stream, ids)
+        with rows_written() as counts:
+            stream.run()
+        assert sum(counts) == 3 * len(ids)
+    stream.deliver("orders", [order(1, day(4), "returned"), order(2, day(1), "pending")])
+    stream.deliver("order_items", [item(0, 999, day(4)), item(3, 999, day(1))])
+    stream.run("/orders")
+    expected = [(1, "returned"), *((n, "delivered") for n in range(2, 200))]
+    assert rows_of(warehouse.read("live_fact_orders"), "item_id", "status") == expected
+
+
 def test_order_rate_takes_rows_right_on_the_limit_and_frees_old_state(feed, warehouse):
     stream = feed("order_rate")
     fresh = order(1, day(10), updated_at=day(10))
