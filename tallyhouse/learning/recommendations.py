@@ -10,9 +10,10 @@ long plus what the buyer owns, so the lists are exact without scoring every prod
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.dates import moment
 from tallyhouse.operators.joins import having_key, lacking_key, lookup
 from tallyhouse.operators.ordered import SlicedOrder
@@ -29,6 +30,9 @@ _HALF_LIFE_DAYS = 120
 # Rankings are stored in pages of this many products, so deep readers spread over many tasks.
 _PAGE = 16
 
+# One stored reader stands for many candidates, so tasks are sized by counting those, not by bytes.
+_CANDIDATES_PER_TASK = 500_000
+
 
 class HitReport(NamedTuple):
     """Lists against the baseline of offering everyone the products with the most buyers."""
@@ -59,8 +63,35 @@ def owned_before(bought: DataFrame, split: date) -> DataFrame:
     )
 
 
-def _browse(readers: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Each reader with the ``depth`` products of highest ``appeal`` on its ``shelf``.
+def _tasks_for(readers: DataFrame) -> int:
+    """Enough tasks for the cores, and for all the products that these readers will look at."""
+    (candidates,) = readers.agg(or_zero(F.sum("depth"))).first()
+    cores = readers.sparkSession.sparkContext.defaultParallelism
+    return max(candidates // _CANDIDATES_PER_TASK + 1, cores)
+
+
+def _open(wanted: DataFrame, pages: DataFrame, tasks: int) -> DataFrame:
+    """Join readers to the pages they want.
+
+    Everyone wants the first pages, so those are copied and their readers divided among the copies.
+    """
+    page, readers_per_copy = ["shelf", "page"], _CANDIDATES_PER_TASK / _PAGE
+    crowds = wanted.groupBy(*page).agg(F.ceil(F.count("*") / readers_per_copy).alias("copies"))
+    # There are about as many crowded pages as tasks at most.
+    crowded = F.broadcast(crowds.where(F.col("copies") > 1))
+    copies = F.coalesce("copies", F.lit(1))
+
+    def spread(rows: DataFrame, copy: Column) -> DataFrame:
+        numbered = rows.join(crowded, page, "left").withColumn("copy", copy).drop("copies")
+        return numbered.repartition(tasks, *page, "copy")
+
+    divided = spread(wanted, F.pmod(F.xxhash64("user_id"), copies))
+    copied = spread(pages, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return divided.join(copied.hint("merge"), [*page, "copy"])
+
+
+def _browse(readers: DataFrame, shelves: DataFrame, tasks: int) -> DataFrame:
+    """Each stored reader with the ``depth`` products of highest ``appeal`` on its ``shelf``.
 
     A shelf is one ranking of products: a category's, or that of all products.
     """
@@ -72,16 +103,24 @@ def _browse(readers: DataFrame, shelves: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("place", "product_id", "appeal")).alias("entries"))
     )
     page = F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / _PAGE)))
-    opened = lookup(readers.withColumn("page", page), materialize(pages), "shelf", "page")
+    opened = _open(readers.withColumn("page", page), materialize(pages), tasks)
     seen = opened.select(*readers.columns, F.inline("entries"))
     return seen.where(F.col("place") <= F.col("depth"))
 
 
-def _shortlist(scored: DataFrame, owned: DataFrame, length: int) -> DataFrame:
+def _shortlist(readers: DataFrame, shelves: DataFrame, owned: DataFrame, length: int) -> DataFrame:
+    """Each buyer's best unbought products, scored by a reader's ``scale`` times their appeal."""
+    readers, pair = materialize(readers), ["user_id", "product_id"]
+    tasks = _tasks_for(readers)
+    score = (F.col("scale") * F.col("appeal")).alias("score")
+    scored = _browse(readers, shelves, tasks).select(*pair, score, F.lit(False).alias("is_owned"))
+    marks = owned.select(*pair, F.lit(True).alias("is_owned")).dropna()
+    met = scored.unionByName(marks, allowMissingColumns=True).repartition(tasks, *pair)
+    # A product met on both shelves takes its category's score, which is never the lower one.
+    best = met.groupBy(*pair).agg(*(F.max(name).alias(name) for name in ("score", "is_owned")))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     position = F.row_number().over(best_first).alias("list_position")
-    unbought = scored.join(owned, ["user_id", "product_id"], "left_anti")
-    ranked = unbought.select("user_id", position, "product_id", "score")
+    ranked = best.where(~F.col("is_owned")).select("user_id", position, "product_id", "score")
     return ranked.where(F.col("list_position") <= length)
 
 
@@ -106,12 +145,7 @@ def recommend(owned: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         (F.col("bought") + length).alias("depth"),
         (taste / F.col("shelf_weight")).alias("scale"),
     )
-    seen = _browse(readers, demand.withColumnRenamed("weight", "appeal"))
-    # A product met on both shelves takes its category's score, which is never the lower one.
-    scored = seen.groupBy("user_id", "product_id").agg(
-        F.max(F.col("scale") * F.col("appeal")).alias("score")
-    )
-    return _shortlist(scored, owned, length)
+    return _shortlist(readers, demand.withColumnRenamed("weight", "appeal"), owned, length)
 
 
 def most_popular(owned: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -119,8 +153,7 @@ def most_popular(owned: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     shelved = owned.withColumn("shelf", F.lit("all"))
     readers = shelved.groupBy("user_id", "shelf").agg((F.count("*") + length).alias("depth"))
     shelves = shelved.groupBy("product_id", "shelf").agg(F.count("*").alias("appeal"))
-    seen = _browse(readers, shelves).withColumn("score", F.col("appeal").cast("double"))
-    return _shortlist(seen, owned, length)
+    return _shortlist(readers.withColumn("scale", F.lit(1.0)), shelves, owned, length)
 
 
 def hit_report(lists: DataFrame, owned: DataFrame, bought: DataFrame, split: date) -> HitReport:

@@ -7,10 +7,12 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
 from tallyhouse.learning import queries, recommendations
 from tallyhouse.learning.forecast import forecast
+from tallyhouse.session import settings
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse.queries import shop_sales
 from tests.support import (
@@ -191,6 +193,25 @@ def test_the_lists_equal_scoring_every_product_for_everyone(spark):
     assert_rows(recommendations.recommend(rows), expected)
 
 
+@pytest.mark.parametrize("lists", [recommendations.recommend, recommendations.most_popular])
+def test_the_readers_of_the_top_page_are_spread_over_tasks(spark, monkeypatch, lists):
+    browse, per_task = recommendations._browse, Counter()
+
+    def counting(*arguments):
+        seen = browse(*arguments)
+        per_task.update(rows_of(seen, F.spark_partition_id()))
+        return seen
+
+    monkeypatch.setattr(recommendations, "_browse", counting)
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 4000, raising=False)
+    owned = [(user, user % 40, 1, 100 - user % 40) for user in range(4000)]
+    rows = frame(spark, "user_id long, product_id long, category_id long, weight long", owned)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        offers = rows_of(lists(rows), "user_id", "product_id")
+    assert offers == [(u, p) for u in range(4000) for p in range(11) if p != min(u % 40, 10)]
+    assert max(per_task.values()) < per_task.total() / 4
+
+
 @pytest.mark.parametrize(
     ("model", "altered_orders"),
     [
