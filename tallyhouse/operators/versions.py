@@ -87,6 +87,11 @@ def change_set(
     return changes.withColumn(_VERSION, F.lit(version))
 
 
+def new_rows(changes: DataFrame) -> DataFrame:
+    """The rows that a ``change_set`` stores, without its removals."""
+    return changes.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """A table after any number of change sets, of which the highest version decides each key."""
     marked = changes.withColumn(_KEPT, ~F.col(_REMOVED)).drop(_REMOVED)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import key_filter
-from tallyhouse.operators.versions import apply_changes, change_set
+from tallyhouse.operators.versions import apply_changes, change_set, new_rows
 from tallyhouse.schemas import KEYS, LOG_TABLES, STAGING_SCHEMAS
 from tallyhouse.session import for_each
 from tallyhouse.sources.journal import Journal
@@ -115,9 +115,11 @@ class StoredTable:
         return base
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were appended, or made the whole table, under a batch name."""
+        """The rows that were appended, upserted or made the whole table under a batch name."""
         note = self._journal.newest(batch)
-        return self._scan(note, _live(note)[-1:])
+        own = _live(note)[-1:]
+        rows = self._scan(note, own)
+        return new_rows(rows) if any(write.mode == "upsert" for write in own) else rows
 
     def appended_until(self, version: int) -> DataFrame:
         """The rows that ``appended_since`` leaves out. Ask for these first, so as to miss none."""

@@ -109,10 +109,10 @@ def keep_daily_revenue(
         sales = category_sales(lines, clean_products, calendar).select(
             FACT_KEY, "full_date", "category_name", "quantity", "total_amount", "status"
         )
-        sales = batch.scratch.materialize(sales)
-        parts = [_contribution(sales, +1)]
-        if counted.version():
-            parts += [totals.read(), _contribution(counted.read(touched), -1)]
+        counted.upsert(sales, [FACT_KEY], batch.name, removed=touched)
+        parts = [_contribution(counted.read_batch(batch.name), +1)]
+        if counted.version() > 1:
+            parts += [totals.read(), _contribution(counted.read(touched, before=batch.name), -1)]
         sums = union_all(parts).groupBy("full_date", "category_name")
         sums = sums.agg(
             F.sum("line_count").alias("line_count"),
@@ -120,8 +120,6 @@ def keep_daily_revenue(
             money_sum("revenue").alias("revenue"),
             money_sum("returned_revenue").alias("returned_revenue"),
         )
-        # The totals go first: a retry needs the earlier contributions only until they are written.
         totals.replace(sums.where(F.col("line_count") > 0), batch.name)
-        counted.upsert(sales, [FACT_KEY], batch.name, removed=touched)
 
     return _follow_lines(job, order_log, item_log, apply)

@@ -163,6 +163,20 @@ def test_a_batch_writes_each_order_item_and_fact_line_once(feed, warehouse):
     assert rows_of(warehouse.read("live_fact_orders"), "item_id", "status") == expected
 
 
+def test_a_batch_writes_each_contribution_to_revenue_once(feed, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.tables.FOLD_AFTER", 1)
+    stream = feed("daily_revenue")
+    deliver_sales(stream, range(100))
+    with rows_written() as counts:
+        stream.run()
+    assert sum(counts) == 3 * 100 + 1
+    stream.deliver("orders", [order(n, day(4), "cancelled") for n in range(40)])
+    stream.deliver("order_items", [item(40, 999, day(4)), item(41, 41, day(4), quantity=3)])
+    stream.run("live_daily_revenue")
+    totals = warehouse.read("live_daily_revenue")
+    assert rows_of(totals, "line_count", "units", "revenue") == [(59, 61, 6100)]
+
+
 def test_order_rate_takes_rows_right_on_the_limit_and_frees_old_state(feed, warehouse):
     stream = feed("order_rate")
     fresh = order(1, day(10), updated_at=day(10))
