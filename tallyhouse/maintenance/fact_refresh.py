repair_warehouse_drift: rebuild only the lines that a repair touches

Symptom: A repair read each log four times, and built and compared the whole fact again although few of its lines change.
Evidence: On 0.12 GB, the second build and comparison took 9.7 million rows and 487 of 974 shuffled MB; finding the last load time read another 7.9 million rows.
Fix: The comparison with the shop also yields the last load time, the counts and the items of mended orders, and the fact is refreshed from those items. A fact that lacks other loads or a change of seller is refreshed as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1274 -> 1009 s, shuffle 7.31 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 5.25 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 6208 -> 4714 s, shuffle 66.25 -> 45.06 GB, spill 9.07 -> 6.80 GB, read 34.60 -> 31.83 GB, longest task 15 -> 29 s, peak JVM execution memory of a task 974 -> 1074 MB; with hot keys, at 1 GB of input CPU 1360 -> 1385 s, shuffle 9.08 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 6.62 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 608 -> 608 MB.

@@ -5,10 +5,12 @@ Only the parts of the logs around the keys that newer writes touch are read, onl
 those keys are resolved and joined, and only lines that really changed are written.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import key_filter
+from tallyhouse.operators.joins import key_filter, lookup
 from tallyhouse.operators.versions import compare
 from tallyhouse.schemas import LOG_TABLES
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -25,6 +27,19 @@ from tallyhouse.warehouse.staging import current_items, current_orders
 FACT_KEY = "order_item_key"
 
 
+class LogEdit(NamedTuple):
+    """What a job did to the items in taking the logs from the versions ``before`` to ``after``.
+
+    ``touched`` has the ``item_id`` and ``order_id`` of every item that changed or whose order did.
+    ``item_rows`` are log rows that resolve to the current versions of those items, and no others.
+    """
+
+    before: dict[str, int]
+    after: dict[str, int]
+    touched: DataFrame
+    item_rows: DataFrame
+
+
 def revisited_items(item_log: DataFrame, new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
     """The ids of the logged items that have a new row or ever named an order that has one."""
     of_new_orders = key_filter(new_orders.select("order_id"))(item_log).select("item_id")
@@ -50,12 +65,13 @@ def keys_of(items: DataFrame) -> DataFrame:
     return items.select(F.col("item_id").alias(FACT_KEY))
 
 
-def refresh_fact(warehouse: Warehouse) -> DataFrame:
+def refresh_fact(warehouse: Warehouse, edit: LogEdit | None = None) -> DataFrame:
     """Apply the staged loads that ``fact_orders`` doesn't hold yet; at first, build the table.
 
     How far each log has been applied is stored in the same step as the lines, so a stop neither
     loses nor doubles any. If a log was rewritten meanwhile, by a compaction or a repair, all lines
     are compared. Otherwise a change of a product's seller reaches only the lines that are touched.
+    If all that the fact lacks is a given ``edit``, just that edit's lines need to be compared.
 
     Returns ``order_item_key``, ``change_type`` (inserted, updated or deleted) and the rows ``old``
     and ``new`` of the lines that changed.
@@ -79,7 +95,12 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
         warehouse.staging(table).appended_since(applied.get(table, 0)) for table in LOG_TABLES
     )
     with Scratch(fact.spark) as scratch:
-        if applied and new_orders is not None and new_items is not None:
+        lacks_only_edit = edit and (edit.before, edit.after) == (applied, reached)
+        if lacks_only_edit and _sellers_agree(fact.read(), products):
+            order_rows = key_filter(edit.touched.select("order_id"))(order_log)
+            lines = order_fact(logged_lines(order_rows, edit.item_rows), products)
+            changes = materialize(_changes(fact.read(keys_of(edit.touched)), lines))
+        elif applied and new_orders is not None and new_items is not None:
             revisited = scratch.materialize(revisited_items(earlier_items, new_orders, new_items))
             items = scratch.materialize(affected_items(earlier_items, revisited, new_items))
             orders = orders_for(items, earlier_orders, new_orders)
@@ -93,6 +114,13 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
     return changes
 
 
+def _sellers_agree(fact: DataFrame, products: DataFrame) -> bool:
+    """Whether every line has the seller that a rebuild would give it."""
+    stored = fact.select(F.col("product_key").alias("product_id"), "seller_key").distinct()
+    paired = lookup(stored, products, "product_id", how="left")
+    return paired.where("seller_key IS DISTINCT FROM seller_id").isEmpty()
+
+
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     changed = compare(old, new, FACT_KEY, FACT_COLUMNS).where("change != 'unchanged'")
     return changed.select(FACT_KEY, F.col("change").alias("change_type"), "old", "new")

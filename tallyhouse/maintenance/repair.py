@@ -4,24 +4,28 @@ import logging
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import EPOCH
 from tallyhouse.ingest.extract import Source, full_table
 from tallyhouse.ingest.load import stamp
 from tallyhouse.ingest.validation import RULES
-from tallyhouse.maintenance.fact_refresh import refresh_fact
-from tallyhouse.operators.joins import lacking_key
+from tallyhouse.maintenance.fact_refresh import LogEdit, refresh_fact
+from tallyhouse.operators.joins import key_filter, lacking_key
 from tallyhouse.operators.rules import blame
-from tallyhouse.operators.versions import compare
+from tallyhouse.operators.versions import compare, latest_per_key
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import KEYS, LOADED_AT, LOG_TABLES, SOURCE_SCHEMAS
 from tallyhouse.session import for_each
-from tallyhouse.warehouse.staging import CURRENT
+from tallyhouse.sources.tables import StoredTable
+from tallyhouse.warehouse.staging import CURRENT, ITEM_PRECEDENCE, current_items
 
 log = logging.getLogger(__name__)
 
+_NOT_REJECTED = "remedy IS DISTINCT FROM 'rejected'"
+
 
 class LogRepair(NamedTuple):
     """The numbers of ids that a repair found in one log, by what it did about them."""
@@ -46,6 +50,53 @@ def remedies(table: str, logged: DataFrame, shop_rows: DataFrame) -> DataFrame:
     return judged.select(key, *columns, remedy.otherwise("rejected").alias("remedy"))
 
 
+def _store_remedies(found: DataFrame, target: StoredTable) -> dict[str, int]:
+    """Write the findings and, in the same pass, count each remedy that occurs."""
+    seen = Observation()
+    counts = [F.count_if(F.col("remedy") == name).alias(name) for name in LogRepair._fields[1:]]
+    target.replace(found.observe(seen, *counts))
+    return {remedy: count for remedy, count in seen.get.items() if count}
+
+
+def _last_load(stored: DataFrame, seen: Observation) -> datetime:
+    """A log's latest stamp, as seen while the log was read or else from a scan of its own."""
+    try:
+        return seen.get[LOADED_AT] or EPOCH
+    except (Py4JJavaError, KeyError):
+        # Spark drops an observation along with any part of a plan that it finds to be empty.
+        return stored.agg(F.max(LOADED_AT)).first()[0] or EPOCH
+
+
+def _find(run: Run, source: Source, table: str) -> tuple[dict[str, int], datetime]:
+    """Hand on a log's remedies; gives their counts and the log's last load, all from one scan.
+
+    The current items of the orders to be mended go along without a remedy, as their lines change
+    too. So the order log has to be compared first.
+    """
+    shop_rows, stored = full_table(source, table), run.warehouse.staging(table).read()
+    seen = Observation()
+    logged = stored.observe(seen, F.max(LOADED_AT).alias(LOADED_AT))
+    found = remedies(table, logged.where(F.lit(not shop_rows.isEmpty())), shop_rows)
+    if table == "order_items":
+        orders = run.handoff("remedies", "orders").read().where(_NOT_REJECTED)
+        # These share the scan and the shuffle with which ``remedies`` resolves the log.
+        items = key_filter(orders.select("order_id"))(current_items(logged))
+        found = found.unionByName(items.drop(LOADED_AT), allowMissingColumns=True)
+    counts = _store_remedies(found, run.handoff("remedies", table))
+    return counts, _last_load(stored, seen)
+
+
+def _edit_of(run: Run, comparison: dict, stamped_at: datetime) -> LogEdit:
+    """What mending the logs after a ``comparison`` does to them, for the fact to follow."""
+    before, counts = comparison.get("log_versions", {}), comparison["counts"]
+    mended = [table for table in before if counts[table].keys() - {"rejected"}]
+    after = before | {table: before[table] + 1 for table in mended}
+    touched = run.handoff("remedies", "order_items").read().where(_NOT_REJECTED)
+    # A remedy beats the logged row. A removal holds only the id, and so resolves to no item.
+    latest = latest_per_key(touched, ["item_id"], ["remedy", *ITEM_PRECEDENCE[1:]])
+    return LogEdit(before, after, touched, stamp("order_items", latest, stamped_at))
+
+
 def repair_drift(
     run: Run, source: Source, loaded_at: datetime
 ) -> tuple[list[LogRepair], DataFrame]:
@@ -57,16 +108,12 @@ def repair_drift(
     """
     logs = {table: run.warehouse.staging(table) for table in LOG_TABLES}
 
-    def find(table: str) -> dict[str, int]:
-        shop_rows, found = full_table(source, table), run.handoff("remedies", table)
-        logged = logs[table].read().where(F.lit(not shop_rows.isEmpty()))
-        found.replace(remedies(table, logged, shop_rows))
-        return dict(found.read().groupBy("remedy").count().collect())
-
     def compare_all() -> dict:
-        last_load = max(t.read().agg(F.max(LOADED_AT)).first()[0] or EPOCH for t in logs.values())
-        stamped_at = max(loaded_at, last_load + timedelta(seconds=1))
-        return {"stamped_at": stamped_at.isoformat(), "counts": for_each(run.spark, logs, find)}
+        versions, counts, stamped_at = run.warehouse.log_versions(), {}, loaded_at
+        for table in ("orders", "order_items"):
+            counts[table], last_load = _find(run, source, table)
+            stamped_at = max(stamped_at, last_load + timedelta(seconds=1))
+        return {"stamped_at": stamped_at.isoformat(), "counts": counts, "log_versions": versions}
 
     comparison = run.stage("compare", compare_all)
     counts, stamped_at = comparison["counts"], datetime.fromisoformat(comparison["stamped_at"])
@@ -83,4 +130,4 @@ def repair_drift(
     run.stage("mend", lambda: for_each(run.spark, logs, mend))
     repairs = [LogRepair(table, **counts[table]) for table in logs]
     log.info("Repaired: %s", repairs)
-    return repairs, refresh_fact(run.warehouse)
+    return repairs, refresh_fact(run.warehouse, _edit_of(run, comparison, stamped_at))

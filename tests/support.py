@@ -1,5 +1,7 @@
 """Building small inputs, all of them made up for the tests, and comparing results."""
 
+import re
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -150,6 +152,26 @@ def rows_scanned(result):
     )
 
 
+@contextmanager
+def table_scans(spark):
+    """Count, by the table's name, the scans of stored tables that are run within the block."""
+    history, scans = spark._jsparkSession.sharedState().statusStore(), Counter()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return executions.last().executionId() if executions.nonEmpty() else -1
+
+    before = last_execution()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield scans
+    for execution in range(before + 1, last_execution() + 1):
+        nodes = {n.id(): n.desc() for n in as_list(history.planGraph(execution).allNodes())}
+        found = (re.match(r"FileScan .*?/(\w+)/rows-", text) for text in nodes.values())
+        scans.update(scan[1] for scan in found if scan)
+
+
 @contextmanager
 def rows_written():
     """Collect the number of rows in every Parquet folder that is written within the block."""

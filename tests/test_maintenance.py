@@ -22,6 +22,7 @@ from tests.support import (
     product,
     rows_of,
     staged,
+    table_scans,
     write_dataset,
 )
 
@@ -85,6 +86,78 @@ def test_a_stopped_repair_is_finished_once_and_then_settles(spark, warehouse, lo
     assert repair("second") == ([("orders", 0, 0, 1), ("order_items", 0, 0, 0)], [])
 
 
+@pytest.fixture
+def repair(spark, warehouse, tmp_path):
+    """Repair from a shop with these rows, see that the fact equals a rebuild, and give changes."""
+
+    def run(orders, items):
+        tables = {"shop_orders": orders, "shop_order_items": items}
+        folder = write_dataset(tmp_path, **{t: [row[:-1] for row in tables[t]] for t in tables})
+        with table_scans(spark) as scans:
+            _, changes = repair_drift(Run(warehouse, "repair"), Dataset(spark, folder), day(5))
+        now = warehouse.staged()
+        rebuilt = order_fact(logged_lines(now["orders"], now["order_items"]), now["products"])
+        assert rows_of(warehouse.read("fact_orders")) == rows_of(rebuilt)
+        return rows_of(changes, "order_item_key", "change_type"), scans
+
+    return run
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_a_repair_reads_the_item_log_once_to_compare_and_once_to_rewrite_it(load, repair):
+    load([order(n, day(9)) for n in (1, 2, 3, 5)], [item(n, n, day(9)) for n in (1, 2, 3, 4, 5)])
+    orders = [order(1, None, "returned"), *(order(n, None) for n in (3, 4, 5))]
+    changes, scans = repair(orders, [item(n, n, None) for n in (1, 2, 4, 5)])
+    assert changes == [(1, "updated"), (2, "deleted"), (3, "deleted"), (4, "inserted")]
+    assert (scans["raw_order_items"], scans["raw_orders"]) == (2, 3)
+
+
+def test_a_repair_copes_with_null_keys_repeated_ids_and_moved_lines(warehouse, load, repair):
+    logged = [item(n, 1, day(9)) for n in (1, 1, 2, 3, 4, 5)]
+    unusable = item(None, 1, day(30))
+    load([order(n, day(9)) for n in (1, 2, None)], [*logged, item(5, 2, day(10)), unusable])
+    orders = [order(1, None), order(1, None, "returned"), order(2, None), order(None, None)]
+    repeated = [item(1, 1, None, quantity=quantity) for quantity in (1, 3, 2)]
+    rejected = [item(2, None, None), item(None, 1, None)]
+    changes, _ = repair(orders, [*repeated, *rejected, item(4, 99, None), item(5, 2, None)])
+    assert changes == [(1, "updated"), (2, "updated"), (3, "deleted"), (4, "deleted")]
+    stamps = rows_of(warehouse.staging("orders").read(), "_loaded_at")
+    assert stamps[-1] == (day(30).replace(second=1),)
+
+
+@pytest.mark.parametrize("empty_table", CURRENT)
+def test_an_empty_shop_table_keeps_its_log_and_its_last_load(warehouse, load, repair, empty_table):
+    loaded = dict.fromkeys(CURRENT, day(9)) | {empty_table: day(30)}
+    load([order(1, loaded["orders"])], [item(1, 1, loaded["order_items"])])
+    shop = {"orders": [order(1, None, "returned")], "order_items": [item(1, 1, None, quantity=2)]}
+    changes, _ = repair(*(shop | {empty_table: []}).values())
+    assert changes == [(1, "updated")]
+    stamps = {table: rows_of(warehouse.staging(table).read(), "_loaded_at") for table in CURRENT}
+    assert stamps.pop(empty_table) == [(day(30),)]
+    assert stamps.popitem()[1][-1] == (day(30).replace(second=1),)
+
+
+@pytest.mark.parametrize("logs", [None, ([], []), ([order(None, day(9))], [item(1, None, day(9))])])
+def test_a_repair_fills_logs_without_usable_rows(load, repair, logs):
+    if logs:
+        load(*logs)
+    assert repair([order(1, None)], [item(1, 1, None)])[0] == [(1, "inserted")]
+
+
+@pytest.mark.parametrize("missed", ["seller", "earlier load", "load during a stop"])
+def test_a_repair_also_applies_what_else_the_fact_lacks(spark, warehouse, load, repair, missed):
+    load([order(n, day(1)) for n in (1, 2)], [item(n, n, day(1)) for n in (1, 2)])
+    shop = [order(1, None)], [item(1, 1, None, quantity=2 if missed == "earlier load" else 1)]
+    if missed == "load during a stop":
+        with crash_before_commit("fact_orders"), pytest.raises(Stop):
+            repair(*shop)
+    if missed == "seller":
+        warehouse.staging("products").replace(staged(spark, "products", [(*product(1, 7), day(2))]))
+    else:
+        load([], [item(1, 1, day(2), quantity=2)], refresh=False)
+    assert repair(*shop)[0] == [(1, "updated"), (2, "deleted")]
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_is_finished_later(spark, warehouse, tmp_path):
     old = [order(n, day(2)) for n in (1, 2, 3)]
     shop = [order(1, None), order(2, None, "returned"), order(3, None, "lost"), order(4, None)]
