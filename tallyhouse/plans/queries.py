warehouse_full_load: report the row counts taken while writing

Symptom: After the load, all 18 tables were read again only to count them, and both logs were resolved a second time.
Evidence: On 0.04 GB, that last step took 7,694,617 rows, 19 scans, 22 stages and 71 MB of shuffle.
Fix: layer_counts takes each stored table's count from its write notes, and the two log views are counted when the run resolves them. Any other view is still computed to count it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1620 -> 1203 s, shuffle 6.53 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.62 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 8436 -> 4822 s, shuffle 46.47 -> 42.14 GB, spill 0.99 -> 1.00 GB, read 24.71 -> 22.10 GB, longest task 75 -> 43 s, peak JVM execution memory of a task 1925 -> 1779 MB; with hot keys, at 1 GB of input CPU 1246 -> 1157 s, shuffle 6.33 -> 5.59 GB, spill 0.09 -> 0.09 GB, read 3.98 -> 3.56 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1275 -> 1275 MB.

@@ -139,10 +139,10 @@ def warehouse_full_load(
     spark: SparkSession, folder: str, loaded_at: datetime = LOAD_TIME
 ) -> DataFrame:
     """Set up an empty warehouse from a full extract, and count the rows of every table."""
-    warehouse = Warehouse.scratch(spark)
+    run = Run(Warehouse.scratch(spark))
     with _despite_failed_checks():
-        refresh(Run(warehouse), Dataset(spark, folder), choose_cutoff(full_load=True), loaded_at)
-    return transform.layer_counts(warehouse)
+        refresh(run, Dataset(spark, folder), choose_cutoff(full_load=True), loaded_at)
+    return transform.layer_counts(run.warehouse, run.view_counts)
 
 
 def publish_warehouse_catalog(

@@ -16,7 +16,9 @@ from tallyhouse.maintenance.fact_refresh import refresh_fact
 from tallyhouse.plans.ingest import load_batch
 from tallyhouse.plans.monitor import monitor
 from tallyhouse.plans.nightly import refresh
-from tallyhouse.plans.run import Run
+from tallyhouse.plans.queries import warehouse_full_load
+from tallyhouse.plans.run import QualityError, Run
+from tallyhouse.plans.transform import all_tables, control_totals, layer_counts
 from tallyhouse.schemas import SOURCE_SCHEMAS
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dataset import Dataset
@@ -30,6 +32,8 @@ from tests.support import (
     order,
     product,
     rows_of,
+    staged,
+    table_scans,
     write_dataset,
 )
 
@@ -128,6 +132,29 @@ def test_a_full_load_and_an_increment_equal_the_final_state(cli, warehouse, shop
     assert capsys.readouterr().out.split() == warehouse.table("fact_orders").superseded_folders()
 
 
+def test_a_full_load_counts_its_logs_and_reports_without_reading_them_again(spark, shop):
+    with table_scans(spark) as scans:
+        counts = dict(rows_of(warehouse_full_load(spark, shop.folder), "table_name", "row_count"))
+    assert [counts[name] for name in ("raw_orders", "stg_orders", "rpt_daily_revenue")] == [3, 3, 3]
+    assert (scans["raw_orders"], scans["raw_order_items"], scans["rpt_daily_revenue"]) == (1, 1, 0)
+
+
+def test_layer_counts_equal_a_recount_despite_nulls_repeats_and_later_writes(spark, awkward):
+    data = Dataset(spark, awkward)
+    warehouse = data.working_copy("orders", "order_items")
+
+    def recount():
+        return rows_of(control_totals(all_tables(warehouse)).drop("amount"))
+
+    with pytest.raises(QualityError):
+        refresh(run := Run(warehouse), data, FULL, day(900))
+    assert rows_of(layer_counts(warehouse, run.view_counts)) == recount()
+    for table, row in (("orders", order(-5, day(901))), ("order_items", item(-5, -5, day(901)))):
+        warehouse.staging(table).append(staged(spark, table, [row, row]))
+    refresh_fact(warehouse)
+    assert rows_of(layer_counts(warehouse)) == recount()
+
+
 def test_a_lost_column_stops_the_whole_load_until_it_is_back(cli, warehouse, shop, caplog):
     for table, column in (("users", "email"), ("products", "base_price")):
         path = f"{shop.folder}/shop_{table}.parquet"
