@@ -185,6 +185,27 @@ def test_one_faulty_table_keeps_a_whole_batch_out_of_staging(warehouse, shop):
     assert warehouse.staging("orders").row_count() == 3
 
 
+def test_a_night_reads_each_handed_on_snapshot_once(spark, warehouse, shop):
+    with table_scans(spark) as scans:
+        refresh(Run(warehouse), shop, FULL, day(4))
+    # Once as extracted, and once as validated.
+    assert [scans[table] for table in ("users", "sellers", "products", "categories")] == [2] * 4
+
+
+def test_a_snapshot_that_is_all_rejected_leaves_staging_alone_even_after_a_stop(spark, warehouse):
+    def load(name, *rows):
+        batch = {"categories": frame(spark, SOURCE_SCHEMAS["categories"], rows)}
+        load_batch(Run(warehouse, name), batch, day(9))
+        return rows_of(warehouse.staging("categories").read(), "category_id", "name")
+
+    tea, without_id = (1, "Tea", None), (None, "Coffee", None)
+    assert load("repeats", tea, tea, without_id) == [(1, "Tea")]
+    assert load("empty") == [(1, "Tea")]
+    with crash_before_commit("_stages/load"), pytest.raises(Stop):
+        load("rejected", without_id)
+    assert load("rejected", without_id) == [(1, "Tea")]
+
+
 def test_a_command_resumes_a_stopped_run_but_never_replays_a_finished_one(cli, warehouse, shop):
     command = ("ingest", "--source", shop.folder, "--full-load")
     with crash_before_commit("raw_order_items"), pytest.raises(Stop):
